@@ -3,14 +3,18 @@
 These are the units a scheduler or a notebook calls.  Every job opens the
 snapshot under ``base`` (``<base>/<table>.parquet``), runs one operator over
 the whole tables with its stated default parameters, and returns the result
-frame; ``bazaar.plans.cli`` writes any of them out as a table.
+frame.  Parameters that a page or a report takes are keyword arguments with
+the defaults a dashboard would use.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaar.operators import analytics
+from bazaar.operators import accounts, analytics, catalog, dashboard, ingest, orders, quality, reports
+from bazaar.operators.requests import requests_for
+from bazaar.session import scratch_folder
+from bazaar.sources import sinks, tables
 from bazaar.sources.tables import Shop
 
 
@@ -58,3 +62,202 @@ def top_sellers_fanout(spark: SparkSession, base: str) -> DataFrame:
 
 def advanced_stats(spark: SparkSession, base: str) -> DataFrame:
     return analytics.advanced_stats(_shop(spark, base))
+
+
+# Catalog -----------------------------------------------------------------
+
+def product_catalog(spark: SparkSession, base: str) -> DataFrame:
+    return catalog.product_catalog(_shop(spark, base))
+
+
+def product_offers(spark: SparkSession, base: str) -> DataFrame:
+    return catalog.product_offers(_shop(spark, base))
+
+
+def search_products(spark: SparkSession, base: str, term: str = "kettle") -> DataFrame:
+    return catalog.search_products(_shop(spark, base), term)
+
+
+def seller_products(spark: SparkSession, base: str) -> DataFrame:
+    return catalog.seller_products(_shop(spark, base))
+
+
+def recent_seller_products(spark: SparkSession, base: str) -> DataFrame:
+    return catalog.recent_seller_products(_shop(spark, base), 5)
+
+
+# Accounts ----------------------------------------------------------------
+
+def taken_emails(spark: SparkSession, base: str) -> DataFrame:
+    return accounts.taken_emails(_shop(spark, base))
+
+
+def resolve_accounts(spark: SparkSession, base: str) -> DataFrame:
+    return accounts.resolve_accounts(_shop(spark, base))
+
+
+def user_profiles(spark: SparkSession, base: str) -> DataFrame:
+    return accounts.user_profiles(_shop(spark, base))
+
+
+# Carts and orders --------------------------------------------------------
+
+def cart_lines(spark: SparkSession, base: str) -> DataFrame:
+    return orders.cart_lines(_shop(spark, base))
+
+
+def cart_summary(spark: SparkSession, base: str) -> DataFrame:
+    return orders.cart_summary(_shop(spark, base))
+
+
+def cart_count(spark: SparkSession, base: str) -> DataFrame:
+    return orders.cart_count(_shop(spark, base))
+
+
+def customer_order_history(spark: SparkSession, base: str) -> DataFrame:
+    return orders.customer_order_history(_shop(spark, base))
+
+
+def seller_orders(spark: SparkSession, base: str) -> DataFrame:
+    return orders.seller_orders(_shop(spark, base))
+
+
+def search_seller_orders(spark: SparkSession, base: str, term: str = "mar") -> DataFrame:
+    return orders.search_seller_orders(orders.seller_orders(_shop(spark, base)), term).select(
+        "shopkeeper_id", "order_id")
+
+
+def seller_order_detail(spark: SparkSession, base: str) -> DataFrame:
+    return orders.seller_order_detail(_shop(spark, base))
+
+
+def seller_next_actions(spark: SparkSession, base: str) -> DataFrame:
+    return orders.seller_next_actions(orders.seller_orders(_shop(spark, base)))
+
+
+def seller_dashboard(spark: SparkSession, base: str) -> DataFrame:
+    return dashboard.seller_dashboard(_shop(spark, base))
+
+
+# Reports -----------------------------------------------------------------
+
+def paginate(spark: SparkSession, base: str, page=3, limit=10) -> DataFrame:
+    rows = reports.order_report_rows(_shop(spark, base))
+    return reports.paginate(rows, reports.ORDER_REPORT_ORDER, page, limit, keep=["order_id"])
+
+
+def seller_directory(spark: SparkSession, base: str) -> DataFrame:
+    return reports.seller_directory(_shop(spark, base))
+
+
+def seller_sales_report(spark: SparkSession, base: str) -> DataFrame:
+    return reports.seller_sales_report(_shop(spark, base))
+
+
+def customer_value_report(spark: SparkSession, base: str) -> DataFrame:
+    return reports.customer_value_report(_shop(spark, base))
+
+
+def product_inventory_report(spark: SparkSession, base: str) -> DataFrame:
+    return reports.product_inventory_report(_shop(spark, base))
+
+
+def order_report(spark: SparkSession, base: str) -> DataFrame:
+    return reports.order_report(_shop(spark, base))
+
+
+def fulfilment_report(spark: SparkSession, base: str) -> DataFrame:
+    return reports.fulfilment_report(_shop(spark, base))
+
+
+def cart_report(spark: SparkSession, base: str) -> DataFrame:
+    return reports.cart_report(_shop(spark, base))
+
+
+def order_item_report(spark: SparkSession, base: str) -> DataFrame:
+    return reports.order_item_report(_shop(spark, base))
+
+
+def status_history_report(spark: SparkSession, base: str) -> DataFrame:
+    return reports.status_history_report(_shop(spark, base))
+
+
+# Quality -----------------------------------------------------------------
+
+def check_constraints(spark: SparkSession, base: str) -> DataFrame:
+    return quality.check_constraints(_shop(spark, base))
+
+
+def check_foreign_keys(spark: SparkSession, base: str) -> DataFrame:
+    return quality.check_foreign_keys(_shop(spark, base))
+
+
+def snapshot_audit(spark: SparkSession, base: str) -> DataFrame:
+    return quality.snapshot_audit(_shop(spark, base))
+
+
+def order_total_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    return quality.order_total_reconciliation(_shop(spark, base))
+
+
+def cart_over_stock(spark: SparkSession, base: str) -> DataFrame:
+    return quality.cart_over_stock(_shop(spark, base))
+
+
+def line_status_divergence(spark: SparkSession, base: str) -> DataFrame:
+    return quality.line_status_divergence(_shop(spark, base))
+
+
+def status_history_consistency(spark: SparkSession, base: str) -> DataFrame:
+    return quality.status_history_consistency(_shop(spark, base))
+
+
+def retried_requests(spark: SparkSession, base: str) -> DataFrame:
+    return quality.retried_requests(_shop(spark, base))
+
+
+# Sources, sinks and ingestion --------------------------------------------
+
+def load_table(spark: SparkSession, base: str) -> DataFrame:
+    return tables.load_table(spark, "products", tables.table_path(base, "products"), "parquet",
+                             now="2025-01-01 00:00:00")
+
+
+def write_table(spark: SparkSession, base: str) -> DataFrame:
+    target = scratch_folder(spark, "order_status_history")
+    return sinks.write_table(_shop(spark, base).order_status_history, target, "parquet", "append")
+
+
+def export_json(spark: SparkSession, base: str) -> DataFrame:
+    return sinks.export_json(_shop(spark, base).order_headers, key="order_id")
+
+
+def insert_if_absent(spark: SparkSession, base: str) -> DataFrame:
+    shop = _shop(spark, base)
+    return ingest.insert_if_absent(shop.customers, shop.admins, [("id", False), ("email", True)], "id")
+
+
+def assign_ids(spark: SparkSession, base: str) -> DataFrame:
+    shop = _shop(spark, base)
+    checkouts = requests_for(shop, "checkout").select("seq")
+    return ingest.assign_ids(shop.order_headers, checkouts, "order", ["seq"], out="order_id")
+
+
+def request_log_parse(spark: SparkSession, base: str) -> DataFrame:
+    return ingest.request_log_parse(_shop(spark, base))
+
+
+def validate_listings(spark: SparkSession, base: str) -> DataFrame:
+    return ingest.validate_listings(_shop(spark, base))
+
+
+def expand_size_variants(spark: SparkSession, base: str) -> DataFrame:
+    return ingest.expand_size_variants(_shop(spark, base))
+
+
+def ingest_products(spark: SparkSession, base: str) -> DataFrame:
+    return ingest.ingest_products(_shop(spark, base))[0]
+
+
+def register_accounts(spark: SparkSession, base: str) -> DataFrame:
+    return ingest.register_accounts(_shop(spark, base))[0]
