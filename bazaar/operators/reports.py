@@ -152,7 +152,9 @@ def order_report_rows(shop: Shop, search: str | None = None, status: str | None
                     fmt_date("created_at").alias("order_date"), "created_at"))
 
 
-ORDER_REPORT_ORDER = [F.desc("created_at"), F.asc("order_id")]
+def order_report_order() -> list[Column]:
+    """The order report's sort: newest first, ties by order id."""
+    return [F.desc("created_at"), F.asc("order_id")]
 
 
 def order_report(shop: Shop, search: str | None = None, status: str | None = None,
@@ -163,7 +165,7 @@ def order_report(shop: Shop, search: str | None = None, status: str | None = Non
     days on the order time, pushed to the scan as a timestamp range.
     """
     rows = order_report_rows(shop, search, status, payment_status, start, end)
-    return rows.orderBy(*ORDER_REPORT_ORDER).drop("created_at")
+    return rows.orderBy(*order_report_order()).drop("created_at")
 
 
 def fulfilment_report(shop: Shop, search: str | None = None, seller: str | None = None,

@@ -143,7 +143,7 @@ def seller_dashboard(spark: SparkSession, base: str) -> DataFrame:
 
 def paginate(spark: SparkSession, base: str, page=3, limit=10) -> DataFrame:
     rows = reports.order_report_rows(_shop(spark, base))
-    return reports.paginate(rows, reports.ORDER_REPORT_ORDER, page, limit, keep=["order_id"])
+    return reports.paginate(rows, reports.order_report_order(), page, limit, keep=["order_id"])
 
 
 def seller_directory(spark: SparkSession, base: str) -> DataFrame:

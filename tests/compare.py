@@ -7,6 +7,8 @@ from decimal import Decimal
 
 
 def norm(v):
+    if isinstance(v, str):
+        return v
     if isinstance(v, float):
         return round(v, 6)
     if isinstance(v, Decimal):
