@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaar.operators import accounts, analytics, catalog, dashboard, ingest, orders, quality, reports
+from bazaar.operators import accounts, analytics, cart, catalog, changes, dashboard, ingest, orders, quality, reports
 from bazaar.operators.requests import requests_for
 from bazaar.session import scratch_folder
 from bazaar.sources import sinks, tables
@@ -261,3 +261,69 @@ def ingest_products(spark: SparkSession, base: str) -> DataFrame:
 
 def register_accounts(spark: SparkSession, base: str) -> DataFrame:
     return ingest.register_accounts(_shop(spark, base))[0]
+
+
+# Change jobs: each returns the per-request outcomes ------------------------
+
+def update_seller_status(spark: SparkSession, base: str) -> DataFrame:
+    return changes.update_seller_status(_shop(spark, base))[0]
+
+
+def update_order_status(spark: SparkSession, base: str) -> DataFrame:
+    return changes.update_order_status(_shop(spark, base))[0]
+
+
+def update_payment_status(spark: SparkSession, base: str) -> DataFrame:
+    return changes.update_payment_status(_shop(spark, base))[0]
+
+
+def order_status_changes_apply(spark: SparkSession, base: str) -> DataFrame:
+    return changes.apply_status_changes(_shop(spark, base))[0].select("seq", "route", "outcome", "affected_rows")
+
+
+def review_sellers(spark: SparkSession, base: str) -> DataFrame:
+    return changes.review_sellers(_shop(spark, base))[0]
+
+
+def patch_products(spark: SparkSession, base: str) -> DataFrame:
+    return changes.patch_products(_shop(spark, base))[0]
+
+
+def delete_products(spark: SparkSession, base: str) -> DataFrame:
+    return changes.delete_products(_shop(spark, base))[0]
+
+
+def delete_customers(spark: SparkSession, base: str) -> DataFrame:
+    return changes.delete_customers(_shop(spark, base))[0]
+
+
+def delete_sellers(spark: SparkSession, base: str) -> DataFrame:
+    return changes.delete_sellers(_shop(spark, base))[0]
+
+
+def admin_changes_apply(spark: SparkSession, base: str) -> DataFrame:
+    return changes.apply_admin_changes(_shop(spark, base))[0].select("seq", "route", "outcome", "affected_rows")
+
+
+def cart_add(spark: SparkSession, base: str) -> DataFrame:
+    return cart.cart_add(_shop(spark, base))[0]
+
+
+def cart_set_quantity(spark: SparkSession, base: str) -> DataFrame:
+    return cart.cart_set_quantity(_shop(spark, base))[0]
+
+
+def cart_remove(spark: SparkSession, base: str) -> DataFrame:
+    return cart.cart_remove(_shop(spark, base))[0]
+
+
+def cart_clear(spark: SparkSession, base: str) -> DataFrame:
+    return cart.cart_clear(_shop(spark, base))[0]
+
+
+def cart_sync(spark: SparkSession, base: str) -> DataFrame:
+    return cart.cart_sync(_shop(spark, base))[0]
+
+
+def cart_requests_apply(spark: SparkSession, base: str) -> DataFrame:
+    return cart.cart_requests_apply(_shop(spark, base))[0]
