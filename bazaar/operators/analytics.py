@@ -74,7 +74,7 @@ def category_sales_approx(shop: Shop, start=None, end=None, rsd: float = 0.01) -
             .orderBy(F.desc("total_revenue"), F.asc("category")))
 
 
-def _seller_measures(lines: DataFrame) -> DataFrame:
+def seller_measures(lines: DataFrame) -> DataFrame:
     """Per seller: distinct orders, revenue, units and per-status line counts.
 
     Two-level aggregation: per (seller, order) first, so a seller that owns a
@@ -102,7 +102,7 @@ def seller_stats(shop: Shop, seller: str | None = None) -> DataFrame:
     if seller is not None:
         sellers = sellers.filter(F.col("shopkeeper_id") == seller)
         lines = lines.filter(F.col("shopkeeper_id") == seller)
-    m = _seller_measures(lines)
+    m = seller_measures(lines)
     joined = sellers.join(m, "shopkeeper_id", "left")
     total_orders = F.coalesce(F.col("total_orders"), F.lit(0)).cast("bigint")
     revenue = F.coalesce(F.col("total_revenue"), F.lit(0)).cast("decimal(20,2)")

@@ -16,6 +16,7 @@ from bazaar.operators.requests import requests_for
 from bazaar.session import scratch_folder
 from bazaar.sources import sinks, tables
 from bazaar.sources.tables import Shop
+from bazaar.streaming import seller_stats as line_feed
 
 
 def _shop(spark: SparkSession, base: str) -> Shop:
@@ -327,3 +328,8 @@ def cart_sync(spark: SparkSession, base: str) -> DataFrame:
 
 def cart_requests_apply(spark: SparkSession, base: str) -> DataFrame:
     return cart.cart_requests_apply(_shop(spark, base))[0]
+
+
+def merge_line_changes(spark: SparkSession, base: str) -> DataFrame:
+    shop = _shop(spark, base)
+    return line_feed.merge_line_changes(shop.shopkeeper_orders, shop.line_changes).drop("change_seq")
