@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaar.operators import accounts, analytics, cart, catalog, changes, dashboard, ingest, orders, quality, reports
+from bazaar.operators import (accounts, analytics, cart, catalog, changes, checkout, dashboard, ingest, orders,
+                              quality, reports)
 from bazaar.operators.requests import requests_for
 from bazaar.session import scratch_folder
 from bazaar.sources import sinks, tables
@@ -333,3 +334,19 @@ def cart_requests_apply(spark: SparkSession, base: str) -> DataFrame:
 def merge_line_changes(spark: SparkSession, base: str) -> DataFrame:
     shop = _shop(spark, base)
     return line_feed.merge_line_changes(shop.shopkeeper_orders, shop.line_changes).drop("change_seq")
+
+
+def checkout_admit(spark: SparkSession, base: str) -> DataFrame:
+    return checkout.checkout_admit(_shop(spark, base))
+
+
+def checkout_orders(spark: SparkSession, base: str) -> DataFrame:
+    return checkout.checkout_orders(_shop(spark, base))
+
+
+def checkout_settle(spark: SparkSession, base: str) -> DataFrame:
+    return checkout.checkout_settle(_shop(spark, base))
+
+
+def checkout_batch(spark: SparkSession, base: str) -> DataFrame:
+    return checkout.checkout_batch(_shop(spark, base))
