@@ -35,11 +35,12 @@ MAX_ROUNDS = 1000
 
 
 def _cart_of_buyers(shop: Shop) -> DataFrame:
-    """Cart lines that have a product row, with the product's stock, price and seller."""
+    """Cart lines that have a product row, with the product's stock, price and seller (NULL quantity as 0)."""
     p = shop.products.select(F.col("p_id").alias("product_id"),
                              F.coalesce(F.col("quantity"), F.lit(0)).cast("bigint").alias("stock"),
                              "price", "discount", F.col("shopkeeper_id"))
-    return shop.cart.select("customer_id", "product_id", "quantity").join(p, "product_id", "inner")
+    return shop.cart.select("customer_id", "product_id", F.coalesce(F.col("quantity"), F.lit(0)).alias("quantity")) \
+        .join(p, "product_id", "inner")
 
 
 def _static(shop: Shop) -> tuple[DataFrame, DataFrame]:
