@@ -100,7 +100,7 @@ class SellerStatsStream:
     """Run the change feed through ``foreachBatch`` into a seller-stats sink.
 
     ``work`` is a folder on shared storage holding the committed state
-    (``lines/batch=<id>``, ``stats/batch=<id>`` and ``commits/<id>``);
+    (``lines/batch=<id>``, ``stats/batch=<id>`` and ``commits/batch=<id>``);
     ``checkpoint`` is the stream's checkpoint folder.
     """
 
@@ -141,8 +141,8 @@ class SellerStatsStream:
         fresh = stats_from_lines(new_lines.join(touched, "shopkeeper_id", "left_semi"))
         stats = self._stats(prev, old_lines).join(touched, "shopkeeper_id", "left_anti").unionByName(fresh)
         stats.write.mode("overwrite").parquet(f"{self.work}/stats/batch={batch_id}")
-        self.spark.createDataFrame([(batch_id,)], "batch long").coalesce(1).write.mode("overwrite") \
-            .json(f"{self.work}/commits/{batch_id}")
+        self.spark.createDataFrame([(True,)], "done boolean").coalesce(1).write.mode("overwrite") \
+            .json(f"{self.work}/commits/batch={batch_id}")
 
     def start(self, source: DataFrame, trigger: dict | None = None):
         """Start the query; ``trigger`` defaults to a 30-second processing-time trigger."""
