@@ -153,3 +153,90 @@ def replay_checkout(requests, cart_rows, products):
         carts[who] = []
         out[r["seq"]] = ("placed", cents(total))
     return out
+
+
+LEAD_DEC = re.compile(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)")
+LEAD_INT = re.compile(r"^\s*[+-]?[0-9]+")
+
+
+def replay_status(requests, headers, lines):
+    orders = {h["order_id"] for h in headers}
+    pairs = {}
+    for l in lines:
+        pairs[(l["shopkeeper_id"], l["order_id"])] = pairs.get((l["shopkeeper_id"], l["order_id"]), 0) + 1
+    out = {}
+    for r in sorted(requests, key=lambda r: r["seq"]):
+        b, route = obj(r["body"]), r["route"]
+        if b is None:
+            out[r["seq"]] = ("bad_request", 0)
+        elif route.startswith("PUT /api/shopkeeper"):
+            n = pairs.get((r["actor_id"], r["path_id"]))
+            if text(b.get("status")) not in ("processing", "shipped", "cancelled"):
+                out[r["seq"]] = ("invalid_status", 0)
+            else:
+                out[r["seq"]] = ("updated", n) if n else ("not_found", 0)
+        else:
+            field, allowed = (("payment_status", ("pending", "paid", "failed")) if route.endswith("payment")
+                              else ("status", ("pending", "processing", "shipped", "delivered", "cancelled")))
+            if text(b.get(field)) not in allowed:
+                out[r["seq"]] = ("invalid_status", 0)
+            else:
+                out[r["seq"]] = ("updated", 1) if r["path_id"] in orders else ("not_found", 0)
+    return out
+
+
+def replay_admin(requests, sellers, products, customers, items, headers):
+    sellers = {s["id"] for s in sellers}
+    prods = {p["p_id"]: p["shopkeeper_id"] for p in products}
+    buyers = {c["id"] for c in customers}
+    item_products = [i["product_id"] for i in items]
+    buyers_with_orders = {h["customer_id"] for h in headers}
+    out = {}
+    for r in sorted(requests, key=lambda r: r["seq"]):
+        route, t = r["route"], r["path_id"]
+        if route.endswith("/approve") or route.endswith("/reject"):
+            out[r["seq"]] = (("approved" if route.endswith("/approve") else "rejected"), 1) if t in sellers \
+                else ("not_found", 0)
+        elif route == "PUT /api/admin/products/:id":
+            b = obj(r["body"])
+            if b is None:
+                out[r["seq"]] = ("bad_request", 0)
+                continue
+            val = {k: text(b.get(k)) for k in b}
+            applies = {k: not blank(val.get(k)) for k in ("pname", "category", "price")}
+            applies.update({k: k in b for k in ("description", "discount", "quantity", "size")})
+            applies["image"] = not blank(val.get("file_name"))
+            if not any(applies.values()):
+                out[r["seq"]] = ("no_fields", 0)
+            elif any(applies[k] and not (LEAD_INT if k == "quantity" else LEAD_DEC).match(val.get(k) or "")
+                     for k in ("price", "discount", "quantity")):
+                out[r["seq"]] = ("invalid_number", 0)
+            else:
+                out[r["seq"]] = ("updated", 1) if t in prods else ("not_found", 0)
+        elif route == "DELETE /api/admin/products/:id":
+            if t in item_products:
+                out[r["seq"]] = ("has_orders", 0)
+            elif t not in prods:
+                out[r["seq"]] = ("not_found", 0)
+            else:
+                del prods[t]
+                out[r["seq"]] = ("deleted", 1)
+        elif route == "DELETE /api/admin/customers/:id":
+            if t in buyers_with_orders:
+                out[r["seq"]] = ("has_orders", 0)
+            elif t not in buyers:
+                out[r["seq"]] = ("not_found", 0)
+            else:
+                buyers.discard(t)
+                out[r["seq"]] = ("deleted", 1)
+        elif route == "DELETE /api/admin/shopkeepers/:id":
+            if t not in sellers:
+                out[r["seq"]] = ("not_found", 0)
+                continue
+            sellers.discard(t)
+            gone = {p for p, s in prods.items() if s == t}
+            for p in gone:
+                del prods[p]
+            item_products = [p for p in item_products if p not in gone]
+            out[r["seq"]] = ("deleted", 1)
+    return out

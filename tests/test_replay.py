@@ -4,9 +4,9 @@ import os
 
 import pytest
 
-from bazaar.operators import cart, checkout
+from bazaar.operators import cart, changes, checkout
 from bazaar.sources.tables import Shop
-from replay import replay_cart, replay_checkout
+from replay import replay_admin, replay_cart, replay_checkout, replay_status
 
 
 def rows(df):
@@ -42,3 +42,28 @@ def test_checkout_never_oversells(shop):
     for r in settled:
         if r["old_stock"] is not None and r["old_stock"] >= 0:
             assert r["new_stock"] >= 0, r
+
+
+STATUS_ROUTES = ("PUT /api/shopkeeper/orders/:order_id/status", "PUT /api/admin/orders/:order_id/status",
+                 "PUT /api/admin/orders/:order_id/payment")
+
+
+def test_status_changes_equal_serial_replay(shop):
+    out, _ = changes.apply_status_changes(shop)
+    got = {r["seq"]: (r["outcome"], r["affected_rows"]) for r in rows(out)}
+    reqs = [r for r in rows(shop.api_requests) if r["route"] in STATUS_ROUTES]
+    want = replay_status(reqs, rows(shop.order_headers), rows(shop.shopkeeper_orders))
+    assert got == want
+
+
+def test_admin_changes_equal_serial_replay(shop):
+    out, _ = changes.apply_admin_changes(shop)
+    got = {r["seq"]: (r["outcome"], r["affected_rows"]) for r in rows(out)}
+    reqs = [r for r in rows(shop.api_requests) if r["route"].startswith(("PUT /api/admin/shopkeepers",
+                                                                          "PUT /api/admin/products",
+                                                                          "DELETE /api/admin/"))]
+    want = replay_admin(reqs, rows(shop.shopkeepers), rows(shop.products), rows(shop.customers),
+                        rows(shop.order_items), rows(shop.order_headers))
+    diff = {s: (got.get(s), want[s]) for s in want if got.get(s) != want[s]}
+    assert got.keys() == want.keys()
+    assert not diff, list(diff.items())[:10]
