@@ -8,7 +8,7 @@ sees one row per key on at least one side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.functions.money import net_price
@@ -67,15 +67,20 @@ def _line_counts(shop: Shop) -> DataFrame:
 
 
 def customer_order_history(shop: Shop, customer: str | None = None) -> DataFrame:
-    """Every order header with its line count and the buyer's total number of orders, newest first."""
+    """Every order header with its line count and the buyer's total number of orders, newest first.
+
+    The per-buyer order count is an aggregate joined back rather than a window,
+    so a buyer with a large share of the orders is combined map-side and the
+    join can be split by adaptive skew handling.
+    """
     h = shop.order_headers
     if customer is not None:
         h = h.filter(F.col("customer_id") == F.lit(customer))
-    w = Window.partitionBy("customer_id")
-    return (h.join(_line_counts(shop), "order_id", "left")
+    per_buyer = h.groupBy("customer_id").agg(F.count(F.lit(1)).alias("total_orders"))
+    return (h.join(_line_counts(shop), "order_id", "left").join(per_buyer, "customer_id", "left")
             .select("order_id", "customer_id", "total_amount", "status", "payment_status", "shipping_address",
                     "created_at", F.coalesce(F.col("items_count"), F.lit(0)).cast("bigint").alias("items_count"),
-                    F.count(F.lit(1)).over(w).cast("bigint").alias("total_orders"))
+                    F.coalesce(F.col("total_orders"), F.lit(1)).cast("bigint").alias("total_orders"))
             .orderBy(F.asc("customer_id"), F.col("created_at").desc_nulls_last(), F.asc("order_id")))
 
 
