@@ -13,6 +13,10 @@ the undecided requests; each round is a handful of windowed aggregates:
 * it finds an **empty cart** when an earlier request of the same buyer was
   placed (a placed checkout empties the cart).
 
+Demand before a line is a running sum per product.  It is computed by ranges
+of seq (``preceding_sums``), so a product that appears in a large share of
+the carts is spread over many tasks rather than one window partition.
+
 The earliest undecided request always settles, so the rounds reach the serial
 answer; in practice a few rounds settle everything.  Each round's state is
 cut to reliable storage, and a round cap raises rather than approximates.
@@ -20,11 +24,12 @@ cut to reliable storage, and a round cap raises rather than approximates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.functions.money import cents, net_price
 from bazaar.functions.text import blank
+from bazaar.functions.windows import preceding_sums
 from bazaar.operators.ingest import assign_ids
 from bazaar.operators.requests import requests_for
 from bazaar.session import cut_lineage
@@ -60,20 +65,16 @@ def _static(shop: Shop) -> tuple[DataFrame, DataFrame]:
 
 def _round(req: DataFrame, lines: DataFrame) -> DataFrame:
     """One admission round over all requests: returns requests with an updated ``state``."""
-    l = lines.join(req.select("seq", "state"), "seq")
-    by_product = Window.partitionBy("product_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    placed_before = F.coalesce(F.sum(F.when(F.col("state") == "P", F.col("quantity"))).over(by_product), F.lit(0))
-    live_before = F.coalesce(F.sum(F.when(F.col("state").isin("U", "P"), F.col("quantity"))).over(by_product),
-                             F.lit(0))
-    verdict = (l.withColumn("_no", F.col("quantity") > F.col("stock") - placed_before)
-               .withColumn("_yes", F.col("quantity") <= F.col("stock") - live_before)
+    l = preceding_sums(lines.join(req.select("seq", "state"), "seq"), "product_id", "seq", {
+        "_placed": F.when(F.col("state") == "P", F.col("quantity")),
+        "_live": F.when(F.col("state").isin("U", "P"), F.col("quantity"))})
+    verdict = (l.withColumn("_no", F.col("quantity") > F.col("stock") - F.col("_placed"))
+               .withColumn("_yes", F.col("quantity") <= F.col("stock") - F.col("_live"))
                .groupBy("seq").agg(F.bool_or("_no").alias("_no"), F.bool_and("_yes").alias("_yes")))
-    by_buyer = Window.partitionBy("customer_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    j = (req.join(verdict, "seq", "left")
-         .withColumn("_prior_p", F.max(F.when(F.col("state") == "P", 1).otherwise(0)).over(by_buyer))
-         .withColumn("_prior_u", F.max(F.when(F.col("state") == "U", 1).otherwise(0)).over(by_buyer)))
-    prior_p = F.coalesce(F.col("_prior_p"), F.lit(0)) == 1
-    prior_u = F.coalesce(F.col("_prior_u"), F.lit(0)) == 1
+    j = preceding_sums(req.join(verdict, "seq", "left"), "customer_id", "seq", {
+        "_prior_p": F.when(F.col("state") == "P", 1), "_prior_u": F.when(F.col("state") == "U", 1)})
+    prior_p = F.col("_prior_p") > 0
+    prior_u = F.col("_prior_u") > 0
     nxt = (F.when(F.col("state") != "U", F.col("state"))
            .when(prior_p, "E")
            .when(F.col("_no"), "R")
@@ -100,10 +101,9 @@ def admit(shop: Shop, max_rounds: int = MAX_ROUNDS) -> tuple[DataFrame, DataFram
     else:
         raise RuntimeError("checkout admission did not settle within the round limit")
     # Final figures: units placed before each line, for the rejection details.
-    l = lines.join(req.select("seq", "state"), "seq")
-    by_product = Window.partitionBy("product_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    l = l.withColumn("available", F.col("stock") - F.coalesce(
-        F.sum(F.when(F.col("state") == "P", F.col("quantity"))).over(by_product), F.lit(0)))
+    l = preceding_sums(lines.join(req.select("seq", "state"), "seq"), "product_id", "seq",
+                       {"_placed": F.when(F.col("state") == "P", F.col("quantity"))})
+    l = l.withColumn("available", F.col("stock") - F.col("_placed")).drop("_placed")
     short = (l.filter((F.col("state") == "R") & (F.col("quantity") > F.col("available")))
              .groupBy("seq").agg(F.min_by(F.struct("product_id", "available", "quantity"), "product_id").alias("_s")))
     outcome = (F.coalesce(F.col("static"),
