@@ -240,3 +240,84 @@ def replay_admin(requests, sellers, products, customers, items, headers):
             item_products = [p for p in item_products if p not in gone]
             out[r["seq"]] = ("deleted", 1)
     return out
+
+
+def _max_suffix(ids, prefix, start):
+    nums = [int(i[len(prefix):]) for i in ids if i and re.fullmatch(prefix + r"[0-9]+", i)]
+    return max(nums) if nums else start - 1
+
+
+def replay_signups(requests, admins, customers, sellers):
+    emails = {a["email"].lower() for a in admins + customers + sellers if a["email"] is not None}
+    regs = {s["registration_no"].lower() for s in sellers if s["registration_no"] is not None}
+    top = {"customer": _max_suffix([c["id"] for c in customers], "C", 11111),
+           "shopkeeper": _max_suffix([s["id"] for s in sellers], "S", 1111)}
+    out = {}
+    for r in sorted(requests, key=lambda r: r["seq"]):
+        b = obj(r["body"])
+        if b is None:
+            out[r["seq"]] = ("bad_request", None)
+            continue
+        f = {k: text(b.get(k)) for k in ("role", "full_name", "email", "mobile", "shop_name", "shop_address",
+                                         "registration_no")}
+        role = (f["role"] or "").lower()
+        if blank(f["role"]) or blank(f["full_name"]) or blank(f["email"]):
+            res = ("missing_field", None)
+        elif f["email"].lower() in emails:
+            res = ("email_taken", None)
+        elif role not in ("customer", "shopkeeper"):
+            res = ("invalid_role", None)
+        elif role == "shopkeeper" and any(blank(f[k]) for k in ("mobile", "shop_name", "shop_address",
+                                                                 "registration_no")):
+            res = ("missing_field", None)
+        elif role == "shopkeeper" and f["registration_no"].lower() in regs:
+            res = ("registration_taken", None)
+        else:
+            top[role] += 1
+            res = ("created", ("C" if role == "customer" else "S") + str(top[role]))
+            emails.add(f["email"].lower())
+            if role == "shopkeeper":
+                regs.add(f["registration_no"].lower())
+        out[r["seq"]] = res
+    return out
+
+
+def lead_int(v):
+    m = re.match(r"^\s*([+-]?[0-9]+)", v) if v is not None else None
+    return int(m.group(1)) if m else None
+
+
+def replay_uploads(requests, sellers, products):
+    known = {s["id"] for s in sellers}
+    top = _max_suffix([p["p_id"] for p in products], "P", 1111)
+    out = {}
+    for r in sorted(requests, key=lambda r: r["seq"]):
+        b = obj(r["body"])
+        if b is None:
+            out[r["seq"]] = ("bad_request", None, None, None)
+            continue
+        f = {k: text(b.get(k)) for k in ("shopkeeper_id", "pname", "category", "price", "discount",
+                                         "direct_quantity", "quantities")}
+        sizes = b.get("sizes")
+        sizes = [text(s) for s in sizes] if isinstance(sizes, list) else None
+        sid = f["shopkeeper_id"]
+        if blank(sid) or not sid.startswith("S"):
+            out[r["seq"]] = ("invalid_seller", None, None, None)
+        elif blank(f["pname"]) or blank(f["category"]) or blank(f["price"]):
+            out[r["seq"]] = ("missing_field", None, None, None)
+        elif not LEAD_DEC.match(f["price"]) or (not blank(f["discount"]) and not LEAD_DEC.match(f["discount"])):
+            out[r["seq"]] = ("invalid_number", None, None, None)
+        elif sid not in known:
+            out[r["seq"]] = ("seller_not_found", None, None, None)
+        else:
+            if not blank(f["direct_quantity"]):
+                q = lead_int(f["direct_quantity"])
+            elif not blank(f["quantities"]):
+                qm = obj(f["quantities"])
+                q = 1 if qm is None else sum(lead_int(text(qm.get(s))) or 0 for s in (sizes or []))
+            else:
+                q = 1
+            q = 1 if q is None or q < 1 else q
+            top += 1
+            out[r["seq"]] = ("created", f"P{top}", q, ", ".join(sizes) if sizes else "One Size")
+    return out

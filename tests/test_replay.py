@@ -4,9 +4,9 @@ import os
 
 import pytest
 
-from bazaar.operators import cart, changes, checkout
+from bazaar.operators import cart, changes, checkout, ingest
 from bazaar.sources.tables import Shop
-from replay import replay_admin, replay_cart, replay_checkout, replay_status
+from replay import replay_admin, replay_cart, replay_checkout, replay_signups, replay_status, replay_uploads
 
 
 def rows(df):
@@ -67,3 +67,23 @@ def test_admin_changes_equal_serial_replay(shop):
     diff = {s: (got.get(s), want[s]) for s in want if got.get(s) != want[s]}
     assert got.keys() == want.keys()
     assert not diff, list(diff.items())[:10]
+
+
+def test_signups_equal_serial_replay(shop):
+    out, _, _ = ingest.register_accounts(shop)
+    got = {r["seq"]: (r["outcome"], r["account_id"]) for r in rows(out)}
+    reqs = [r for r in rows(shop.api_requests) if r["route"] == "POST /signup"]
+    want = replay_signups(reqs, rows(shop.admins), rows(shop.customers), rows(shop.shopkeepers))
+    diff = {s: (got.get(s), want[s]) for s in want if got.get(s) != want[s]}
+    assert got.keys() == want.keys()
+    assert not diff, list(diff.items())[:10]
+
+
+def test_uploads_equal_serial_replay(shop):
+    out, _ = ingest.ingest_products(shop)
+    got = {r["seq"]: (r["outcome"], r["p_id"], r["quantity"], r["size"]) for r in rows(out)}
+    reqs = [r for r in rows(shop.api_requests) if r["route"] == "POST /add-product"]
+    want = replay_uploads(reqs, rows(shop.shopkeepers), rows(shop.products))
+    diff = {s: (got.get(s), want[s]) for s in want if got.get(s) != want[s]}
+    assert got.keys() == want.keys()
+    assert not diff, list(diff.items())[:10]
