@@ -321,3 +321,66 @@ def replay_uploads(requests, sellers, products):
             top += 1
             out[r["seq"]] = ("created", f"P{top}", q, ", ".join(sizes) if sizes else "One Size")
     return out
+
+
+WHOLE = re.compile(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$")
+WHOLE_INT = re.compile(r"^\s*[+-]?[0-9]+\s*$")
+
+
+def validate_upload(body, category_sizes):
+    b = obj(body)
+    if b is None:
+        return ["bad_request"]
+    f = {k: text(b.get(k)) for k in ("pname", "category", "price", "discount", "direct_quantity", "quantities",
+                                     "file_name")}
+    sizes = b.get("sizes")
+    sizes = [text(s) for s in sizes] if isinstance(sizes, list) else []
+    allowed = category_sizes.get(f["category"])
+    codes = set()
+    if allowed is None:
+        codes.add("bad_category")
+    if any(s != "One Size" and s not in (allowed or []) for s in sizes):
+        codes.add("bad_size")
+    if not (f["price"] is not None and WHOLE.match(f["price"]) and Decimal(f["price"].strip()) >= 1):
+        codes.add("bad_price")
+    d = f["discount"]
+    if not blank(d) and not (WHOLE.match(d) and 0 <= Decimal(d.strip()) <= 100):
+        codes.add("bad_discount")
+    if not blank(f["direct_quantity"]):
+        dq = f["direct_quantity"]
+        if not (WHOLE_INT.match(dq) and int(dq) >= 1):
+            codes.add("bad_quantity")
+    else:
+        qm = obj(f["quantities"]) if not blank(f["quantities"]) else None
+        if not blank(f["quantities"]) and qm is None:
+            codes.add("bad_quantity")
+        for s in sizes:
+            v = text((qm or {}).get(s))
+            if not (v is not None and WHOLE_INT.match(v) and int(v) >= 1):
+                codes.add("bad_quantity")
+    if blank(f["pname"]):
+        codes.add("missing_name")
+    if blank(f["file_name"]):
+        codes.add("missing_image")
+    return sorted(codes)
+
+
+def expand_upload(body, category_sizes):
+    b = obj(body)
+    if b is None:
+        return None
+    direct, quantities = text(b.get("direct_quantity")), text(b.get("quantities"))
+    sizes = b.get("sizes")
+
+    def at_least_one(q):
+        return 1 if q is None or q < 1 else q
+
+    if not blank(direct):
+        return {("One Size", at_least_one(lead_int(direct)))}
+    if sizes is None:
+        allowed = category_sizes.get(text(b.get("category")))
+        return {(s, 10) for s in allowed} if allowed is not None else {("One Size", 10)}
+    if sizes == []:
+        return {("One Size", 10)}
+    qm = obj(quantities) if quantities is not None else None
+    return {(text(s), at_least_one(lead_int(text((qm or {}).get(text(s)))))) for s in sizes}

@@ -6,7 +6,8 @@ import pytest
 
 from bazaar.operators import cart, changes, checkout, ingest
 from bazaar.sources.tables import Shop
-from replay import replay_admin, replay_cart, replay_checkout, replay_signups, replay_status, replay_uploads
+from replay import (expand_upload, replay_admin, replay_cart, replay_checkout, replay_signups, replay_status,
+                    replay_uploads, validate_upload)
 
 
 def rows(df):
@@ -87,3 +88,20 @@ def test_uploads_equal_serial_replay(shop):
     diff = {s: (got.get(s), want[s]) for s in want if got.get(s) != want[s]}
     assert got.keys() == want.keys()
     assert not diff, list(diff.items())[:10]
+
+
+def test_listing_checks_equal_brute_force(shop):
+    cats = {r["category"]: list(r["sizes"]) for r in rows(shop.category_sizes)}
+    reqs = {r["seq"]: r for r in rows(shop.api_requests) if r["route"] == "POST /add-product"}
+    got = {r["seq"]: list(r["problems"]) for r in rows(ingest.validate_listings(shop))}
+    want = {s: validate_upload(r["body"], cats) for s, r in reqs.items()}
+    diff = {s: (got.get(s), want[s]) for s in want if got.get(s) != want[s]}
+    assert not diff, list(diff.items())[:10]
+    variants = {}
+    for r in rows(ingest.expand_size_variants(shop)):
+        variants.setdefault(r["seq"], set()).add((r["size"], r["quantity"]))
+    want_v = {s: expand_upload(r["body"], cats) for s, r in reqs.items()}
+    want_v = {s: v for s, v in want_v.items() if v is not None}
+    diff = {s: (variants.get(s), want_v[s]) for s in want_v if variants.get(s) != want_v[s]}
+    assert variants.keys() == want_v.keys()
+    assert not diff, list(diff.items())[:10]
