@@ -34,9 +34,14 @@ def sf001():
     return data_dir("sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck001(sf001):
+def duck_views(folder: str):
+    """A DuckDB connection with every shop table of ``folder`` registered under its own name."""
     con = duckdb.connect()
     for t in SHOP_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{table_path(sf001, t)}')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{table_path(folder, t)}')")
     return con
+
+
+@pytest.fixture(scope="session")
+def duck001(sf001):
+    return duck_views(sf001)
