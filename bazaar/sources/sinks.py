@@ -40,3 +40,21 @@ def export_json(df: DataFrame, key: str | None = None, path: str | None = None)
     if path is not None:
         out.select("doc").write.mode("errorifexists").text(path)
     return out
+
+
+def write_snapshot(shop, path: str, names: list[str] | None = None, fmt: str = "parquet",
+                   mode: str = "errorifexists") -> None:
+    """Write tables of a snapshot to ``<path>/<table>.<fmt>``, e.g. the tables a change job returned.
+
+    Write to a new folder: a table must never be overwritten while a job is
+    still reading it.  ``names`` defaults to every table the snapshot has
+    opened or replaced.
+    """
+    from bazaar.sources.tables import table_path
+
+    for name in names or shop.loaded():
+        table = shop.table(name)
+        writer = table.write.mode(mode).format(fmt)
+        if fmt == "csv":
+            writer = writer.option("header", "true").option("escape", '"')
+        writer.save(table_path(path, name, fmt))

@@ -49,10 +49,13 @@ def load_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
         reader = reader.option("multiLine", "false")
     if fmt == "parquet":
         present = set(reader.load(path).columns)
+    elif fmt == "csv":
+        # The header names the columns; types are never inferred.
+        present = set(reader.option("inferSchema", "false").load(path).columns)
     else:
-        # Text formats: read only the header / keys, never infer types.
-        present = set(reader.option("inferSchema", "false").load(path).columns) if fmt == "csv" else \
-            set(spark.read.json(path, samplingRatio=0.01).columns)
+        # JSON lines: the distinct top-level keys over every line (a bounded result), no type inference.
+        keys = spark.read.text(path).select(F.explode(F.json_object_keys("value")).alias("k")).distinct()
+        present = {r["k"] for r in keys.collect()}
     read_schema = [f for f in table.schema.fields if f.name in present]
     from pyspark.sql.types import StructType
 
@@ -123,6 +126,10 @@ class Shop:
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def loaded(self) -> list[str]:
+        """Names of the tables opened or replaced so far."""
+        return [n for n in self.NAMES if n in self._frames]
+
     def with_tables(self, **changes: DataFrame) -> "Shop":
         """A new snapshot with some tables replaced."""
         frames = dict(self._frames)
