@@ -122,14 +122,15 @@ def checkout_admit(shop: Shop) -> DataFrame:
     return out.select("seq", "outcome", "product_id", "available", "requested")
 
 
-def checkout(shop: Shop) -> tuple[DataFrame, DataFrame, Shop]:
+def checkout(shop: Shop, with_tables: bool = True) -> tuple[DataFrame, DataFrame, Shop | None]:
     """Check out carts in seq order: (outcomes, priced lines of new orders, new snapshot).
 
     Placed requests get ``ORD`` ids after the largest existing suffix.  Each
     line is priced at the product's current net price; unit price, line
     subtotal and the order total are each rounded half up to cents on their
     own.  Stock is reduced, the carts emptied, and one ``Order placed`` event
-    logged per order.
+    logged per order.  ``with_tables=False`` skips building the new snapshot
+    (whose id numbering cuts lineage eagerly) when only outcomes are wanted.
     """
     out, placed = admit(shop)
     orders = assign_ids(shop.order_headers, out.filter(F.col("outcome") == "placed").select(
@@ -143,6 +144,8 @@ def checkout(shop: Shop) -> tuple[DataFrame, DataFrame, Shop]:
                                        cents(F.sum("_amount")).alias("total_amount"))
     outcomes = out.join(orders.select("seq", "order_id"), "seq", "left").join(totals, "seq", "left").select(
         "seq", "outcome", "order_id", "items_count", "total_amount")
+    if not with_tables:
+        return outcomes, priced, None
     headers = orders.join(totals, "seq").select(
         "order_id", "customer_id", "total_amount", F.lit("pending").alias("status"),
         F.lit("pending").alias("payment_status"), "shipping_address", F.col("ts").alias("created_at"))
@@ -171,7 +174,7 @@ def checkout(shop: Shop) -> tuple[DataFrame, DataFrame, Shop]:
 
 
 def checkout_orders(shop: Shop) -> DataFrame:
-    _, priced, _ = checkout(shop)
+    _, priced, _ = checkout(shop, with_tables=False)
     return priced.select("order_id", "product_id", "customer_id", "shopkeeper_id", "quantity", "unit_price",
                          "subtotal")
 
@@ -185,5 +188,5 @@ def checkout_settle(shop: Shop) -> DataFrame:
 
 
 def checkout_batch(shop: Shop) -> DataFrame:
-    outcomes, _, _ = checkout(shop)
+    outcomes, _, _ = checkout(shop, with_tables=False)
     return outcomes

@@ -308,27 +308,27 @@ def admin_changes_apply(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cart_add(spark: SparkSession, base: str) -> DataFrame:
-    return cart.cart_add(_shop(spark, base))[0]
+    return cart.cart_add(_shop(spark, base), with_cart=False)[0]
 
 
 def cart_set_quantity(spark: SparkSession, base: str) -> DataFrame:
-    return cart.cart_set_quantity(_shop(spark, base))[0]
+    return cart.cart_set_quantity(_shop(spark, base), with_cart=False)[0]
 
 
 def cart_remove(spark: SparkSession, base: str) -> DataFrame:
-    return cart.cart_remove(_shop(spark, base))[0]
+    return cart.cart_remove(_shop(spark, base), with_cart=False)[0]
 
 
 def cart_clear(spark: SparkSession, base: str) -> DataFrame:
-    return cart.cart_clear(_shop(spark, base))[0]
+    return cart.cart_clear(_shop(spark, base), with_cart=False)[0]
 
 
 def cart_sync(spark: SparkSession, base: str) -> DataFrame:
-    return cart.cart_sync(_shop(spark, base))[0]
+    return cart.cart_sync(_shop(spark, base), with_cart=False)[0]
 
 
 def cart_requests_apply(spark: SparkSession, base: str) -> DataFrame:
-    return cart.cart_requests_apply(_shop(spark, base))[0]
+    return cart.cart_requests_apply(_shop(spark, base), with_cart=False)[0]
 
 
 def merge_line_changes(spark: SparkSession, base: str) -> DataFrame:

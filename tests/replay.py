@@ -114,7 +114,7 @@ def replay_cart(requests, cart_rows, products):
                 cart[key] = min(cart[key] + q, stock[pid]) if key in cart else q
                 synced += 1
             out[r["seq"]] = ("synced", synced)
-    return out
+    return out, cart
 
 
 def cents(x: Decimal) -> Decimal:

@@ -20,9 +20,15 @@ def shop(spark, request):
 
 
 def test_cart_requests_equal_serial_replay(shop):
-    out, _ = cart.cart_requests_apply(shop)
+    out, new_cart = cart.cart_requests_apply(shop)
     got = {r["seq"]: (r["outcome"], r["affected_rows"]) for r in rows(out)}
-    want = replay_cart(rows(shop.api_requests), rows(shop.cart), rows(shop.products))
+    want, want_cart = replay_cart(rows(shop.api_requests), rows(shop.cart), rows(shop.products))
+    stored = {}
+    for c in sorted(rows(new_cart), key=lambda c: c["cart_id"]):
+        stored.setdefault((c["customer_id"], c["product_id"]), c["quantity"] or 0)
+    assert stored == want_cart
+    ids = [c["cart_id"] for c in rows(new_cart)]
+    assert len(ids) == len(set(ids))
     assert got.keys() == want.keys()
     diff = {s: (got[s], want[s]) for s in want if got[s] != want[s]}
     assert not diff, list(diff.items())[:10]
