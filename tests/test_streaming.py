@@ -39,3 +39,20 @@ def test_merge_is_idempotent(spark):
     once = merge_line_changes(shop.shopkeeper_orders, shop.line_changes)
     twice = merge_line_changes(once, shop.line_changes)
     assert collect(once) == collect(twice)
+
+
+def test_replayed_micro_batch_changes_nothing(spark):
+    shop = Shop.load(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
+    work = tempfile.mkdtemp(prefix="stream-replay-", dir="/tmp")
+    job = SellerStatsStream(spark, shop.shopkeeper_orders, os.path.join(work, "state"), os.path.join(work, "ckpt"),
+                            buckets=4)
+    job.initialize()
+    changes = shop.line_changes
+    cut = changes.agg(F.percentile_approx("change_seq", 0.5)).first()[0]
+    first, second = changes.filter(F.col("change_seq") <= cut), changes.filter(F.col("change_seq") > cut)
+    job.process(first, 0)
+    job.process(first, 0)  # the same micro-batch again, as after a failure before the offset was committed
+    job.process(second, 1)
+    job.process(first, 2)  # repeated and late rows delivered once more
+    want = stats_from_lines(merge_line_changes(shop.shopkeeper_orders, changes))
+    assert collect(job.current_stats()) == collect(want)
