@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from bazaar.functions.money import cents, net_price
 from bazaar.functions.text import blank
-from bazaar.functions.windows import preceding_sums
+from bazaar.functions.windows import DEFAULT_RANGE, preceding_sums
 from bazaar.operators.ingest import assign_ids
 from bazaar.operators.requests import requests_for
 from bazaar.session import cut_lineage
@@ -37,6 +37,8 @@ from bazaar.sources import schemas as S
 from bazaar.sources.tables import Shop
 
 MAX_ROUNDS = 1000
+# Up to this many checkout lines, running sums use one plain window per key; above it, ranges of seq.
+PLAIN_WINDOW_LINES = 2_000_000
 
 
 def _cart_of_buyers(shop: Shop) -> DataFrame:
@@ -63,16 +65,16 @@ def _static(shop: Shop) -> tuple[DataFrame, DataFrame]:
     return r, need.join(lines, "customer_id")
 
 
-def _round(req: DataFrame, lines: DataFrame) -> DataFrame:
+def _round(req: DataFrame, lines: DataFrame, width: int | None = DEFAULT_RANGE) -> DataFrame:
     """One admission round over all requests: returns requests with an updated ``state``."""
     l = preceding_sums(lines.join(req.select("seq", "state"), "seq"), "product_id", "seq", {
         "_placed": F.when(F.col("state") == "P", F.col("quantity")),
-        "_live": F.when(F.col("state").isin("U", "P"), F.col("quantity"))})
+        "_live": F.when(F.col("state").isin("U", "P"), F.col("quantity"))}, width)
     verdict = (l.withColumn("_no", F.col("quantity") > F.col("stock") - F.col("_placed"))
                .withColumn("_yes", F.col("quantity") <= F.col("stock") - F.col("_live"))
                .groupBy("seq").agg(F.bool_or("_no").alias("_no"), F.bool_and("_yes").alias("_yes")))
     j = preceding_sums(req.join(verdict, "seq", "left"), "customer_id", "seq", {
-        "_prior_p": F.when(F.col("state") == "P", 1), "_prior_u": F.when(F.col("state") == "U", 1)})
+        "_prior_p": F.when(F.col("state") == "P", 1), "_prior_u": F.when(F.col("state") == "U", 1)}, width)
     prior_p = F.col("_prior_p") > 0
     prior_u = F.col("_prior_u") > 0
     nxt = (F.when(F.col("state") != "U", F.col("state"))
@@ -93,16 +95,18 @@ def admit(shop: Shop, max_rounds: int = MAX_ROUNDS) -> tuple[DataFrame, DataFram
     """
     r, lines = _static(shop)
     lines = cut_lineage(lines)
+    # Size check on the materialised lines: small inputs take the plain window, large ones the range split.
+    width = None if lines.count() <= PLAIN_WINDOW_LINES else DEFAULT_RANGE
     req = cut_lineage(r.filter(F.col("static").isNull()).select("seq", "customer_id", F.lit("U").alias("state")))
     for _ in range(max_rounds):
         if req.filter(F.col("state") == "U").limit(1).count() == 0:
             break
-        req = cut_lineage(_round(req, lines))
+        req = cut_lineage(_round(req, lines, width))
     else:
         raise RuntimeError("checkout admission did not settle within the round limit")
     # Final figures: units placed before each line, for the rejection details.
     l = preceding_sums(lines.join(req.select("seq", "state"), "seq"), "product_id", "seq",
-                       {"_placed": F.when(F.col("state") == "P", F.col("quantity"))})
+                       {"_placed": F.when(F.col("state") == "P", F.col("quantity"))}, width)
     l = l.withColumn("available", F.col("stock") - F.col("_placed")).drop("_placed")
     short = (l.filter((F.col("state") == "R") & (F.col("quantity") > F.col("available")))
              .groupBy("seq").agg(F.min_by(F.struct("product_id", "available", "quantity"), "product_id").alias("_s")))
