@@ -34,8 +34,10 @@ def blank(v):
     return v is None or v == ""
 
 
-def replay_cart(requests, cart_rows, products):
+def replay_cart(requests, cart_rows, products, after=None):
+    """Serve cart requests in seq order; ``after`` (a dict) receives each add's or update's quantity after it."""
     stock = {p["p_id"]: (p["quantity"] or 0) for p in products}
+    after = {} if after is None else after
     cart = {}
     for c in sorted(cart_rows, key=lambda c: c["cart_id"]):
         cart.setdefault((c["customer_id"], c["product_id"]), c["quantity"] or 0)
@@ -63,6 +65,7 @@ def replay_cart(requests, cart_rows, products):
                 res = ("updated" if key in cart else "added", 1)
                 cart[key] = cart.get(key, 0) + q
             out[r["seq"]] = res
+            after[r["seq"]] = cart.get(key) if not blank(pid) else None
         elif route == "PUT /api/cart/update":
             if b is None:
                 out[r["seq"]] = ("bad_request", 0)
@@ -87,6 +90,7 @@ def replay_cart(requests, cart_rows, products):
                 res = ("updated", 1)
                 cart[key] = q
             out[r["seq"]] = res
+            after[r["seq"]] = cart.get(key) if not blank(pid) else None
         elif route == "DELETE /api/cart/remove/:product_id":
             key = (who, r["path_id"])
             out[r["seq"]] = ("removed", 1) if cart.pop(key, None) is not None else ("not_found", 0)
@@ -121,7 +125,11 @@ def cents(x: Decimal) -> Decimal:
     return x.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
 
 
-def replay_checkout(requests, cart_rows, products):
+def replay_checkout(requests, cart_rows, products, details=None, sold=None):
+    """Serve checkouts in seq order; ``details`` gets (product, available, requested) of each
+    insufficient-stock rejection, ``sold`` the units sold per product."""
+    details = {} if details is None else details
+    sold = {} if sold is None else sold
     prod = {p["p_id"]: p for p in products}
     left = {p["p_id"]: (p["quantity"] or 0) for p in products}
     carts = {}
@@ -142,12 +150,16 @@ def replay_checkout(requests, cart_rows, products):
         if not lines:
             out[r["seq"]] = ("empty_cart", None)
             continue
-        if any(c["quantity"] > left[c["product_id"]] for c in lines):
+        short = sorted(c["product_id"] for c in lines if c["quantity"] > left[c["product_id"]])
+        if short:
+            c = next(c for c in lines if c["product_id"] == short[0])
+            details[r["seq"]] = (short[0], left[short[0]], c["quantity"])
             out[r["seq"]] = ("insufficient_stock", None)
             continue
         total = Decimal(0)
         for c in lines:
             left[c["product_id"]] -= c["quantity"]
+            sold[c["product_id"]] = sold.get(c["product_id"], 0) + c["quantity"]
             p = prod[c["product_id"]]
             total += p["price"] * (100 - (p["discount"] or 0)) * Decimal("0.01") * c["quantity"]
         carts[who] = []

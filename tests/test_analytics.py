@@ -22,3 +22,15 @@ def test_matches_reference_sql(shop, duck001, name):
     else:
         df = getattr(analytics, name)(shop)
     assert_same(df, duck001, reference_sql(name), ordered=ORDERED.get(name, False))
+
+
+def test_approximate_category_orders_stay_within_five_percent(shop):
+    exact = {r["category"]: r for r in analytics.category_sales(shop).collect()}
+    approx = {r["category"]: r for r in analytics.category_sales_approx(shop).collect()}
+    assert exact.keys() == approx.keys()
+    for cat, e in exact.items():
+        a = approx[cat]
+        assert (a["items_sold"], a["total_revenue"]) == (e["items_sold"], e["total_revenue"])
+        assert abs(a["orders_count_approx"] - e["orders_count"]) <= 0.05 * e["orders_count"]
+        if e["orders_count"] == 1:
+            assert a["orders_count_approx"] == 1

@@ -111,3 +111,25 @@ def test_listing_checks_equal_brute_force(shop):
     diff = {s: (variants.get(s), want_v[s]) for s in want_v if variants.get(s) != want_v[s]}
     assert variants.keys() == want_v.keys()
     assert not diff, list(diff.items())[:10]
+
+
+def test_cart_add_reports_quantity_after_each_request(shop):
+    out, _ = cart.cart_add(shop, with_cart=False)
+    got = {r["seq"]: (r["outcome"], r["affected_rows"], r["cart_quantity"]) for r in rows(out)}
+    adds = [r for r in rows(shop.api_requests) if r["route"] == "POST /api/cart/add"]
+    after = {}
+    want, _ = replay_cart(adds, rows(shop.cart), rows(shop.products), after)
+    want = {s: (o, a, after.get(s)) for s, (o, a) in want.items()}
+    diff = {s: (got.get(s), want[s]) for s in want if got.get(s) != want[s]}
+    assert not diff, list(diff.items())[:10]
+
+
+def test_checkout_rejection_details_and_stock_taken(shop):
+    reqs = [r for r in rows(shop.api_requests) if r["route"] == "POST /api/order/checkout"]
+    details, sold = {}, {}
+    replay_checkout(reqs, rows(shop.cart), rows(shop.products), details, sold)
+    got = {r["seq"]: (r["product_id"], r["available"], r["requested"])
+           for r in rows(checkout.checkout_admit(shop)) if r["outcome"] == "insufficient_stock"}
+    assert got == details
+    settled = {r["p_id"]: r["sold"] for r in rows(checkout.checkout_settle(shop))}
+    assert settled == sold
