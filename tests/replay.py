@@ -197,7 +197,14 @@ def replay_status(requests, headers, lines):
     return out
 
 
-def replay_admin(requests, sellers, products, customers, items, headers):
+def replay_admin(requests, sellers, products, customers, items, headers, cart_rows=(), seller_lines=(),
+                 counts=None):
+    """Serve admin requests in seq order; ``counts`` gets each deletion's removed-row counts."""
+    counts = {} if counts is None else counts
+    cart_rows = list(cart_rows)
+    lines_of = {}
+    for l in seller_lines:
+        lines_of[l["shopkeeper_id"]] = lines_of.get(l["shopkeeper_id"], 0) + 1
     sellers = {s["id"] for s in sellers}
     prods = {p["p_id"]: p["shopkeeper_id"] for p in products}
     buyers = {c["id"] for c in customers}
@@ -232,6 +239,8 @@ def replay_admin(requests, sellers, products, customers, items, headers):
                 out[r["seq"]] = ("not_found", 0)
             else:
                 del prods[t]
+                counts[r["seq"]] = sum(1 for c in cart_rows if c["product_id"] == t)
+                cart_rows = [c for c in cart_rows if c["product_id"] != t]
                 out[r["seq"]] = ("deleted", 1)
         elif route == "DELETE /api/admin/customers/:id":
             if t in buyers_with_orders:
@@ -240,6 +249,8 @@ def replay_admin(requests, sellers, products, customers, items, headers):
                 out[r["seq"]] = ("not_found", 0)
             else:
                 buyers.discard(t)
+                counts[r["seq"]] = sum(1 for c in cart_rows if c["customer_id"] == t)
+                cart_rows = [c for c in cart_rows if c["customer_id"] != t]
                 out[r["seq"]] = ("deleted", 1)
         elif route == "DELETE /api/admin/shopkeepers/:id":
             if t not in sellers:
@@ -249,7 +260,9 @@ def replay_admin(requests, sellers, products, customers, items, headers):
             gone = {p for p, s in prods.items() if s == t}
             for p in gone:
                 del prods[p]
+            counts[r["seq"]] = (len(gone), sum(1 for p in item_products if p in gone), lines_of.get(t, 0))
             item_products = [p for p in item_products if p not in gone]
+            cart_rows = [c for c in cart_rows if c["product_id"] not in gone]
             out[r["seq"]] = ("deleted", 1)
     return out
 

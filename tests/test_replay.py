@@ -133,3 +133,22 @@ def test_checkout_rejection_details_and_stock_taken(shop):
     assert got == details
     settled = {r["p_id"]: r["sold"] for r in rows(checkout.checkout_settle(shop))}
     assert settled == sold
+
+
+def test_admin_deletions_report_rows_removed(shop):
+    out, _ = changes.apply_admin_changes(shop)
+    reqs = [r for r in rows(shop.api_requests) if r["route"].startswith(("PUT /api/admin/shopkeepers",
+                                                                          "PUT /api/admin/products",
+                                                                          "DELETE /api/admin/"))]
+    counts = {}
+    replay_admin(reqs, rows(shop.shopkeepers), rows(shop.products), rows(shop.customers), rows(shop.order_items),
+                 rows(shop.order_headers), rows(shop.cart), rows(shop.shopkeeper_orders), counts)
+    got = {}
+    for r in rows(out):
+        if r["outcome"] != "deleted":
+            continue
+        if r["kind"] == "delete_seller":
+            got[r["seq"]] = (r["products_removed"], r["lines_removed"], r["seller_lines_removed"])
+        else:
+            got[r["seq"]] = r["cart_rows_removed"]
+    assert got == counts
