@@ -3,8 +3,8 @@
 Constraint checks read the declared rules from ``bazaar.sources.schemas`` and
 test every row of a table in one pass: each violated rule becomes an element of
 an array that is exploded, so a table is scanned once however many rules it
-has.  Key checks use a window count per key (one shuffle per key), and
-foreign keys are anti-joins against the distinct parent keys.
+has.  Key checks count keys with a hash aggregate and semi-join the repeated
+ones back, and foreign keys are anti-joins against the distinct parent keys.
 
 Consistency checks compare related tables: stored order totals against their
 lines, carts against stock, seller lines against headers, the status log
@@ -55,17 +55,26 @@ def _unique_keys(t: S.Table) -> list[tuple[str, list[Column]]]:
 
 
 def check_table(df: DataFrame, t: S.Table) -> DataFrame:
-    """Violations of one table: NOT NULL, length, enum, duplicate primary key and duplicate unique key."""
+    """Violations of one table: NOT NULL, length, enum, duplicate primary key and duplicate unique key.
+
+    Row rules are one pass over the table.  Duplicates are found with a hash
+    aggregate of key counts, kept where a count exceeds one, and semi-joined
+    back; the duplicated keys are few, so adaptive execution broadcasts them
+    and the table is never sorted.
+    """
     key = t.key
-    checks = _row_checks(t)
-    counted = df.withColumn("_pk_n", F.count(F.lit(1)).over(Window.partitionBy(key)))
-    checks.append((key, "duplicate_key", F.col(key).isNotNull() & (F.col("_pk_n") > 1)))
-    for i, (name, cols) in enumerate(_unique_keys(t)):
-        n = f"_uk{i}_n"
-        counted = counted.withColumn(n, F.count(F.lit(1)).over(Window.partitionBy(*cols)))
-        nonnull = reduce(lambda a, b: a & b, [c.isNotNull() for c in cols])
-        checks.append((name, "duplicate_unique", nonnull & (F.col(n) > 1)))
-    return _violations(counted, t.name, key, checks)
+    parts = [_violations(df, t.name, key, _row_checks(t))]
+    keys = [(key, "duplicate_key", [F.col(key)])] + [(name, "duplicate_unique", cols) for name, cols in _unique_keys(t)]
+    for name, rule, cols in keys:
+        names = [f"_k{i}" for i in range(len(cols))]
+        keyed = df.select(F.col(key).cast("string").alias("row_key"), *[c.alias(n) for c, n in zip(cols, names)])
+        nonnull = reduce(lambda a, b: a & b, [F.col(n).isNotNull() for n in names])
+        keyed = keyed.filter(nonnull)
+        repeated = keyed.groupBy(*names).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).drop("_n")
+        rows = keyed.join(repeated, names, "left_semi")
+        parts.append(rows.select(F.lit(t.name).alias("table_name"), "row_key", F.lit(name).alias("column_name"),
+                                 F.lit(rule).alias("rule")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def check_constraints(shop: Shop) -> DataFrame:
