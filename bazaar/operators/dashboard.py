@@ -39,8 +39,10 @@ def seller_dashboard(shop: Shop, recent: int = 5, page_size: int = 10) -> DataFr
     order_page = _first_page(so, newest, page_size,
                              ["order_id", "overall_status", "created_at", "customer_name", "total_quantity",
                               "shopkeeper_total"], "orders")
-    queue = orders.seller_next_actions(so).join(so.select("shopkeeper_id", "order_id", "created_at"),
-                                                ["shopkeeper_id", "order_id"])
+    nxt = F.lit(None).cast("string")
+    for cur, to in orders.NEXT_STATUS.items():
+        nxt = F.when(F.col("overall_status") == cur, F.lit(to)).otherwise(nxt)
+    queue = so.withColumn("next_status", nxt).filter(F.col("next_status").isNotNull())
     action_page = _first_page(queue, newest, page_size, ["order_id", "overall_status", "next_status"],
                               "next_actions")
     empty_orders = F.array().cast(order_page.schema["orders"].dataType.simpleString())
