@@ -61,15 +61,18 @@ def write_merged_lines(lines: DataFrame, changes: DataFrame, path: str) -> int:
 
     Changes at or below a seq already recorded in ``<path>/applied`` are
     skipped, so a rerun applies nothing twice.  Returns the highest seq now
-    applied.  Layout: ``<path>/lines`` (Parquet) and ``<path>/applied`` (one
-    JSON row).
+    applied.  Each version is written to a new folder ``<path>/lines-<seq>``
+    (never over the one being read), and ``<path>/applied`` (one JSON row)
+    names the latest.
     """
     spark = lines.sparkSession
     base = path.rstrip("/")
     done = _applied_seq(spark, f"{base}/applied")
     todo = changes if done is None else changes.filter(F.col("change_seq") > done)
-    merged = merge_line_changes(lines, todo)
     top = todo.agg(F.max("change_seq")).first()[0]
+    if top is None and done is not None:
+        return done  # nothing new; the recorded version stays as it is
+    merged = merge_line_changes(lines, todo)
     high = max(x for x in (done, top, -1) if x is not None)
     merged.write.mode("overwrite").parquet(f"{base}/lines-{high}")
     spark.createDataFrame([(high, f"{base}/lines-{high}")], "seq long, lines string") \

@@ -56,3 +56,19 @@ def test_replayed_micro_batch_changes_nothing(spark):
     job.process(first, 2)  # repeated and late rows delivered once more
     want = stats_from_lines(merge_line_changes(shop.shopkeeper_orders, changes))
     assert collect(job.current_stats()) == collect(want)
+
+
+def test_written_merge_records_the_applied_seq_and_skips_it_on_rerun(spark):
+    from bazaar.streaming.seller_stats import write_merged_lines
+
+    shop = Shop.load(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    base = os.path.join(tempfile.mkdtemp(prefix="merge-", dir="/tmp"), "lines")
+    changes = shop.line_changes
+    top = changes.agg(F.max("change_seq")).first()[0]
+    assert write_merged_lines(shop.shopkeeper_orders, changes, base) == top
+    first = spark.read.parquet(f"{base}/lines-{top}")
+    assert collect(first.drop("change_seq")) == collect(merge_line_changes(shop.shopkeeper_orders, changes)
+                                                        .drop("change_seq"))
+    # A rerun with the same feed finds nothing above the recorded seq and keeps the same lines.
+    assert write_merged_lines(first, changes, base) == top
+    assert collect(spark.read.parquet(f"{base}/lines-{top}")) == collect(first)
