@@ -16,7 +16,8 @@ def norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, norm(x)) for k, x in v.items()))
+        # A DuckDB struct: its fields in declared order, like a Spark row.
+        return tuple(norm(x) for x in v.values())
     if hasattr(v, "asDict"):
         return tuple(norm(x) for x in v)
     if isinstance(v, dt.datetime):
