@@ -64,6 +64,20 @@ def discounts(counts_of_counts: dict[int, int]) -> np.ndarray:
     return np.concatenate([[1.0], np.where(usable, discount, 1 - 0.5 / r), [1.0]])
 
 
+def _most_frequent(counts: DataFrame, name: str, most: int) -> tuple[np.ndarray, np.ndarray, dict[int, int]]:
+    """Keys in ascending order and their counts, from the lowest count on that at most ``most`` keys reach.
+
+    Also how many keys occur once, twice and so on.
+    """
+    types = {row["n"]: row["types"] for row in counts.groupBy("n").agg(F.count("*").alias("types")).collect()}
+    frequent = sorted(types, reverse=True)
+    fits = [n for n, keys in zip(frequent, np.cumsum([types[n] for n in frequent])) if keys <= most]
+    kept = counts.where(F.col("n") >= min(fits, default=1 << 62)).select(name, "n").toArrow()
+    keys, n = kept[name].to_numpy(), kept["n"].to_numpy()
+    order = np.argsort(keys)
+    return keys[order], n[order], types
+
+
 @dataclass(frozen=True)
 class Model:
     """The part of the model that every executor has; the counts of all words stay in ``counts``, a table."""
@@ -110,8 +124,7 @@ def learn(docs: DataFrame, vocabulary: int = VOCABULARY, pairs: int = PAIRS) ->
     """Learn from all texts of ``docs``; a null text counts as empty, and an empty table gives a model without words."""
     counts = stored(_counted(docs, lambda found, firsts: found, "word"), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(vocabulary).toPandas().sort_values("word")
-    words, times = top["word"].to_numpy(np.int64), top["n"].to_numpy(np.int64)
+    words, times, _ = _most_frequent(counts, "word", vocabulary)
     if not len(words):
         words, times = np.array([END]), np.zeros(1, np.int64)
     single = log_probability(times, total, distinct)
@@ -126,15 +139,12 @@ def learn(docs: DataFrame, vocabulary: int = VOCABULARY, pairs: int = PAIRS) ->
         return (previous * wide + places)[(places >= 0) & (previous >= 0)]
 
     seen = stored(_counted(docs, keys, "pair"), "pair-counts")
-    rare = {row["n"]: row["types"] for row in seen.where(F.col("n") <= RARE + 1).groupBy("n").agg(
-        F.count("*").alias("types")).collect()}
-    kept = seen.orderBy(F.desc("n"), "pair").limit(pairs).toPandas().sort_values("pair")
-    pair, n = kept["pair"].to_numpy(np.int64), kept["n"].to_numpy(np.int64)
+    pair, n, types = _most_frequent(seen, "pair", pairs)
     first, second = pair // wide, pair % wide
     # Every word but the end is followed by one token; START comes once before each text, as the end comes after it.
     ends = int(times[words == END].sum())
     follows = np.append(times, ends)
-    share = discounts(rare)[np.minimum(n, RARE + 1)] * n / follows[first]
+    share = discounts(types)[np.minimum(n, RARE + 1)] * n / follows[first]
     taken = np.bincount(first, share, minlength=wide)
     covered = np.bincount(first, 10.0 ** single[second], minlength=wide)
     # A word after which nothing is left over gives half an occurrence to all others.
