@@ -125,8 +125,11 @@ def learn(docs: DataFrame, vocabulary: int = VOCABULARY, pairs: int = PAIRS) ->
     counts = stored(_counted(docs, lambda found, firsts: found, "word"), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     words, times, _ = _most_frequent(counts, "word", vocabulary)
-    if not len(words):
-        words, times = np.array([END]), np.zeros(1, np.int64)
+    if END not in words:  # rarer than the vocabulary's words where texts are long
+        ends = counts.where(F.col("word") == int(END)).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+        words, times = np.append(words, END), np.append(times, ends)
+        order = np.argsort(words)
+        words, times = words[order], times[order]
     single = log_probability(times, total, distinct)
     none = np.zeros(0, np.int64)
     empty = Model(None, total, distinct, words, single, none, none.astype(float), np.zeros(len(words) + 1))
