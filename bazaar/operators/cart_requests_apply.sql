@@ -16,7 +16,7 @@ items AS (
 singles AS (
   SELECT seq, route, actor_id, 0 AS pos,
          CASE WHEN route = 'DELETE /api/cart/remove/:product_id' THEN path_id ELSE json_extract_string(j, '$.product_id') END AS pid,
-         json_extract_string(j, '$.quantity') AS raw, ok
+         json_extract_string(j, '$.quantity') AS raw, ok, json_type(j, '$.quantity') IS NOT NULL AS has_q
   FROM b WHERE route <> 'POST /api/cart/sync'),
 ev AS (
   SELECT row_number() OVER (ORDER BY e.seq, e.pos) AS i, e.*,
@@ -24,8 +24,8 @@ ev AS (
          CASE WHEN regexp_matches(e.raw, '^-?[0-9]+$') THEN TRY_CAST(e.raw AS BIGINT) END AS q,
          p.p_id IS NOT NULL AS known, COALESCE(p.quantity, 0) AS stock,
          COALESCE(e.actor_id, '') || chr(0) || COALESCE(e.pid, '') AS k, COALESCE(e.actor_id, '') || chr(0) AS pre
-  FROM (SELECT seq, route, actor_id, pos, pid, raw, ok FROM singles
-        UNION ALL SELECT seq, route, actor_id, pos, pid, raw, TRUE FROM items) e
+  FROM (SELECT seq, route, actor_id, pos, pid, raw, ok, has_q FROM singles
+        UNION ALL SELECT seq, route, actor_id, pos, pid, raw, TRUE, TRUE FROM items) e
   LEFT JOIN products p ON p.p_id = e.pid),
 base AS (
   SELECT customer_id || chr(0) || product_id AS k, arg_min(quantity, cart_id) AS quantity
@@ -49,7 +49,7 @@ walk(i, seq, route, outcome, affected, cart) AS (
                     WHEN s.has THEN 'updated' ELSE 'added' END
              WHEN 'PUT /api/cart/update' THEN
                CASE WHEN NOT r.ok THEN 'bad_request'
-                    WHEN COALESCE(r.pid, '') = '' OR r.raw IS NULL THEN 'missing_field'
+                    WHEN COALESCE(r.pid, '') = '' OR NOT r.has_q THEN 'missing_field'
                     WHEN NOT r.is_int OR r.q < 0 THEN 'invalid_quantity'
                     WHEN r.q = 0 THEN 'removed'
                     WHEN NOT r.known THEN 'product_not_found'

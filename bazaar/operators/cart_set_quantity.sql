@@ -11,7 +11,8 @@ base AS (
 r2 AS (
   SELECT reqs.i, reqs.seq, reqs.ok, reqs.actor_id,
          CASE WHEN ok THEN json_extract_string(CASE WHEN ok THEN body END, '$.product_id') END AS pid,
-         CASE WHEN ok THEN json_extract_string(CASE WHEN ok THEN body END, '$.quantity') END AS raw
+         CASE WHEN ok THEN json_extract_string(CASE WHEN ok THEN body END, '$.quantity') END AS raw,
+         CASE WHEN ok THEN json_type(CASE WHEN ok THEN body END, '$.quantity') IS NOT NULL END AS has_q
   FROM reqs),
 r3 AS (
   SELECT r2.*, COALESCE(regexp_matches(raw, '^-?[0-9]+$'), FALSE) AS is_int,
@@ -33,7 +34,7 @@ walk(i, seq, outcome, affected, after, cart) AS (
               ELSE w.cart END
   FROM walk w JOIN r3 r ON r.i = w.i + 1,
   LATERAL (SELECT CASE WHEN NOT r.ok THEN 'bad_request'
-                       WHEN r.pid IS NULL OR r.pid = '' OR r.raw IS NULL THEN 'missing_field'
+                       WHEN r.pid IS NULL OR r.pid = '' OR NOT r.has_q THEN 'missing_field'
                        WHEN NOT r.is_int OR r.q < 0 THEN 'invalid_quantity'
                        WHEN r.q = 0 THEN 'removed'
                        WHEN NOT r.known THEN 'product_not_found'

@@ -232,7 +232,7 @@ def expand_size_variants(shop: Shop, requests: DataFrame | None = None) -> DataF
         return F.when(v.isNull() | (v < 1), F.lit(1)).otherwise(v)
 
     def one(size: Column, qty: Column) -> Column:
-        return F.struct(size.alias("size"), qty.cast("int").alias("quantity"))
+        return F.struct(size.alias("size"), qty.try_cast("int").alias("quantity"))
 
     direct = F.array(one(F.lit("One Size"), at_least_one(leading_int(F.col("direct_quantity")))))
     category_default = F.when(F.col("_allowed").isNotNull(),
@@ -250,8 +250,10 @@ def expand_size_variants(shop: Shop, requests: DataFrame | None = None) -> DataF
 def _listing_outcome(r: DataFrame, sellers: DataFrame) -> DataFrame:
     seller = F.col("shopkeeper_id")
     known = r.join(sellers.select(F.col("id").alias("_sid")), seller == F.col("_sid"), "left")
-    bad_number = (leading_decimal(F.col("price")).isNull()
-                  | (~blank(F.col("discount")) & leading_decimal(F.col("discount")).isNull()))
+    # Numbers too large for their column are as bad as text.
+    bad_number = (leading_decimal(F.col("price")).try_cast(S.MONEY).isNull()
+                  | (~blank(F.col("discount")) & leading_decimal(F.col("discount")).try_cast(S.PERCENT).isNull())
+                  | _listing_stock(_quantities_map(F.col("quantities"))).isNull())
     outcome = (F.when(~F.col("ok"), "bad_request")
                .when(blank(seller) | ~seller.startswith("S"), "invalid_seller")
                .when(blank(F.col("pname")) | blank(F.col("category")) | blank(F.col("price")), "missing_field")
@@ -265,11 +267,11 @@ def _listing_stock(qmap: Column) -> Column:
     direct = leading_int(F.col("direct_quantity"))
     listed = F.coalesce(F.col("sizes"), F.array().cast("array<string>"))
     summed = F.aggregate(listed, F.lit(0).cast("bigint"),
-                         lambda acc, s: acc + F.coalesce(leading_int(F.element_at(qmap, s)), F.lit(0)))
+                         lambda acc, s: acc + F.least(F.coalesce(leading_int(F.element_at(qmap, s)), F.lit(0)), F.lit(1 << 40)))
     raw = (F.when(~blank(F.col("direct_quantity")), direct)
            .when(~blank(F.col("quantities")), F.when(qmap.isNull(), F.lit(1)).otherwise(summed))
            .otherwise(F.lit(1)))
-    return F.when(raw.isNull() | (raw < 1), F.lit(1)).otherwise(raw).cast("int")
+    return F.when(raw.isNull() | (raw < 1), F.lit(1)).otherwise(raw).try_cast("int")
 
 
 def ingest_products(shop: Shop) -> tuple[DataFrame, DataFrame]:
@@ -292,8 +294,8 @@ def ingest_products(shop: Shop) -> tuple[DataFrame, DataFrame]:
     new_rows = created.select(
         "p_id", "pname", F.coalesce(F.col("description"), F.lit("")).alias("description"), "category",
         F.col("_size").alias("size"), F.col("_qty").alias("quantity"),
-        leading_decimal(F.col("price")).cast(S.MONEY).alias("price"),
-        F.coalesce(leading_decimal(F.col("discount")), F.lit(0)).cast(S.PERCENT).alias("discount"),
+        leading_decimal(F.col("price")).try_cast(S.MONEY).alias("price"),
+        F.coalesce(leading_decimal(F.col("discount")), F.lit(0)).try_cast(S.PERCENT).alias("discount"),
         image.alias("image"), "shopkeeper_id", F.col("ts").alias("created_at"))
     return outcomes.select("seq", "outcome", "p_id", "quantity", "size"), shop.products.unionByName(new_rows)
 

@@ -23,7 +23,8 @@ the first uncommitted batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.functions.money import ratio6
@@ -57,35 +58,45 @@ def merge_line_changes(lines: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def write_merged_lines(lines: DataFrame, changes: DataFrame, path: str) -> int:
-    """Merge ``changes`` into ``lines`` and write the result plus the highest applied seq under ``path``.
+    """Merge ``changes`` into the last version written under ``path`` and return the highest applied seq.
 
-    Changes at or below a seq already recorded in ``<path>/applied`` are
-    skipped, so a rerun applies nothing twice.  Returns the highest seq now
-    applied.  Each version is written to a new folder ``<path>/lines-<seq>``
-    (never over the one being read), and ``<path>/applied`` (one JSON row)
-    names the latest.
+    ``lines`` is where the first version starts; later calls go on from what was written.  Each change is compared with
+    its own line's ``change_seq``, so late rows count and repeated ones change nothing.  Each version is a new folder,
+    and ``<path>/applied`` (one JSON row) names the latest.
     """
     spark = lines.sparkSession
     base = path.rstrip("/")
-    done = _applied_seq(spark, f"{base}/applied")
-    todo = changes if done is None else changes.filter(F.col("change_seq") > done)
-    top = todo.agg(F.max("change_seq")).first()[0]
-    if top is None and done is not None:
-        return done  # nothing new; the recorded version stays as it is
-    merged = merge_line_changes(lines, todo)
-    high = max(x for x in (done, top, -1) if x is not None)
-    merged.write.mode("overwrite").parquet(f"{base}/lines-{high}")
-    spark.createDataFrame([(high, f"{base}/lines-{high}")], "seq long, lines string") \
-        .coalesce(1).write.mode("overwrite").json(f"{base}/applied")
-    return high
-
-
-def _applied_seq(spark: SparkSession, path: str) -> int | None:
+    last = _last_version(spark, f"{base}/applied")
+    current = lines if last is None else spark.read.parquet(last["lines"])
+    if last is not None:
+        known = current.select("id", F.col("change_seq").alias("_known"))
+        newer = changes.join(known, "id", "left").where(
+            F.col("_known").isNull() | (F.col("change_seq") > F.col("_known")))
+        if newer.isEmpty():
+            return last["seq"]
+    version = 0 if last is None else last["version"] + 1
+    folder = f"{base}/lines-{version}"
+    merge_line_changes(current, changes).write.mode("overwrite").parquet(folder)
+    top = spark.read.parquet(folder).agg(F.coalesce(F.max("change_seq"), F.lit(-1))).first()[0]
+    spark.createDataFrame([(top, version, folder)], APPLIED).coalesce(1).write.mode("overwrite").json(f"{base}/applied")
+    return top
+
+
+APPLIED = "seq long, version long, lines string"
+
+
+def read_merged_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The last version that ``write_merged_lines`` wrote under ``path``."""
+    return spark.read.parquet(_last_version(spark, f"{path.rstrip('/')}/applied")["lines"])
+
+
+def _last_version(spark: SparkSession, path: str) -> Row | None:
     try:
-        row = spark.read.schema("seq long, lines string").json(path).first()
-    except Exception:
+        return spark.read.schema(APPLIED).json(path).first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    return None if row is None else row["seq"]
 
 
 def stats_from_lines(lines: DataFrame) -> DataFrame:
@@ -156,7 +167,9 @@ class SellerStatsStream:
         try:
             row = self.spark.read.json(f"{self.work}/commits").filter(F.col("batch") < before) \
                 .agg(F.max("batch")).first()
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         return None if row is None else row[0]
 

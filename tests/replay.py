@@ -73,7 +73,7 @@ def replay_cart(requests, cart_rows, products, after=None):
             pid, raw = text(b.get("product_id")), text(b.get("quantity"))
             q = as_int(raw)
             key = (who, pid)
-            if blank(pid) or raw is None:
+            if blank(pid) or "quantity" not in b:
                 res = ("missing_field", 0)
             elif q is None or q < 0:
                 res = ("invalid_quantity", 0)

@@ -152,3 +152,27 @@ def test_admin_deletions_report_rows_removed(shop):
         else:
             got[r["seq"]] = r["cart_rows_removed"]
     assert got == counts
+
+
+def test_oversized_numbers_reject_one_request(spark):
+    """Made-up requests whose numbers fit no column: each is refused and the job goes on."""
+    import json
+
+    shop = Shop.load(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    product, seller = shop.products.where("quantity > 1").first(), shop.shopkeepers.first()
+    many = "9" * 20
+    upload = {"shopkeeper_id": seller.id, "pname": "x", "category": "y", "price": "1", "direct_quantity": "99999999999"}
+    rows = [("PUT /api/cart/update", None, {"product_id": product.p_id, "quantity": None}),
+            ("PUT /api/cart/update", None, {"product_id": product.p_id, "quantity": many}),
+            ("POST /api/cart/add", None, {"product_id": product.p_id, "quantity": many}),
+            ("POST /add-product", None, upload),
+            ("PUT /api/admin/products/:id", product.p_id, {"quantity": "99999999999"})]
+    log = spark.createDataFrame(
+        [(i, route, "C11111", path, json.dumps(body)) for i, (route, path, body) in enumerate(rows)],
+        "seq long, route string, actor_id string, path_id string, body string").selectExpr(
+        "seq", "timestamp_ntz'2024-12-01' AS ts", "route", "actor_id", "path_id", "body")
+    shop = shop.with_tables(api_requests=log)
+    found = {r.seq: r.outcome for job in (cart.cart_requests_apply, ingest.ingest_products, changes.apply_admin_changes)
+             for r in job(shop)[0].collect()}
+    assert found == {0: "invalid_quantity", 1: "insufficient_stock", 2: "insufficient_stock", 3: "invalid_number",
+                     4: "invalid_number"}

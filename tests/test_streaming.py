@@ -59,16 +59,29 @@ def test_replayed_micro_batch_changes_nothing(spark):
 
 
 def test_written_merge_records_the_applied_seq_and_skips_it_on_rerun(spark):
-    from bazaar.streaming.seller_stats import write_merged_lines
+    from bazaar.streaming.seller_stats import read_merged_lines, write_merged_lines
 
     shop = Shop.load(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
     base = os.path.join(tempfile.mkdtemp(prefix="merge-", dir="/tmp"), "lines")
     changes = shop.line_changes
     top = changes.agg(F.max("change_seq")).first()[0]
     assert write_merged_lines(shop.shopkeeper_orders, changes, base) == top
-    first = spark.read.parquet(f"{base}/lines-{top}")
+    first = read_merged_lines(spark, base)
     assert collect(first.drop("change_seq")) == collect(merge_line_changes(shop.shopkeeper_orders, changes)
                                                         .drop("change_seq"))
     # A rerun with the same feed finds nothing above the recorded seq and keeps the same lines.
     assert write_merged_lines(first, changes, base) == top
-    assert collect(spark.read.parquet(f"{base}/lines-{top}")) == collect(first)
+    assert collect(read_merged_lines(spark, base)) == collect(first)
+
+
+def test_late_changes_and_later_calls_keep_all_changes(spark):
+    from bazaar.streaming.seller_stats import read_merged_lines, write_merged_lines
+
+    shop = Shop.load(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    base = os.path.join(tempfile.mkdtemp(prefix="merge-", dir="/tmp"), "lines")
+    changes = shop.line_changes
+    # The higher half first: every row of the second delivery is late.  Both calls pass the original table.
+    middle = changes.approxQuantile("change_seq", [0.5], 0.0)[0]
+    write_merged_lines(shop.shopkeeper_orders, changes.where(F.col("change_seq") > middle), base)
+    write_merged_lines(shop.shopkeeper_orders, changes.where(F.col("change_seq") <= middle), base)
+    assert collect(read_merged_lines(spark, base)) == collect(merge_line_changes(shop.shopkeeper_orders, changes))
