@@ -1,9 +1,12 @@
 """Language-model scoring with a Katz backoff model learnt from the corpus.
 
 Tokens are words with A-Z lower-cased, and one end after each text.  The model has two tables in the shared folder: the
-count of every word, and the count of every pair of neighbouring words of the vocabulary, its most frequent words.  A pair
-that the model knows has its Good-Turing discounted share of what follows its first word.  Any other word gets its own
-probability times the first word's backoff weight, which hands out exactly what the discounts have left over.
+count of every word, and the count of every pair of neighbouring words of the vocabulary.  A pair that occurs in the corpus
+has its Good-Turing discounted share of what follows its first word.  Any other word gets its own probability times the
+first word's backoff weight, which hands out exactly what the discounts have left over.
+
+So the log probability of a text is a sum over its words and its pairs.  Executors hold the most frequent words and pairs;
+the others are looked up in the tables by a join, in which no key has many rows.
 """
 
 from __future__ import annotations
@@ -16,37 +19,45 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm.arrays import in_slices, text_sizes
+from bazaar.llm.arrays import in_slices, starts_of, text_sizes
 from bazaar.llm.hashing import word_hashes
 from bazaar.llm.tables import stored
 
-#: Stands for the end of a text, as a word; START is the place in the vocabulary of what comes before a text.
-END = np.int64(1)
+#: Stands for the end of a text, as a word.  Words are negative numbers, pairs are not, so that one table can hold both.
+END = np.int64(-1)
 #: Added to each count, also to that of the one place for all unseen words.
 EXTRA = 0.1
 #: Counts up to here are discounted.
 RARE = 5
-#: Words that may form pairs, and pairs that the model keeps, the most frequent ones.  They bound what executors hold.
-VOCABULARY, PAIRS = 1 << 16, 1 << 20
+#: Words with at least this share of all tokens are the vocabulary, which forms pairs: a million words at most.
+SHARE = 1e-6
+#: Most frequent pairs that executors hold; the others are looked up in the table.
+IN_MEMORY = 1 << 21
 #: Bytes of text to count at once.
 CHUNK = 1 << 24
 
 
 def tokens(text: str | None) -> np.ndarray:
-    return np.append(word_hashes(text).view(np.int64), END)
+    return np.append((word_hashes(text) | np.uint64(1 << 63)).view(np.int64), END)
+
 
+def _joined(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The tokens of all texts in one array, how many each text has, and the places of first tokens."""
+    parts = [tokens(text) for text in texts]
+    sizes = np.array([len(part) for part in parts])
+    return np.concatenate(parts), sizes, starts_of(sizes)
 
-def _counted(docs: DataFrame, keys: Callable[[np.ndarray, np.ndarray], np.ndarray], name: str) -> DataFrame:
+
+def _counted(docs: DataFrame, keys: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
     """How often each key occurs in all texts; ``keys`` makes them from a run of tokens and the places of first tokens."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in in_slices(batch, text_sizes(batch), CHUNK):
-                parts = [tokens(text) for text in rows["text"].to_pylist()]
-                firsts = np.cumsum([0, *map(len, parts)])[:-1]
-                found, times = np.unique(keys(np.concatenate(parts), firsts), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(times)], names=[name, "n"])
+                found, _, firsts = _joined(rows["text"].to_pylist())
+                key, times = np.unique(keys(found, firsts), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(times)], names=["key", "n"])
 
-    return docs.select("text").mapInArrow(count, f"{name} bigint, n bigint").groupBy(name).agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
 
 
 def discounts(counts_of_counts: dict[int, int]) -> np.ndarray:
@@ -64,32 +75,35 @@ def discounts(counts_of_counts: dict[int, int]) -> np.ndarray:
     return np.concatenate([[1.0], np.where(usable, discount, 1 - 0.5 / r), [1.0]])
 
 
-def _most_frequent(counts: DataFrame, name: str, most: int) -> tuple[np.ndarray, np.ndarray, dict[int, int]]:
-    """Keys in ascending order and their counts, from the lowest count on that at most ``most`` keys reach.
-
-    Also how many keys occur once, twice and so on.
-    """
-    types = {row["n"]: row["types"] for row in counts.groupBy("n").agg(F.count("*").alias("types")).collect()}
-    frequent = sorted(types, reverse=True)
-    fits = [n for n, keys in zip(frequent, np.cumsum([types[n] for n in frequent])) if keys <= most]
-    kept = counts.where(F.col("n") >= min(fits, default=1 << 62)).select(name, "n").toArrow()
-    keys, n = kept[name].to_numpy(), kept["n"].to_numpy()
+def _sorted(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Keys in ascending order and their counts; for few rows only."""
+    rows = counts.select("key", "n").toArrow()
+    keys, n = rows["key"].to_numpy(), rows["n"].to_numpy()
     order = np.argsort(keys)
-    return keys[order], n[order], types
+    return keys[order], n[order]
+
+
+def _counts_of_counts(counts: DataFrame) -> dict[int, int]:
+    """How many keys occur once, twice and so on; counts above 64 are rounded down to a power of two."""
+    level = F.when(F.col("n") <= 64, F.col("n")).otherwise(F.pow(F.lit(2), F.length(F.bin("n")) - 1).cast("long"))
+    return {row["level"]: row["keys"] for row in
+            counts.groupBy(level.alias("level")).agg(F.count("*").alias("keys")).collect()}
 
 
 @dataclass(frozen=True)
 class Model:
-    """The part of the model that every executor has; the counts of all words stay in ``counts``, a table."""
+    """The part of the model that every executor has; ``others`` is the table of all other words' and pairs' counts."""
 
-    counts: DataFrame | None
+    others: DataFrame | None
     total: int
     distinct: int
-    words: np.ndarray  # ascending
+    words: np.ndarray  # the vocabulary, ascending
     log_word: np.ndarray
+    log_backoff: np.ndarray  # by first word; the last is for the start of a text
+    log_first: np.ndarray  # by first word: what turns a pair's discounted count into its gain
+    discount: np.ndarray  # by count
     pairs: np.ndarray  # ascending: place of the first word times len(words) + 1, plus place of the second
-    log_pair: np.ndarray
-    log_backoff: np.ndarray  # by first word; the last is for START
+    gains: np.ndarray
 
     def places(self, found: np.ndarray) -> np.ndarray:
         """Each token's place in the vocabulary, -1 for other words."""
@@ -97,22 +111,36 @@ class Model:
         return np.where(self.words[at] == found, at, -1)
 
     def before(self, places: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+        """The place of the word before each token; the start of a text comes after all words."""
         previous = np.r_[0, places[:-1]]
         previous[firsts] = len(self.words)
         return previous
 
+    def pairs_of(self, places: np.ndarray, previous: np.ndarray) -> np.ndarray:
+        """The pairs that two words of the vocabulary form."""
+        return (previous * (len(self.words) + 1) + places)[(places >= 0) & (previous >= 0)]
+
+    def held(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which pairs are in memory, and where."""
+        if not len(self.pairs):
+            return np.zeros(len(pairs), bool), np.zeros(len(pairs), int)
+        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        return self.pairs[at] == pairs, at
+
+    def gain(self, pairs: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """log10 of how much likelier the second word is as part of a pair seen ``n`` times than by backing off."""
+        first, second = np.divmod(pairs, len(self.words) + 1)
+        return np.log10(self.discount[np.minimum(n, RARE + 1)] * n) + self.log_first[first] - self.log_word[second]
+
     def score(self, found: np.ndarray) -> tuple[int, float, float]:
-        """Of one text: words of the vocabulary, and log10 of the plain and the Katz probability without other words'."""
+        """Of one text: words of the vocabulary, and log10 of the plain and the Katz probability, as far as in memory."""
         places = self.places(found)
         known = places >= 0
         previous = self.before(places, np.zeros(1, int))
-        single = np.where(known, self.log_word[places], 0.0)
-        backed = single + np.where(previous >= 0, self.log_backoff[previous], 0.0)
-        if len(self.pairs):
-            key = previous * (len(self.words) + 1) + places
-            at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
-            backed = np.where((self.pairs[at] == key) & known & (previous >= 0), self.log_pair[at], backed)
-        return int(known.sum()), float(single.sum()), float(backed.sum())
+        single = self.log_word[places[known]].sum()
+        held, at = self.held(self.pairs_of(places, previous))
+        backed = single + self.log_backoff[previous[previous >= 0]].sum() + self.gains[at[held]].sum()
+        return int(known.sum()), float(single), float(backed)
 
 
 def log_probability(count, total: int, distinct: int):
@@ -120,52 +148,79 @@ def log_probability(count, total: int, distinct: int):
     return np.log10((count + EXTRA) / (total + EXTRA * (distinct + 1)))
 
 
-def learn(docs: DataFrame, vocabulary: int = VOCABULARY, pairs: int = PAIRS) -> Model:
-    """Learn from all texts of ``docs``; a null text counts as empty, and an empty table gives a model without words."""
-    counts = stored(_counted(docs, lambda found, firsts: found, "word"), "word-counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    words, times, _ = _most_frequent(counts, "word", vocabulary)
-    if END not in words:  # rarer than the vocabulary's words where texts are long
-        ends = counts.where(F.col("word") == int(END)).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-        words, times = np.append(words, END), np.append(times, ends)
-        order = np.argsort(words)
-        words, times = words[order], times[order]
-    single = log_probability(times, total, distinct)
-    none = np.zeros(0, np.int64)
-    empty = Model(None, total, distinct, words, single, none, none.astype(float), np.zeros(len(words) + 1))
-    wide = len(words) + 1
-    shared = docs.sparkSession.sparkContext.broadcast(empty)
+def _sums_by_first_word(seen: DataFrame, model: Model) -> tuple[np.ndarray, np.ndarray]:
+    """Over all pairs of each first word: the discounted counts, and the second words' own probabilities."""
+    shared = seen.sparkSession.sparkContext.broadcast(model)
+    wide = len(model.words) + 1
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, chance = np.zeros((2, wide)), 10.0 ** shared.value.log_word
+        for batch in batches:
+            n = batch["n"].to_numpy()
+            first, second = np.divmod(batch["key"].to_numpy(), wide)
+            np.add.at(sums[0], first, shared.value.discount[np.minimum(n, RARE + 1)] * n)
+            np.add.at(sums[1], first, chance[second])
+        some = np.flatnonzero(sums[0])
+        yield pa.RecordBatch.from_arrays([pa.array(some), *map(pa.array, sums[:, some])], names=["first", "taken", "covered"])
+
+    # One row for each word of the vocabulary at most.
+    rows = seen.mapInArrow(add, "first bigint, taken double, covered double").groupBy("first").agg(
+        F.sum("taken").alias("taken"), F.sum("covered").alias("covered")).toArrow()
+    sums = np.zeros((2, wide))
+    sums[:, rows["first"].to_numpy()] = rows["taken"].to_numpy(), rows["covered"].to_numpy()
+    return sums[0], sums[1]
+
+
+def learn(docs: DataFrame, share: float = SHARE, in_memory: int = IN_MEMORY) -> Model:
+    """Learn from all texts of ``docs``; a null text counts as empty, and an empty table gives a model without words.
+
+    Words with at least ``share`` of all tokens form pairs.  ``in_memory`` says how many pairs executors hold and changes
+    no score.
+    """
+    counts = stored(_counted(docs, lambda found, firsts: found), "word-counts")
+    total, distinct, ends = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(
+        F.sum(F.when(F.col("key") == int(END), F.col("n"))), F.lit(0))).first()
+    frequent = (F.col("n") >= share * total) | (F.col("key") == int(END))
+    words, times = _sorted(counts.where(frequent))
+    if not len(words):
+        words, times = np.array([END]), np.zeros(1, np.int64)
+    none, flat = np.zeros(0, np.int64), np.zeros(len(words) + 1)
+    model = Model(None, total, distinct, words, log_probability(times, total, distinct), flat, flat, discounts({}), none,
+                  none.astype(float))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keys(found: np.ndarray, firsts: np.ndarray) -> np.ndarray:
         places = shared.value.places(found)
-        previous = shared.value.before(places, firsts)
-        return (previous * wide + places)[(places >= 0) & (previous >= 0)]
-
-    seen = stored(_counted(docs, keys, "pair"), "pair-counts")
-    pair, n, types = _most_frequent(seen, "pair", pairs)
-    first, second = pair // wide, pair % wide
-    # Every word but the end is followed by one token; START comes once before each text, as the end comes after it.
-    ends = int(times[words == END].sum())
-    follows = np.append(times, ends)
-    share = discounts(types)[np.minimum(n, RARE + 1)] * n / follows[first]
-    taken = np.bincount(first, share, minlength=wide)
-    covered = np.bincount(first, 10.0 ** single[second], minlength=wide)
+        return shared.value.pairs_of(places, shared.value.before(places, firsts))
+
+    seen = stored(_counted(docs, keys), "pair-counts")
+    types = _counts_of_counts(seen)
+    model = replace(model, discount=discounts(types))
+    taken, covered = _sums_by_first_word(seen, model)
+    # Every word but the end is followed by one token; the start comes once before each text, as the end comes after it.
+    follows = np.maximum(np.append(times, ends), 1)
+    taken = taken / follows
     # A word after which nothing is left over gives half an occurrence to all others.
     full = taken > 1 - 1e-9
-    scale = np.where(full, (follows - 0.5) / np.maximum(follows, 1), 1.0)
-    left = np.where(full, 1 - taken * scale, 1 - taken)
-    backoff = np.log10(left / np.maximum(1 - covered, 1e-300))
-    return Model(counts, total, distinct, words, single, pair, np.log10(share * scale[first]), backoff)
+    scale = np.where(full, (follows - 0.5) / follows, 1.0)
+    backoff = np.log10((1 - taken * scale) / np.maximum(1 - covered, 1e-300))
+    backoff[:-1][words == END] = 0  # nothing follows the end
+    model = replace(model, log_backoff=backoff, log_first=np.log10(scale / follows) - backoff)
+    levels = sorted(types, reverse=True)
+    fits = [n for n, held in zip(levels, np.cumsum([types[n] for n in levels])) if held <= in_memory]
+    least = min(fits, default=1 << 62)
+    pairs, n = _sorted(seen.where(F.col("n") >= least))
+    others = counts.where(~frequent).unionByName(seen.where(F.col("n") < least))
+    return replace(model, others=others, pairs=pairs, gains=model.gain(pairs, n))
 
 
 def score_texts(docs: DataFrame, model: Model) -> DataFrame:
     """Per document ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
     ``n_known`` counts the tokens that the model has seen.  Both scores are log10 probabilities of the whole text: of its
-    words one by one, and by the Katz model.  Words outside the vocabulary are looked up in the table of all words; no word
-    with many rows is among them.
+    words one by one, and by the Katz model.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(replace(model, counts=None))
+    shared = docs.sparkSession.sparkContext.broadcast(replace(model, others=None))
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("doc_key"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,28 +232,44 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
                 + [pa.array([f[k] for f in found], kind) for k, kind in enumerate((pa.int64(), pa.float64(), pa.float64()))],
                 names=["doc_id", "doc_key", "n_tokens", "known", "base", "katz"])
 
-    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def not_held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in in_slices(batch, text_sizes(batch), CHUNK):
-                parts = [tokens(text) for text in rows["text"].to_pylist()]
-                parts = [part[shared.value.places(part) < 0] for part in parts]
-                keys = np.repeat(rows["doc_key"].to_numpy(), [len(part) for part in parts])
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.concatenate(parts))],
-                                                 names=["doc_key", "word"])
+                found, sizes, firsts = _joined(rows["text"].to_pylist())
+                docs_of = np.repeat(rows["doc_key"].to_numpy(), sizes)
+                places = shared.value.places(found)
+                previous = shared.value.before(places, firsts)
+                pairs = shared.value.pairs_of(places, previous)
+                rare = ~shared.value.held(pairs)[0]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.r_[docs_of[places < 0], docs_of[(places >= 0) & (previous >= 0)][rare]]),
+                     pa.array(np.r_[found[places < 0], pairs[rare]])], names=["doc_key", "key"])
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key, n = batch["key"].to_numpy(), batch["n"].to_numpy()
+            word, pair = key < 0, (key >= 0) & (n > 0)
+            single, gain = np.zeros((2, len(key)))
+            single[word] = log_probability(n[word], shared.value.total, shared.value.distinct)
+            gain[pair] = shared.value.gain(key[pair], n[pair])
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_key"], pa.array((word & (n > 0)).astype(np.int64)), pa.array(single), pa.array(gain)],
+                names=["doc_key", "seen", "single", "gain"]).filter(pa.array(word | pair))
 
     scored = keyed.mapInArrow(score, "doc_id bigint, doc_key bigint, n_tokens bigint, known bigint, base double, katz double")
-    words = keyed.select("doc_key", "text").mapInArrow(others, "doc_key bigint, word bigint")
-    n = F.coalesce("n", F.lit(0))
-    log = F.log10((n + F.lit(EXTRA)) / F.lit(model.total + EXTRA * (model.distinct + 1)))
-    # Equal rows share a key; each has its share of the sum.
-    rest = words.join(model.counts, "word", "left").groupBy("doc_key").agg(
-        F.sum(log).alias("log"), F.sum((n > 0).cast("long")).alias("seen"))
+    asked = keyed.select("doc_key", "text").mapInArrow(not_held, "doc_key bigint, key bigint")
+    found = asked.join(model.others, "key", "left").select("doc_key", "key", F.coalesce("n", F.lit(0)).alias("n"))
+    rest = found.mapInArrow(weigh, "doc_key bigint, seen bigint, single double, gain double").groupBy("doc_key").agg(
+        F.sum("seen").alias("seen"), F.sum("single").alias("single"), F.sum("gain").alias("gain"))
+    # Equal rows share a key; each has its share of the sums.
     copies = keyed.groupBy("doc_key").agg(F.count("*").alias("copies"))
-    rest = rest.join(copies, "doc_key")
-    log, seen = F.coalesce(F.col("log") / F.col("copies"), F.lit(0.0)), F.coalesce(F.expr("seen div copies"), F.lit(0))
-    return scored.join(rest, "doc_key", "left").select(
-        "doc_id", "n_tokens", (F.col("known") + seen).alias("n_known"), (F.col("base") + log).alias("base_score"),
-        (F.col("katz") + log).alias("score"))
+    rest = rest.join(copies, "doc_key").select(
+        "doc_key", F.expr("seen div copies").alias("seen"), (F.col("single") / F.col("copies")).alias("single"),
+        (F.col("gain") / F.col("copies")).alias("gain"))
+    return scored.join(rest, "doc_key", "left").na.fill(0, ["seen", "single", "gain"]).select(
+        "doc_id", "n_tokens", (F.col("known") + F.col("seen")).alias("n_known"),
+        (F.col("base") + F.col("single")).alias("base_score"),
+        (F.col("katz") + F.col("single") + F.col("gain")).alias("score"))
 
 
 def held_out(doc_id: Column, folds: int = 10) -> Column:

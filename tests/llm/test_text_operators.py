@@ -100,3 +100,18 @@ def test_language_model_is_a_distribution(spark):
     rows = language_model.score_texts(docs, model).collect()
     assert len(rows) == len(texts) and all(r.n_known == r.n_tokens and r.score < 0 for r in rows)
     assert language_model.score_texts(docs, language_model.learn(docs.limit(0))).count() == len(texts)
+
+
+def test_pairs_and_words_outside_memory_count_alike(spark):
+    texts = ["a b a c", "a b b", "c a b", None, "", "a a a b d e f", "b", "a b a c"] * 3
+    docs = spark.createDataFrame([(i // 2, text) for i, text in enumerate(texts)], "doc_id bigint, text string")
+    docs = docs.unionAll(docs.limit(3))
+    new = docs.unionAll(spark.createDataFrame([(99, "b c unseen a f f")], docs.schema))
+
+    def scores(**limits):
+        rows = language_model.score_texts(new, language_model.learn(docs, **limits)).collect()
+        return sorted((r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 9), round(r.score, 9)) for r in rows)
+
+    assert scores() == scores(in_memory=3) == scores(in_memory=0)
+    few, all_held = scores(share=0.1, in_memory=0), scores(share=0.1)
+    assert few == all_held and [r[:4] for r in few] == [r[:4] for r in scores()]
