@@ -19,7 +19,7 @@ the carts is spread over many tasks rather than one window partition.
 
 The earliest undecided request always settles, so the rounds reach the serial
 answer; in practice a few rounds settle everything.  Each round's state is
-cut to reliable storage, and a round cap raises rather than approximates.
+cut to reliable storage.
 """
 
 from __future__ import annotations
@@ -29,17 +29,13 @@ from pyspark.sql import functions as F
 
 from bazaar.functions.money import cents, net_price
 from bazaar.functions.text import blank
-from bazaar.functions.windows import DEFAULT_RANGE, preceding_sums
+from bazaar.functions.windows import preceding_sums
 from bazaar.operators.ingest import assign_ids
 from bazaar.operators.requests import requests_for
 from bazaar.session import cut_lineage
 from bazaar.sources import schemas as S
 from bazaar.sources.tables import Shop
 
-MAX_ROUNDS = 1000
-# Up to this many checkout lines, running sums use one plain window per key; above it, ranges of seq.
-PLAIN_WINDOW_LINES = 2_000_000
-
 
 def _cart_of_buyers(shop: Shop) -> DataFrame:
     """Cart lines that have a product row, with the product's stock, price and seller (NULL quantity as 0)."""
@@ -65,16 +61,16 @@ def _static(shop: Shop) -> tuple[DataFrame, DataFrame]:
     return r, need.join(lines, "customer_id")
 
 
-def _round(req: DataFrame, lines: DataFrame, width: int | None = DEFAULT_RANGE) -> DataFrame:
+def _round(req: DataFrame, lines: DataFrame) -> DataFrame:
     """One admission round over all requests: returns requests with an updated ``state``."""
     l = preceding_sums(lines.join(req.select("seq", "state"), "seq"), "product_id", "seq", {
         "_placed": F.when(F.col("state") == "P", F.col("quantity")),
-        "_live": F.when(F.col("state").isin("U", "P"), F.col("quantity"))}, width)
+        "_live": F.when(F.col("state").isin("U", "P"), F.col("quantity"))})
     verdict = (l.withColumn("_no", F.col("quantity") > F.col("stock") - F.col("_placed"))
                .withColumn("_yes", F.col("quantity") <= F.col("stock") - F.col("_live"))
                .groupBy("seq").agg(F.bool_or("_no").alias("_no"), F.bool_and("_yes").alias("_yes")))
     j = preceding_sums(req.join(verdict, "seq", "left"), "customer_id", "seq", {
-        "_prior_p": F.when(F.col("state") == "P", 1), "_prior_u": F.when(F.col("state") == "U", 1)}, width)
+        "_prior_p": F.when(F.col("state") == "P", 1), "_prior_u": F.when(F.col("state") == "U", 1)})
     prior_p = F.col("_prior_p") > 0
     prior_u = F.col("_prior_u") > 0
     nxt = (F.when(F.col("state") != "U", F.col("state"))
@@ -85,7 +81,7 @@ def _round(req: DataFrame, lines: DataFrame, width: int | None = DEFAULT_RANGE)
     return j.withColumn("state", nxt).drop("_no", "_yes", "_prior_p", "_prior_u")
 
 
-def admit(shop: Shop, max_rounds: int = MAX_ROUNDS) -> tuple[DataFrame, DataFrame]:
+def admit(shop: Shop) -> tuple[DataFrame, DataFrame]:
     """Decide every checkout request: (requests with ``outcome``, cart lines of placed requests).
 
     Outcomes: bad_request, missing_address, empty_cart, insufficient_stock,
@@ -95,18 +91,15 @@ def admit(shop: Shop, max_rounds: int = MAX_ROUNDS) -> tuple[DataFrame, DataFram
     """
     r, lines = _static(shop)
     lines = cut_lineage(lines)
-    # Size check on the materialised lines: small inputs take the plain window, large ones the range split.
-    width = None if lines.count() <= PLAIN_WINDOW_LINES else DEFAULT_RANGE
     req = cut_lineage(r.filter(F.col("static").isNull()).select("seq", "customer_id", F.lit("U").alias("state")))
-    for _ in range(max_rounds):
-        if req.filter(F.col("state") == "U").limit(1).count() == 0:
-            break
-        req = cut_lineage(_round(req, lines, width))
-    else:
-        raise RuntimeError("checkout admission did not settle within the round limit")
+    before = None
+    while undecided := req.filter(F.col("state") == "U").count():
+        if undecided == before:
+            raise RuntimeError("a round of checkout admission settled no request")
+        before, req = undecided, cut_lineage(_round(req, lines))
     # Final figures: units placed before each line, for the rejection details.
     l = preceding_sums(lines.join(req.select("seq", "state"), "seq"), "product_id", "seq",
-                       {"_placed": F.when(F.col("state") == "P", F.col("quantity"))}, width)
+                       {"_placed": F.when(F.col("state") == "P", F.col("quantity"))})
     l = l.withColumn("available", F.col("stock") - F.col("_placed")).drop("_placed")
     short = (l.filter((F.col("state") == "R") & (F.col("quantity") > F.col("available")))
              .groupBy("seq").agg(F.min_by(F.struct("product_id", "available", "quantity"), "product_id").alias("_s")))
@@ -177,20 +170,28 @@ def checkout(shop: Shop, with_tables: bool = True) -> tuple[DataFrame, DataFrame
     return outcomes, priced, new
 
 
-def checkout_orders(shop: Shop) -> DataFrame:
-    _, priced, _ = checkout(shop, with_tables=False)
+def order_lines(priced: DataFrame) -> DataFrame:
+    """The lines of the new orders, as ``checkout`` priced them."""
     return priced.select("order_id", "product_id", "customer_id", "shopkeeper_id", "quantity", "unit_price",
                          "subtotal")
 
 
-def checkout_settle(shop: Shop) -> DataFrame:
-    _, placed = admit(shop)
+def stock_changes(shop: Shop, placed: DataFrame) -> DataFrame:
+    """Old and new stock of every listing in the placed lines."""
     sold = placed.groupBy(F.col("product_id").alias("p_id")).agg(F.sum("quantity").cast("bigint").alias("sold"))
     return (shop.products.select("p_id", F.col("quantity").alias("old_stock")).join(sold, "p_id")
             .select("p_id", "old_stock", "sold",
                     (F.coalesce(F.col("old_stock"), F.lit(0)) - F.col("sold")).cast("bigint").alias("new_stock")))
 
 
+def checkout_orders(shop: Shop) -> DataFrame:
+    return order_lines(checkout(shop, with_tables=False)[1])
+
+
+def checkout_settle(shop: Shop) -> DataFrame:
+    return stock_changes(shop, admit(shop)[1])
+
+
 def checkout_batch(shop: Shop) -> DataFrame:
     outcomes, _, _ = checkout(shop, with_tables=False)
     return outcomes

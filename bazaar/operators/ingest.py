@@ -339,7 +339,7 @@ def _spread_nulls(key: str) -> Column:
     return F.coalesce(F.col(key), F.concat(F.lit("\u0000#"), F.col("seq").cast("string")))
 
 
-def _settle_signups(cands: DataFrame, max_rounds: int = 10000) -> DataFrame:
+def _settle_signups(cands: DataFrame) -> DataFrame:
     """Decide candidates in rounds: ``state`` C (created) or R (refused by an earlier created one).
 
     A candidate is refused when an earlier created candidate shares its email
@@ -348,9 +348,11 @@ def _settle_signups(cands: DataFrame, max_rounds: int = 10000) -> DataFrame:
     settles, so this reaches the one-by-one answer.
     """
     state = cut_lineage(cands.withColumn("state", F.lit("U")))
-    for _ in range(max_rounds):
-        if state.filter(F.col("state") == "U").limit(1).count() == 0:
-            return state
+    before = None
+    while undecided := state.filter(F.col("state") == "U").count():
+        if undecided == before:
+            raise RuntimeError("a round of sign-ups settled no request")
+        before = undecided
         def earlier(key: str):
             w = Window.partitionBy(_spread_nulls(key)).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
             live = F.max(F.when(F.col(key).isNotNull() & (F.col("state") != "R"), 1).otherwise(0)).over(w)
@@ -365,7 +367,7 @@ def _settle_signups(cands: DataFrame, max_rounds: int = 10000) -> DataFrame:
                .when((F.coalesce(F.col("_le"), F.lit(0)) == 0) & (reg_ok | (F.coalesce(F.col("_lr"), F.lit(0)) == 0)), "C")
                .otherwise("U"))
         state = cut_lineage(s.withColumn("state", nxt).drop("_le", "_me", "_lr", "_mr"))
-    raise RuntimeError("sign-up settlement did not finish within the round limit")
+    return state
 
 
 def register_accounts(shop: Shop) -> tuple[DataFrame, DataFrame, DataFrame]:

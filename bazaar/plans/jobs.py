@@ -2,9 +2,12 @@
 
 These are the units a scheduler or a notebook calls.  Every job opens the
 snapshot under ``base`` (``<base>/<table>.parquet``), runs one operator over
-the whole tables with its stated default parameters, and returns the result
-frame.  Parameters that a page or a report takes are keyword arguments with
-the defaults a dashboard would use.
+the whole tables, and returns the result frame.  ``options`` are the keyword
+arguments of the operator of the same name: search terms, statuses, date ranges.
+
+Change jobs also write the tables that they change, as
+``<out>/<table>.parquet``.  ``out`` must be a new folder; without it the job
+takes one of its own in the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -24,46 +27,51 @@ def _shop(spark: SparkSession, base: str) -> Shop:
     return Shop.load(spark, base)
 
 
+def _saved(spark: SparkSession, new: Shop, out: str | None, names: list[str] | None = None) -> None:
+    """Write the changed tables of a snapshot, or those in ``names``."""
+    sinks.write_snapshot(new, out or scratch_folder(spark, "changed-tables"), names or new.changed())
+
+
 # Analytics ---------------------------------------------------------------
 
-def category_sales(spark: SparkSession, base: str) -> DataFrame:
-    return analytics.category_sales(_shop(spark, base))
+def category_sales(spark: SparkSession, base: str, **options) -> DataFrame:
+    return analytics.category_sales(_shop(spark, base), **options)
 
 
-def category_sales_approx(spark: SparkSession, base: str) -> DataFrame:
-    return analytics.category_sales_approx(_shop(spark, base))
+def category_sales_approx(spark: SparkSession, base: str, **options) -> DataFrame:
+    return analytics.category_sales_approx(_shop(spark, base), **options)
 
 
-def seller_stats(spark: SparkSession, base: str) -> DataFrame:
-    return analytics.seller_stats(_shop(spark, base))
+def seller_stats(spark: SparkSession, base: str, **options) -> DataFrame:
+    return analytics.seller_stats(_shop(spark, base), **options)
 
 
 def platform_stats(spark: SparkSession, base: str) -> DataFrame:
     return analytics.platform_stats(_shop(spark, base))
 
 
-def daily_stats(spark: SparkSession, base: str) -> DataFrame:
-    return analytics.daily_stats(_shop(spark, base))
+def daily_stats(spark: SparkSession, base: str, **options) -> DataFrame:
+    return analytics.daily_stats(_shop(spark, base), **options)
 
 
-def top_products(spark: SparkSession, base: str) -> DataFrame:
-    return analytics.top_products(_shop(spark, base))
+def top_products(spark: SparkSession, base: str, **options) -> DataFrame:
+    return analytics.top_products(_shop(spark, base), **options)
 
 
-def top_customers(spark: SparkSession, base: str) -> DataFrame:
-    return analytics.top_customers(_shop(spark, base))
+def top_customers(spark: SparkSession, base: str, **options) -> DataFrame:
+    return analytics.top_customers(_shop(spark, base), **options)
 
 
-def top_sellers(spark: SparkSession, base: str) -> DataFrame:
-    return analytics.top_sellers(_shop(spark, base))
+def top_sellers(spark: SparkSession, base: str, **options) -> DataFrame:
+    return analytics.top_sellers(_shop(spark, base), **options)
 
 
 def top_sellers_fanout(spark: SparkSession, base: str) -> DataFrame:
     return analytics.top_sellers(_shop(spark, base), fanout=True)
 
 
-def advanced_stats(spark: SparkSession, base: str) -> DataFrame:
-    return analytics.advanced_stats(_shop(spark, base))
+def advanced_stats(spark: SparkSession, base: str, **options) -> DataFrame:
+    return analytics.advanced_stats(_shop(spark, base), **options)
 
 
 # Catalog -----------------------------------------------------------------
@@ -104,24 +112,24 @@ def user_profiles(spark: SparkSession, base: str) -> DataFrame:
 
 # Carts and orders --------------------------------------------------------
 
-def cart_lines(spark: SparkSession, base: str) -> DataFrame:
-    return orders.cart_lines(_shop(spark, base))
+def cart_lines(spark: SparkSession, base: str, **options) -> DataFrame:
+    return orders.cart_lines(_shop(spark, base), **options)
 
 
-def cart_summary(spark: SparkSession, base: str) -> DataFrame:
-    return orders.cart_summary(_shop(spark, base))
+def cart_summary(spark: SparkSession, base: str, **options) -> DataFrame:
+    return orders.cart_summary(_shop(spark, base), **options)
 
 
-def cart_count(spark: SparkSession, base: str) -> DataFrame:
-    return orders.cart_count(_shop(spark, base))
+def cart_count(spark: SparkSession, base: str, **options) -> DataFrame:
+    return orders.cart_count(_shop(spark, base), **options)
 
 
-def customer_order_history(spark: SparkSession, base: str) -> DataFrame:
-    return orders.customer_order_history(_shop(spark, base))
+def customer_order_history(spark: SparkSession, base: str, **options) -> DataFrame:
+    return orders.customer_order_history(_shop(spark, base), **options)
 
 
-def seller_orders(spark: SparkSession, base: str) -> DataFrame:
-    return orders.seller_orders(_shop(spark, base))
+def seller_orders(spark: SparkSession, base: str, **options) -> DataFrame:
+    return orders.seller_orders(_shop(spark, base), **options)
 
 
 def search_seller_orders(spark: SparkSession, base: str, term: str = "mar") -> DataFrame:
@@ -137,8 +145,8 @@ def seller_next_actions(spark: SparkSession, base: str) -> DataFrame:
     return orders.seller_next_actions(orders.seller_orders(_shop(spark, base)))
 
 
-def seller_dashboard(spark: SparkSession, base: str) -> DataFrame:
-    return dashboard.seller_dashboard(_shop(spark, base))
+def seller_dashboard(spark: SparkSession, base: str, **options) -> DataFrame:
+    return dashboard.seller_dashboard(_shop(spark, base), **options)
 
 
 # Reports -----------------------------------------------------------------
@@ -148,40 +156,40 @@ def paginate(spark: SparkSession, base: str, page=3, limit=10) -> DataFrame:
     return reports.paginate(rows, reports.order_report_order(), page, limit, keep=["order_id"])
 
 
-def seller_directory(spark: SparkSession, base: str) -> DataFrame:
-    return reports.seller_directory(_shop(spark, base))
+def seller_directory(spark: SparkSession, base: str, **options) -> DataFrame:
+    return reports.seller_directory(_shop(spark, base), **options)
 
 
-def seller_sales_report(spark: SparkSession, base: str) -> DataFrame:
-    return reports.seller_sales_report(_shop(spark, base))
+def seller_sales_report(spark: SparkSession, base: str, **options) -> DataFrame:
+    return reports.seller_sales_report(_shop(spark, base), **options)
 
 
-def customer_value_report(spark: SparkSession, base: str) -> DataFrame:
-    return reports.customer_value_report(_shop(spark, base))
+def customer_value_report(spark: SparkSession, base: str, **options) -> DataFrame:
+    return reports.customer_value_report(_shop(spark, base), **options)
 
 
-def product_inventory_report(spark: SparkSession, base: str) -> DataFrame:
-    return reports.product_inventory_report(_shop(spark, base))
+def product_inventory_report(spark: SparkSession, base: str, **options) -> DataFrame:
+    return reports.product_inventory_report(_shop(spark, base), **options)
 
 
-def order_report(spark: SparkSession, base: str) -> DataFrame:
-    return reports.order_report(_shop(spark, base))
+def order_report(spark: SparkSession, base: str, **options) -> DataFrame:
+    return reports.order_report(_shop(spark, base), **options)
 
 
-def fulfilment_report(spark: SparkSession, base: str) -> DataFrame:
-    return reports.fulfilment_report(_shop(spark, base))
+def fulfilment_report(spark: SparkSession, base: str, **options) -> DataFrame:
+    return reports.fulfilment_report(_shop(spark, base), **options)
 
 
 def cart_report(spark: SparkSession, base: str) -> DataFrame:
     return reports.cart_report(_shop(spark, base))
 
 
-def order_item_report(spark: SparkSession, base: str) -> DataFrame:
-    return reports.order_item_report(_shop(spark, base))
+def order_item_report(spark: SparkSession, base: str, **options) -> DataFrame:
+    return reports.order_item_report(_shop(spark, base), **options)
 
 
-def status_history_report(spark: SparkSession, base: str) -> DataFrame:
-    return reports.status_history_report(_shop(spark, base))
+def status_history_report(spark: SparkSession, base: str, **options) -> DataFrame:
+    return reports.status_history_report(_shop(spark, base), **options)
 
 
 # Quality -----------------------------------------------------------------
@@ -257,78 +265,122 @@ def expand_size_variants(spark: SparkSession, base: str) -> DataFrame:
     return ingest.expand_size_variants(_shop(spark, base))
 
 
-def ingest_products(spark: SparkSession, base: str) -> DataFrame:
-    return ingest.ingest_products(_shop(spark, base))[0]
+def ingest_products(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    shop = _shop(spark, base)
+    outcomes, products = ingest.ingest_products(shop)
+    _saved(spark, shop.with_tables(products=products), out)
+    return outcomes
 
 
-def register_accounts(spark: SparkSession, base: str) -> DataFrame:
-    return ingest.register_accounts(_shop(spark, base))[0]
+def register_accounts(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    shop = _shop(spark, base)
+    outcomes, customers, sellers = ingest.register_accounts(shop)
+    _saved(spark, shop.with_tables(customers=customers, shopkeepers=sellers), out)
+    return outcomes
 
 
 # Change jobs: each returns the per-request outcomes ------------------------
 
-def update_seller_status(spark: SparkSession, base: str) -> DataFrame:
-    return changes.update_seller_status(_shop(spark, base))[0]
+def update_seller_status(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    outcomes, new = changes.update_seller_status(_shop(spark, base))
+    _saved(spark, new, out)
+    return outcomes
 
 
-def update_order_status(spark: SparkSession, base: str) -> DataFrame:
-    return changes.update_order_status(_shop(spark, base))[0]
+def update_order_status(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    outcomes, new = changes.update_order_status(_shop(spark, base))
+    _saved(spark, new, out)
+    return outcomes
 
 
-def update_payment_status(spark: SparkSession, base: str) -> DataFrame:
-    return changes.update_payment_status(_shop(spark, base))[0]
+def update_payment_status(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    outcomes, new = changes.update_payment_status(_shop(spark, base))
+    _saved(spark, new, out)
+    return outcomes
 
 
-def order_status_changes_apply(spark: SparkSession, base: str) -> DataFrame:
-    return changes.apply_status_changes(_shop(spark, base))[0].select("seq", "route", "outcome", "affected_rows")
+def order_status_changes_apply(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    outcomes, new = changes.apply_status_changes(_shop(spark, base))
+    _saved(spark, new, out)
+    return outcomes.select("seq", "route", "outcome", "affected_rows")
 
 
-def review_sellers(spark: SparkSession, base: str) -> DataFrame:
-    return changes.review_sellers(_shop(spark, base))[0]
+def review_sellers(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    outcomes, new = changes.review_sellers(_shop(spark, base))
+    _saved(spark, new, out)
+    return outcomes
 
 
-def patch_products(spark: SparkSession, base: str) -> DataFrame:
-    return changes.patch_products(_shop(spark, base))[0]
+def patch_products(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    outcomes, new = changes.patch_products(_shop(spark, base))
+    _saved(spark, new, out)
+    return outcomes
 
 
-def delete_products(spark: SparkSession, base: str) -> DataFrame:
-    return changes.delete_products(_shop(spark, base))[0]
+def delete_products(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    outcomes, new = changes.delete_products(_shop(spark, base))
+    _saved(spark, new, out)
+    return outcomes
 
 
-def delete_customers(spark: SparkSession, base: str) -> DataFrame:
-    return changes.delete_customers(_shop(spark, base))[0]
+def delete_customers(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    outcomes, new = changes.delete_customers(_shop(spark, base))
+    _saved(spark, new, out)
+    return outcomes
 
 
-def delete_sellers(spark: SparkSession, base: str) -> DataFrame:
-    return changes.delete_sellers(_shop(spark, base))[0]
+def delete_sellers(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    outcomes, new = changes.delete_sellers(_shop(spark, base))
+    _saved(spark, new, out)
+    return outcomes
 
 
-def admin_changes_apply(spark: SparkSession, base: str) -> DataFrame:
-    return changes.apply_admin_changes(_shop(spark, base))[0].select("seq", "route", "outcome", "affected_rows")
+def admin_changes_apply(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    outcomes, new = changes.apply_admin_changes(_shop(spark, base))
+    _saved(spark, new, out)
+    return outcomes.select("seq", "route", "outcome", "affected_rows")
 
 
-def cart_add(spark: SparkSession, base: str) -> DataFrame:
-    return cart.cart_add(_shop(spark, base), with_cart=False)[0]
+def cart_add(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    shop = _shop(spark, base)
+    outcomes, new_cart = cart.cart_add(shop)
+    _saved(spark, shop.with_tables(cart=new_cart), out)
+    return outcomes
 
 
-def cart_set_quantity(spark: SparkSession, base: str) -> DataFrame:
-    return cart.cart_set_quantity(_shop(spark, base), with_cart=False)[0]
+def cart_set_quantity(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    shop = _shop(spark, base)
+    outcomes, new_cart = cart.cart_set_quantity(shop)
+    _saved(spark, shop.with_tables(cart=new_cart), out)
+    return outcomes
 
 
-def cart_remove(spark: SparkSession, base: str) -> DataFrame:
-    return cart.cart_remove(_shop(spark, base), with_cart=False)[0]
+def cart_remove(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    shop = _shop(spark, base)
+    outcomes, new_cart = cart.cart_remove(shop)
+    _saved(spark, shop.with_tables(cart=new_cart), out)
+    return outcomes
 
 
-def cart_clear(spark: SparkSession, base: str) -> DataFrame:
-    return cart.cart_clear(_shop(spark, base), with_cart=False)[0]
+def cart_clear(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    shop = _shop(spark, base)
+    outcomes, new_cart = cart.cart_clear(shop)
+    _saved(spark, shop.with_tables(cart=new_cart), out)
+    return outcomes
 
 
-def cart_sync(spark: SparkSession, base: str) -> DataFrame:
-    return cart.cart_sync(_shop(spark, base), with_cart=False)[0]
+def cart_sync(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    shop = _shop(spark, base)
+    outcomes, new_cart = cart.cart_sync(shop)
+    _saved(spark, shop.with_tables(cart=new_cart), out)
+    return outcomes
 
 
-def cart_requests_apply(spark: SparkSession, base: str) -> DataFrame:
-    return cart.cart_requests_apply(_shop(spark, base), with_cart=False)[0]
+def cart_requests_apply(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    shop = _shop(spark, base)
+    outcomes, new_cart = cart.cart_requests_apply(shop)
+    _saved(spark, shop.with_tables(cart=new_cart), out)
+    return outcomes
 
 
 def merge_line_changes(spark: SparkSession, base: str) -> DataFrame:
@@ -340,13 +392,20 @@ def checkout_admit(spark: SparkSession, base: str) -> DataFrame:
     return checkout.checkout_admit(_shop(spark, base))
 
 
-def checkout_orders(spark: SparkSession, base: str) -> DataFrame:
-    return checkout.checkout_orders(_shop(spark, base))
+def checkout_orders(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    _, lines, new = checkout.checkout(_shop(spark, base))
+    _saved(spark, new, out, ["order_headers", "order_items", "shopkeeper_orders"])
+    return checkout.order_lines(lines)
 
 
-def checkout_settle(spark: SparkSession, base: str) -> DataFrame:
-    return checkout.checkout_settle(_shop(spark, base))
+def checkout_settle(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    shop = _shop(spark, base)
+    _, lines, new = checkout.checkout(shop)
+    _saved(spark, new, out, ["products", "cart", "order_status_history"])
+    return checkout.stock_changes(shop, lines)
 
 
-def checkout_batch(spark: SparkSession, base: str) -> DataFrame:
-    return checkout.checkout_batch(_shop(spark, base))
+def checkout_batch(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    outcomes, _, new = checkout.checkout(_shop(spark, base))
+    _saved(spark, new, out)
+    return outcomes

@@ -95,12 +95,14 @@ class Shop:
     NAMES = ("admins", "customers", "shopkeepers", "products", "cart", "order_headers", "order_items",
              "shopkeeper_orders", "order_status_history", "category_sizes", "line_changes", "api_requests")
 
-    def __init__(self, frames: dict[str, DataFrame] | None = None, source: tuple | None = None):
+    def __init__(self, frames: dict[str, DataFrame] | None = None, source: tuple | None = None,
+                 changed: frozenset[str] = frozenset()):
         unknown = set(frames or {}) - set(self.NAMES)
         if unknown:
             raise ValueError(f"unknown tables {sorted(unknown)}")
         self._frames = dict(frames or {})
         self._source = source  # (spark, base, fmt, now) to open tables from on demand
+        self._changed = changed
 
     @classmethod
     def load(cls, spark: SparkSession, base: str, fmt: str = "parquet", now=None) -> "Shop":
@@ -130,8 +132,12 @@ class Shop:
         """Names of the tables opened or replaced so far."""
         return [n for n in self.NAMES if n in self._frames]
 
+    def changed(self) -> list[str]:
+        """Names of the tables replaced since the snapshot was opened."""
+        return [n for n in self.NAMES if n in self._changed]
+
     def with_tables(self, **changes: DataFrame) -> "Shop":
         """A new snapshot with some tables replaced."""
         frames = dict(self._frames)
         frames.update(changes)
-        return Shop(frames, self._source)
+        return Shop(frames, self._source, self._changed | changes.keys())
