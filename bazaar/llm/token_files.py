@@ -31,8 +31,8 @@ from bazaar.session import scratch_folder
 #: Text bytes of a block, and how often a pair must occur in a block to become a rule.
 BLOCK, FREQUENT = 1 << 22, 48
 ROUNDS = 6
-#: Encoded words that a task keeps; when full, it starts over.
-REMEMBERED, SHORT = 400_000, 60
+#: Encoded words that a task keeps, some 200 bytes each; when full, it starts over.
+REMEMBERED, SHORT = 1_000_000, 60
 
 SCHEMA = ("shard int, block int, doc_ids array<bigint>, counts array<int>, ends array<int>, left array<int>, "
           "right array<int>, lengths array<int>, base int, width int, symbols binary")
