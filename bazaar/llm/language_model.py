@@ -1,17 +1,18 @@
 """Language-model scoring with a Katz backoff model learnt from the corpus.
 
-Tokens are words with A-Z lower-cased, and one end after each text.  The model has two tables in the shared folder: the
-count of every word, and the count of every pair of neighbouring words of the vocabulary.  A pair that occurs in the corpus
-has its Good-Turing discounted share of what follows its first word.  Any other word gets its own probability times the
-first word's backoff weight, which hands out exactly what the discounts have left over.
+Tokens are words with A-Z lower-cased, one start before and one end after each text.  The model knows every word and every
+pair of neighbouring words of the corpus.  A pair that occurs in the corpus has its Good-Turing discounted share of what
+follows its first word.  Any other word gets its own probability times the first word's backoff weight, which hands out
+exactly what the discounts have left over.
 
 So the log probability of a text is a sum over its words and its pairs.  Executors hold the most frequent words and pairs;
-the others are looked up in the tables by a join, in which no key has many rows.
+the others are looked up by a join, in which no key has many rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -23,18 +24,21 @@ from bazaar.llm.arrays import in_slices, starts_of, text_sizes
 from bazaar.llm.hashing import word_hashes
 from bazaar.llm.tables import stored
 
-#: Stands for the end of a text, as a word.  Words are negative numbers, pairs are not, so that one table can hold both.
-END = np.int64(-1)
+#: Stand for the start and the end of a text.  Words and the end are negative numbers, pairs and the start are not, so that
+#: one table can hold all of them.
+START, END = np.int64(0), np.int64(-1)
 #: Added to each count, also to that of the one place for all unseen words.
 EXTRA = 0.1
 #: Counts up to here are discounted.
 RARE = 5
-#: Words with at least this share of all tokens are the vocabulary, which forms pairs: a million words at most.
+#: Words with at least this share of all tokens, a million at most, are sent to all executors while learning.
 SHARE = 1e-6
-#: Most frequent pairs that executors hold; the others are looked up in the table.
+#: Most frequent words and pairs that executors hold while scoring; the others are looked up in the table.
 IN_MEMORY = 1 << 21
 #: Bytes of text to count at once.
 CHUNK = 1 << 24
+#: Of two words that follow each other.  Words have their highest bit set, so that shifting it out loses nothing.
+PAIR = "(first ^ shiftleft(second, 1)) & 9223372036854775807"
 
 
 def tokens(text: str | None) -> np.ndarray:
@@ -48,16 +52,31 @@ def _joined(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return np.concatenate(parts), sizes, starts_of(sizes)
 
 
-def _counted(docs: DataFrame, keys: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """How often each key occurs in all texts; ``keys`` makes them from a run of tokens and the places of first tokens."""
+def _before(found: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """The token before each one."""
+    previous = np.r_[START, found[:-1]]
+    previous[firsts] = START
+    return previous
+
+
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The same as PAIR."""
+    return (first ^ (second << 1)) & np.int64((1 << 63) - 1)
+
+
+def _pair_counts(docs: DataFrame) -> DataFrame:
+    """How often each token ``second`` follows each token ``first`` in all texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in in_slices(batch, text_sizes(batch), CHUNK):
                 found, _, firsts = _joined(rows["text"].to_pylist())
-                key, times = np.unique(keys(found, firsts), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(times)], names=["key", "n"])
+                previous = _before(found, firsts)
+                _, at, times = np.unique(pair_keys(previous, found), return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(previous[at]), pa.array(found[at]), pa.array(times)], names=["first", "second", "n"])
 
-    return docs.select("text").mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(count, "first bigint, second bigint, n bigint").groupBy("first", "second").agg(
+        F.sum("n").alias("n"))
 
 
 def discounts(counts_of_counts: dict[int, int]) -> np.ndarray:
@@ -75,14 +94,6 @@ def discounts(counts_of_counts: dict[int, int]) -> np.ndarray:
     return np.concatenate([[1.0], np.where(usable, discount, 1 - 0.5 / r), [1.0]])
 
 
-def _sorted(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Keys in ascending order and their counts; for few rows only."""
-    rows = counts.select("key", "n").toArrow()
-    keys, n = rows["key"].to_numpy(), rows["n"].to_numpy()
-    order = np.argsort(keys)
-    return keys[order], n[order]
-
-
 def _counts_of_counts(counts: DataFrame) -> dict[int, int]:
     """How many keys occur once, twice and so on; counts above 64 are rounded down to a power of two."""
     level = F.when(F.col("n") <= 64, F.col("n")).otherwise(F.pow(F.lit(2), F.length(F.bin("n")) - 1).cast("long"))
@@ -92,55 +103,41 @@ def _counts_of_counts(counts: DataFrame) -> dict[int, int]:
 
 @dataclass(frozen=True)
 class Model:
-    """The part of the model that every executor has; ``others`` is the table of all other words' and pairs' counts."""
+    """What each word and pair adds to the log10 probability of a text.
+
+    ``single`` is for the words one by one, ``katz`` for the Katz model, where a word also brings the backoff weight for what
+    follows it.  Every executor has the most frequent ones; ``others`` is the table of all others.
+    """
 
     others: DataFrame | None
     total: int
     distinct: int
-    words: np.ndarray  # the vocabulary, ascending
-    log_word: np.ndarray
-    log_backoff: np.ndarray  # by first word; the last is for the start of a text
-    log_first: np.ndarray  # by first word: what turns a pair's discounted count into its gain
-    discount: np.ndarray  # by count
-    pairs: np.ndarray  # ascending: place of the first word times len(words) + 1, plus place of the second
-    gains: np.ndarray
-
-    def places(self, found: np.ndarray) -> np.ndarray:
-        """Each token's place in the vocabulary, -1 for other words."""
-        at = np.minimum(np.searchsorted(self.words, found), len(self.words) - 1)
-        return np.where(self.words[at] == found, at, -1)
-
-    def before(self, places: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-        """The place of the word before each token; the start of a text comes after all words."""
-        previous = np.r_[0, places[:-1]]
-        previous[firsts] = len(self.words)
-        return previous
-
-    def pairs_of(self, places: np.ndarray, previous: np.ndarray) -> np.ndarray:
-        """The pairs that two words of the vocabulary form."""
-        return (previous * (len(self.words) + 1) + places)[(places >= 0) & (previous >= 0)]
-
-    def held(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which pairs are in memory, and where."""
-        if not len(self.pairs):
-            return np.zeros(len(pairs), bool), np.zeros(len(pairs), int)
-        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
-        return self.pairs[at] == pairs, at
-
-    def gain(self, pairs: np.ndarray, n: np.ndarray) -> np.ndarray:
-        """log10 of how much likelier the second word is as part of a pair seen ``n`` times than by backing off."""
-        first, second = np.divmod(pairs, len(self.words) + 1)
-        return np.log10(self.discount[np.minimum(n, RARE + 1)] * n) + self.log_first[first] - self.log_word[second]
-
-    def score(self, found: np.ndarray) -> tuple[int, float, float]:
-        """Of one text: words of the vocabulary, and log10 of the plain and the Katz probability, as far as in memory."""
-        places = self.places(found)
-        known = places >= 0
-        previous = self.before(places, np.zeros(1, int))
-        single = self.log_word[places[known]].sum()
-        held, at = self.held(self.pairs_of(places, previous))
-        backed = single + self.log_backoff[previous[previous >= 0]].sum() + self.gains[at[held]].sum()
-        return int(known.sum()), float(single), float(backed)
+    keys: np.ndarray  # ascending
+    single: np.ndarray
+    katz: np.ndarray
+
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        """Where each key is in memory, -1 for others."""
+        if not len(self.keys):
+            return np.full(len(keys), -1)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, at, -1)
+
+    def parts(self, found: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The start, words and pairs of all texts, the place of each in memory, and the number of its text."""
+        text = np.zeros(len(found), np.int64)
+        text[firsts[1:]] = 1
+        text = np.cumsum(text)
+        keys = np.r_[np.full(len(firsts), START), found, pair_keys(_before(found, firsts), found)]
+        return keys, self.places(keys), np.r_[np.arange(len(firsts)), text, text]
+
+    def score(self, found: np.ndarray, firsts: np.ndarray = np.zeros(1, int)) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of each text: known words, and log10 of the plain and the Katz probability, as far as in memory."""
+        keys, places, text = self.parts(found, firsts)
+        held = places >= 0
+        keys, places, text = keys[held], places[held], text[held]
+        known = np.bincount(text[keys < 0], minlength=len(firsts))
+        return known, *(np.bincount(text, values[places], len(firsts)).astype(float) for values in (self.single, self.katz))
 
 
 def log_probability(count, total: int, distinct: int):
@@ -148,70 +145,62 @@ def log_probability(count, total: int, distinct: int):
     return np.log10((count + EXTRA) / (total + EXTRA * (distinct + 1)))
 
 
-def _sums_by_first_word(seen: DataFrame, model: Model) -> tuple[np.ndarray, np.ndarray]:
-    """Over all pairs of each first word: the discounted counts, and the second words' own probabilities."""
-    shared = seen.sparkSession.sparkContext.broadcast(model)
-    wide = len(model.words) + 1
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, chance = np.zeros((2, wide)), 10.0 ** shared.value.log_word
-        for batch in batches:
-            n = batch["n"].to_numpy()
-            first, second = np.divmod(batch["key"].to_numpy(), wide)
-            np.add.at(sums[0], first, shared.value.discount[np.minimum(n, RARE + 1)] * n)
-            np.add.at(sums[1], first, chance[second])
-        some = np.flatnonzero(sums[0])
-        yield pa.RecordBatch.from_arrays([pa.array(some), *map(pa.array, sums[:, some])], names=["first", "taken", "covered"])
+def _looked_up(rows: DataFrame, column: str, words: DataFrame, often: float) -> DataFrame:
+    """Add to ``rows`` what ``words`` has about the word in ``column``.
 
-    # One row for each word of the vocabulary at most.
-    rows = seen.mapInArrow(add, "first bigint, taken double, covered double").groupBy("first").agg(
-        F.sum("taken").alias("taken"), F.sum("covered").alias("covered")).toArrow()
-    sums = np.zeros((2, wide))
-    sums[:, rows["first"].to_numpy()] = rows["taken"].to_numpy(), rows["covered"].to_numpy()
-    return sums[0], sums[1]
+    Words that occur at least ``often`` times are sent to all executors, so that no task gets all rows of one of them.
+    """
+    words = words.withColumnRenamed("key", column)
+    frequent = F.broadcast(words.where(F.col("times") >= often).drop("times"))
+    rare = words.where(F.col("times") < often).drop("times")
+    others = rows.join(F.broadcast(frequent.select(column)), column, "left_anti")
+    return rows.join(frequent, column).unionByName(others.join(rare, column))
 
 
 def learn(docs: DataFrame, share: float = SHARE, in_memory: int = IN_MEMORY) -> Model:
     """Learn from all texts of ``docs``; a null text counts as empty, and an empty table gives a model without words.
 
-    Words with at least ``share`` of all tokens form pairs.  ``in_memory`` says how many pairs executors hold and changes
-    no score.
+    ``share`` says which words are sent to all executors while learning, and ``in_memory`` how many words and pairs they hold
+    while scoring.  Neither changes a score.
     """
-    counts = stored(_counted(docs, lambda found, firsts: found), "word-counts")
-    total, distinct, ends = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(
-        F.sum(F.when(F.col("key") == int(END), F.col("n"))), F.lit(0))).first()
-    frequent = (F.col("n") >= share * total) | (F.col("key") == int(END))
-    words, times = _sorted(counts.where(frequent))
-    if not len(words):
-        words, times = np.array([END]), np.zeros(1, np.int64)
-    none, flat = np.zeros(0, np.int64), np.zeros(len(words) + 1)
-    model = Model(None, total, distinct, words, log_probability(times, total, distinct), flat, flat, discounts({}), none,
-                  none.astype(float))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def keys(found: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-        places = shared.value.places(found)
-        return shared.value.pairs_of(places, shared.value.before(places, firsts))
-
-    seen = stored(_counted(docs, keys), "pair-counts")
+    seen = stored(_pair_counts(docs), "pair-counts")
+    # Every token is the second of one pair.
+    words = stored(seen.groupBy(F.col("second").alias("key")).agg(F.sum("n").alias("times")), "word-counts")
+    total, distinct = words.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
+    often = share * total
+    words = words.withColumn("log_word", F.log10((F.col("times") + EXTRA) / (total + EXTRA * (distinct + 1))))
+    pairs = stored(_looked_up(seen, "second", words, often).select(
+        "first", F.expr(PAIR).alias("key"), "n", "log_word"), "pairs")
+
     types = _counts_of_counts(seen)
-    model = replace(model, discount=discounts(types))
-    taken, covered = _sums_by_first_word(seen, model)
-    # Every word but the end is followed by one token; the start comes once before each text, as the end comes after it.
-    follows = np.maximum(np.append(times, ends), 1)
-    taken = taken / follows
+    discount = F.array(*(F.lit(float(d)) for d in discounts(types)))
+    discounted = F.col("n") * F.element_at(discount, F.least("n", F.lit(RARE + 1)).cast("int") + 1)
+    taken = F.col("taken") / F.col("follows")
     # A word after which nothing is left over gives half an occurrence to all others.
-    full = taken > 1 - 1e-9
-    scale = np.where(full, (follows - 0.5) / follows, 1.0)
-    backoff = np.log10((1 - taken * scale) / np.maximum(1 - covered, 1e-300))
-    backoff[:-1][words == END] = 0  # nothing follows the end
-    model = replace(model, log_backoff=backoff, log_first=np.log10(scale / follows) - backoff)
+    scale = F.when(taken > 1 - 1e-9, (F.col("follows") - 0.5) / F.col("follows")).otherwise(1.0)
+    firsts = pairs.groupBy(F.col("first").alias("key")).agg(
+        F.sum("n").alias("follows"), F.sum(discounted).alias("taken"), F.sum(F.pow(F.lit(10.0), "log_word")).alias("covered")
+    ).withColumn("log_backoff", F.log10((1 - taken * scale) / F.greatest(1 - F.col("covered"), F.lit(1e-300))))
+    # The start is no word of its own, and nothing follows the end.
+    words = stored(words.join(firsts, "key", "full").select(
+        "key", F.coalesce("times", "follows").alias("times"), F.coalesce("log_word", F.lit(0.0)).alias("log_word"),
+        F.coalesce("log_backoff", F.lit(0.0)).alias("log_backoff"),
+        # What turns a pair's discounted count into how much likelier it is than by backing off to the second word.
+        (F.log10(scale / F.col("follows")) - F.col("log_backoff")).alias("log_first")), "words")
+
+    gains = _looked_up(pairs, "first", words.select("key", "times", "log_first"), often).select(
+        "key", "n", F.lit(0.0).alias("single"), (F.log10(discounted) + F.col("log_first") - F.col("log_word")).alias("katz"))
+    values = gains.unionByName(words.select(
+        "key", F.col("times").alias("n"), F.col("log_word").alias("single"),
+        (F.col("log_word") + F.col("log_backoff")).alias("katz")))
+    types = Counter(types) + Counter(_counts_of_counts(words.withColumnRenamed("times", "n")))
     levels = sorted(types, reverse=True)
     fits = [n for n, held in zip(levels, np.cumsum([types[n] for n in levels])) if held <= in_memory]
     least = min(fits, default=1 << 62)
-    pairs, n = _sorted(seen.where(F.col("n") >= least))
-    others = counts.where(~frequent).unionByName(seen.where(F.col("n") < least))
-    return replace(model, others=others, pairs=pairs, gains=model.gain(pairs, n))
+    held = values.where(F.col("n") >= least).select("key", "single", "katz").toArrow()
+    order = np.argsort(held["key"].to_numpy())
+    return Model(values.where(F.col("n") < least).drop("n"), total, distinct,
+                 *(held[name].to_numpy()[order] for name in held.column_names))
 
 
 def score_texts(docs: DataFrame, model: Model) -> DataFrame:
@@ -224,43 +213,29 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("doc_key"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = [tokens(text) for text in batch["text"].to_pylist()]
-            found = [shared.value.score(part) for part in parts]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["doc_key"], pa.array(map(len, parts), pa.int64())]
-                + [pa.array([f[k] for f in found], kind) for k, kind in enumerate((pa.int64(), pa.float64(), pa.float64()))],
-                names=["doc_id", "doc_key", "n_tokens", "known", "base", "katz"])
-
-    def not_held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in in_slices(batch, text_sizes(batch), CHUNK):
                 found, sizes, firsts = _joined(rows["text"].to_pylist())
-                docs_of = np.repeat(rows["doc_key"].to_numpy(), sizes)
-                places = shared.value.places(found)
-                previous = shared.value.before(places, firsts)
-                pairs = shared.value.pairs_of(places, previous)
-                rare = ~shared.value.held(pairs)[0]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.r_[docs_of[places < 0], docs_of[(places >= 0) & (previous >= 0)][rare]]),
-                     pa.array(np.r_[found[places < 0], pairs[rare]])], names=["doc_key", "key"])
+                    [rows["doc_id"], rows["doc_key"], *map(pa.array, (sizes, *shared.value.score(found, firsts)))],
+                    names=["doc_id", "doc_key", "n_tokens", "known", "base", "katz"])
 
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def not_held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            key, n = batch["key"].to_numpy(), batch["n"].to_numpy()
-            word, pair = key < 0, (key >= 0) & (n > 0)
-            single, gain = np.zeros((2, len(key)))
-            single[word] = log_probability(n[word], shared.value.total, shared.value.distinct)
-            gain[pair] = shared.value.gain(key[pair], n[pair])
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_key"], pa.array((word & (n > 0)).astype(np.int64)), pa.array(single), pa.array(gain)],
-                names=["doc_key", "seen", "single", "gain"]).filter(pa.array(word | pair))
+            for rows in in_slices(batch, text_sizes(batch), CHUNK):
+                found, _, firsts = _joined(rows["text"].to_pylist())
+                keys, places, text = shared.value.parts(found, firsts)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(rows["doc_key"].to_numpy()[text[places < 0]]), pa.array(keys[places < 0])],
+                    names=["doc_key", "key"])
 
     scored = keyed.mapInArrow(score, "doc_id bigint, doc_key bigint, n_tokens bigint, known bigint, base double, katz double")
     asked = keyed.select("doc_key", "text").mapInArrow(not_held, "doc_key bigint, key bigint")
-    found = asked.join(model.others, "key", "left").select("doc_key", "key", F.coalesce("n", F.lit(0)).alias("n"))
-    rest = found.mapInArrow(weigh, "doc_key bigint, seen bigint, single double, gain double").groupBy("doc_key").agg(
-        F.sum("seen").alias("seen"), F.sum("single").alias("single"), F.sum("gain").alias("gain"))
+    word = F.col("key") < 0
+    unseen = F.when(word, float(log_probability(0, model.total, model.distinct))).otherwise(0.0)
+    rest = asked.join(model.others, "key", "left").groupBy("doc_key").agg(
+        F.count_if(word & F.col("single").isNotNull()).alias("seen"), F.sum(F.coalesce("single", unseen)).alias("single"),
+        F.sum(F.coalesce("katz", unseen)).alias("gain"))
     # Equal rows share a key; each has its share of the sums.
     copies = keyed.groupBy("doc_key").agg(F.count("*").alias("copies"))
     rest = rest.join(copies, "doc_key").select(
@@ -268,8 +243,7 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
         (F.col("gain") / F.col("copies")).alias("gain"))
     return scored.join(rest, "doc_key", "left").na.fill(0, ["seen", "single", "gain"]).select(
         "doc_id", "n_tokens", (F.col("known") + F.col("seen")).alias("n_known"),
-        (F.col("base") + F.col("single")).alias("base_score"),
-        (F.col("katz") + F.col("single") + F.col("gain")).alias("score"))
+        (F.col("base") + F.col("single")).alias("base_score"), (F.col("katz") + F.col("gain")).alias("score"))
 
 
 def held_out(doc_id: Column, folds: int = 10) -> Column:

@@ -91,12 +91,19 @@ def test_language_model_is_a_distribution(spark):
     model = language_model.learn(docs)
     words = sorted({w for text in texts for w in language_model.tokens(text).tolist()})
     unseen = language_model.log_probability(0, model.total, model.distinct)
+
+    def backoff(word):
+        """What a word brings for the next one."""
+        place = model.places(np.array([word]))[0]
+        return model.katz[place] - model.single[place] if place >= 0 else 0
+
+    def score(found):
+        return model.score(found)[2] - backoff(found[-1])
+
     for context in ("a", "b", "a b", "never seen"):
         before = language_model.tokens(context)[:-1]
-        chance = sum(10 ** (model.score(np.append(before, w))[2] - model.score(before)[2]) for w in words)
-        place = model.places(before[-1:])[0]
-        backoff = model.log_backoff[place] if place >= 0 else 0
-        assert chance + 10 ** (backoff + unseen) == pytest.approx(1)
+        chance = sum(10 ** (score(np.append(before, w)) - score(before)) for w in words)
+        assert chance + 10 ** (backoff(before[-1]) + unseen) == pytest.approx(1)
     rows = language_model.score_texts(docs, model).collect()
     assert len(rows) == len(texts) and all(r.n_known == r.n_tokens and r.score < 0 for r in rows)
     assert language_model.score_texts(docs, language_model.learn(docs.limit(0))).count() == len(texts)
@@ -115,3 +122,15 @@ def test_pairs_and_words_outside_memory_count_alike(spark):
     assert scores() == scores(in_memory=3) == scores(in_memory=0)
     few, all_held = scores(share=0.1, in_memory=0), scores(share=0.1)
     assert few == all_held and [r[:4] for r in few] == [r[:4] for r in scores()]
+    assert few == scores()
+
+
+def test_rare_words_form_pairs(spark):
+    # Made-up texts: in over a million words, "rare pair" stands twice, less than a millionth of them for either word.
+    texts = ["common " * 1_100_000 + "other", "rare pair", "rare pair"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    new = spark.createDataFrame([(0, "other rare pair"), (1, "other pair rare")], docs.schema)
+    for in_memory in (0, 1 << 21):
+        rows = language_model.score_texts(new, language_model.learn(docs.repartition(2), in_memory=in_memory)).collect()
+        score = {r.doc_id: r.score for r in rows}
+        assert score[0] > score[1] + 5
