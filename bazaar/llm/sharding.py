@@ -6,37 +6,60 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.llm.tables import numbered, stored
+from bazaar.session import scratch_folder
 
+#: Bytes of text in one file, about.
+FILE = 1 << 25
 
-def interleave(docs: DataFrame, shards: int = 16, seed: int = 0) -> DataFrame:
-    """Give every document a ``shard`` and a ``slot`` in it, both from 0 on.
+
+def write_shards(docs: DataFrame, path: str, shards: int = 16, seed: int = 0) -> DataFrame:
+    """Write the rows of ``docs`` to the new folder ``path``, one subfolder for each ``shard``, and return them as read back.
 
     Rows of each source are shuffled by a seeded hash and ranked.  A row's fraction is its rank over its source's row
     count, so all sources spread evenly over 0 to 1.  Sorted by fraction, the rows are cut into runs: shards differ by
     one row at most, and each source's rows by about one per shard.
 
-    Returns doc_id, source, size (UTF-8 bytes of the text plus 1), text_crc32, shard and slot.  A null source is a source
-    of its own, a null text has no bytes, repeated rows are all placed, and other columns are ignored.
+    The columns ``shard`` and ``slot``, the row's place in its shard, both from 0 on, are added or replaced.  Files of a shard
+    follow each other in slot order.  A null source is a source of its own, and repeated rows are all written.
     """
-    text = F.coalesce("text", F.lit(""))
-    rows = stored(docs.select(
-        "doc_id", "source", (F.octet_length(text) + F.lit(1)).cast("long").alias("size"),
-        F.crc32(text).alias("text_crc32"), F.xxhash64(F.lit(seed), "doc_id").alias("draw")), "shard-rows")
-    shuffled = numbered(rows, "source", "draw", "doc_id", "text_crc32")
+    docs = docs.drop("shard", "slot")
+    # Only small rows are ranked.  Whole rows then find their places by two hashes of all columns; equal rows share theirs.
+    values = [value for name in docs.columns for value in (docs[name].isNull(), docs[name].cast("string"))]
+    keys = ["_key", "_key2"]
+    keyed = docs.withColumns({key: F.xxhash64(F.lit(k), *values) for k, key in enumerate(keys)})
+    rows = stored(keyed.select("doc_id", "source", F.octet_length("text").cast("long").alias("size"),
+                               F.xxhash64(F.lit(seed), "doc_id").alias("draw"), *keys), "shard-rows")
+    shuffled = numbered(rows, "source", "draw", "doc_id", *keys)
     sources = shuffled.groupBy(F.col("source").alias("_source")).agg(
         F.min("position").alias("first"), F.count("*").alias("n"))
     fraction = (F.col("position") - F.col("first") + 0.5) / F.col("n")
     ranked = shuffled.join(sources, F.col("source").eqNullSafe(F.col("_source"))).select(
-        *rows.columns, fraction.alias("fraction"))
-    mixed = numbered(ranked, "fraction", "draw", "doc_id", "text_crc32")
-    total = max(rows.count(), 1)
-    placed = mixed.withColumn("shard", F.expr(f"int(position * {shards} div {total})"))
-    slot = F.expr(f"position - (shard * {total}L + {shards - 1}) div {shards}")
-    return placed.select("doc_id", "source", "size", "text_crc32", "shard", slot.alias("slot"))
+        "draw", "doc_id", *keys, fraction.alias("fraction"))
+    places = numbered(ranked, "fraction", "draw", "doc_id", *keys).groupBy(*keys).agg(
+        F.collect_list("position").alias("_positions"))
+
+    total, size = rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    total, files = max(total, 1), size // (shards * FILE) + 1
+    placed = keyed.dropDuplicates(keys).join(places, keys).select(*docs.columns, F.explode("_positions").alias("_position"))
+    placed = placed.withColumn("shard", F.expr(f"int(_position * {shards} div {total})")).withColumn(
+        "slot", F.expr(f"_position - (shard * {total}L + {shards - 1}) div {shards}")).drop("_position")
+    file = F.expr(f"int(shard * {files} + slot * {files} div {total // shards + 1})")
+    placed.repartitionById(shards * files, file).sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(
+        path, compression="zstd")
+    return docs.sparkSession.read.schema(placed.schema).parquet(path)
+
+
+def interleave(docs: DataFrame, shards: int = 16, seed: int = 0) -> DataFrame:
+    """The rows of ``docs`` in shards in a new shared folder; see ``write_shards``."""
+    return write_shards(docs, scratch_folder(docs.sparkSession, "shards"), shards, seed)
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents in 16 shards whose row counts differ by one at most, which is the law ``rows``."""
-    placed = interleave(spark.read.parquet(f"{folder}/documents.parquet"), 16)
-    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
-                         F.lit(None).cast("int").alias("grown_shard"), "source")
+    """All documents in 16 shards whose row counts differ by one at most, which is the law ``rows``.
+
+    ``size`` is the UTF-8 bytes of the text plus 1; a null text has no bytes.
+    """
+    text = F.coalesce("text", F.lit(""))
+    return interleave(spark.read.parquet(f"{folder}/documents.parquet"), 16).select(
+        "doc_id", (F.octet_length(text) + F.lit(1)).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "source")

@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from bazaar.llm import decontamination, nearest, quality, sharding, similarity, url_filter
@@ -121,6 +122,21 @@ def test_every_shard_has_the_mixture(spark):
     assert (mixture.max(axis=1) - mixture.min(axis=1)).max() <= 2
 
 
+def test_shards_hold_whole_rows_in_slot_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sharding, "FILE", 200)
+    # Made-up rows with null and repeated ids, and some that are equal in all columns.
+    rows = [(None if i % 5 == 0 else i % 40, None if i % 7 == 0 else f"text {i % 90}", "ab"[i % 2], [None, str(i % 3)])
+            for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, tags array<string>")
+    found = sharding.write_shards(docs, f"{tmp_path}/shards", 4).collect()
+    assert sorted(map(repr, rows)) == sorted(repr((r.doc_id, r.text, r.source, r.tags)) for r in found)
+    for shard in range(4):
+        files = sorted((tmp_path / "shards" / f"shard={shard}").glob("*.parquet"))
+        slots = [slot for file in files for slot in pq.ParquetFile(file).read(["slot"])["slot"].to_pylist()]
+        assert len(files) > 1 and slots == list(range(75))
+    assert sharding.interleave(docs.limit(0)).count() == 0
+
+
 def test_neighbours_equal_brute_force(spark):
     rng = np.random.default_rng(0)
     vectors = [rng.normal(size=4).round(1).tolist() for _ in range(60)] + [[1.0, 0.0, 0.0, 0.0]] * 30
