@@ -1,5 +1,10 @@
 """Checkout of many carts at once, equal to serving the requests one by one in seq order.
 
+Only a buyer's first valid checkout has to be decided.  If it is placed, the
+cart is empty for the later ones.  If it is refused, they are refused too,
+since the cart stays as it is and stock only falls.  So each cart line is
+looked at once, however often its buyer tries again.
+
 A cart is all or nothing, and a rejected cart takes no stock, so a single
 running sum of demand would reject too many.  Admission works in rounds over
 the undecided requests; each round is a handful of windowed aggregates:
@@ -8,10 +13,7 @@ the undecided requests; each round is a handful of windowed aggregates:
   less the units of earlier *placed* requests (that figure only shrinks, so
   the decision is final);
 * it is **placed** when every line fits within stock less the units of every
-  earlier request not yet rejected, and no earlier request of the same buyer
-  is still undecided;
-* it finds an **empty cart** when an earlier request of the same buyer was
-  placed (a placed checkout empties the cart).
+  earlier request not yet rejected.
 
 Demand before a line is a running sum per product.  It is computed by ranges
 of seq (``preceding_sums``), so a product that appears in a large share of
@@ -29,7 +31,7 @@ from pyspark.sql import functions as F
 
 from bazaar.functions.money import cents, net_price
 from bazaar.functions.text import blank
-from bazaar.functions.windows import preceding_sums
+from bazaar.functions.windows import preceding_agg, preceding_sums
 from bazaar.operators.ingest import assign_ids
 from bazaar.operators.requests import requests_for
 from bazaar.session import cut_lineage
@@ -47,7 +49,7 @@ def _cart_of_buyers(shop: Shop) -> DataFrame:
 
 
 def _static(shop: Shop) -> tuple[DataFrame, DataFrame]:
-    """(requests with their static outcome, cart lines of the requests that need admission)."""
+    """(requests with their static outcome, cart lines of each buyer at the first request that needs admission)."""
     r = requests_for(shop, "checkout", fields=["shipping_address"]).select(
         "seq", "ts", F.col("actor_id").alias("customer_id"), "ok", "shipping_address")
     lines = _cart_of_buyers(shop)
@@ -57,8 +59,8 @@ def _static(shop: Shop) -> tuple[DataFrame, DataFrame]:
               .when(blank(F.col("shipping_address")), "missing_address")
               .when(F.col("_n").isNull(), "empty_cart"))
     r = r.withColumn("static", static)
-    need = r.filter(F.col("static").isNull()).select("seq", "customer_id")
-    return r, need.join(lines, "customer_id")
+    first = r.filter(F.col("static").isNull()).groupBy("customer_id").agg(F.min("seq").alias("seq"))
+    return r, first.join(lines, "customer_id")
 
 
 def _round(req: DataFrame, lines: DataFrame) -> DataFrame:
@@ -69,16 +71,44 @@ def _round(req: DataFrame, lines: DataFrame) -> DataFrame:
     verdict = (l.withColumn("_no", F.col("quantity") > F.col("stock") - F.col("_placed"))
                .withColumn("_yes", F.col("quantity") <= F.col("stock") - F.col("_live"))
                .groupBy("seq").agg(F.bool_or("_no").alias("_no"), F.bool_and("_yes").alias("_yes")))
-    j = preceding_sums(req.join(verdict, "seq", "left"), "customer_id", "seq", {
-        "_prior_p": F.when(F.col("state") == "P", 1), "_prior_u": F.when(F.col("state") == "U", 1)})
-    prior_p = F.col("_prior_p") > 0
-    prior_u = F.col("_prior_u") > 0
     nxt = (F.when(F.col("state") != "U", F.col("state"))
-           .when(prior_p, "E")
            .when(F.col("_no"), "R")
-           .when(F.col("_yes") & ~prior_u, "P")
+           .when(F.col("_yes"), "P")
            .otherwise("U"))
-    return j.withColumn("state", nxt).drop("_no", "_yes", "_prior_p", "_prior_u")
+    return req.join(verdict, "seq", "left").withColumn("state", nxt).drop("_no", "_yes")
+
+
+BEFORE_ALL = -(1 << 62)
+
+
+def _short_lines(refused: DataFrame, lines: DataFrame, sold: DataFrame) -> DataFrame:
+    """Per refused request (``seq``, ``customer_id``) the smallest product of its cart that does not fit.
+
+    ``lines`` are the carts of these buyers and ``sold`` the units of each placed request and product.  Stock only falls, so
+    every line has one moment from which on it does not fit: the sale that brings the units sold above what the line can
+    spare.  It is looked up among the product's sales by their running sum.
+    """
+    spare = F.col("stock") - F.col("quantity")
+    taken = preceding_sums(sold, "product_id", "seq", {"_before": F.col("units")})
+    # Sales stand at even places and lines at odd ones, so that only larger sums count.
+    places = (taken.select("product_id", ((F.col("_before") + F.col("units")) * 2).alias("place"), F.col("seq").alias("sale"))
+              .unionByName(lines.select("product_id", (spare * 2 + 1).alias("place"), F.lit(None).cast("bigint").alias("sale")))
+              .groupBy("product_id", "place").agg(F.min("sale").alias("sale")))
+    after = preceding_agg(places, "product_id", "place", {"since": F.col("sale")}, "min", following=True)
+    since = F.when(spare < 0, F.lit(BEFORE_ALL)).otherwise(F.col("since"))
+    short = (lines.withColumn("place", spare * 2 + 1).join(after.select("product_id", "place", "since"),
+                                                           ["product_id", "place"])
+             .withColumn("since", since).filter(F.col("since").isNotNull())
+             .groupBy("customer_id", F.col("since").alias("seq"))
+             .agg(F.min(F.struct("product_id", "quantity", "stock")).alias("line")))
+    timeline = short.withColumn("asks", F.lit(False)).unionByName(
+        refused.select("customer_id", "seq", F.lit(True).alias("asks")), allowMissingColumns=True)
+    worst = preceding_agg(timeline, "customer_id", "seq", {"worst": F.col("line")}, "min").filter("asks").select(
+        "seq", "worst.*")
+    # What earlier placed requests left of that product.
+    probes = worst.withColumn("units", F.lit(None).cast("bigint")).unionByName(sold, allowMissingColumns=True)
+    return preceding_sums(probes, "product_id", "seq", {"_sold": F.col("units")}).filter(F.col("units").isNull()).select(
+        "seq", "product_id", (F.col("stock") - F.col("_sold")).alias("available"), F.col("quantity").alias("requested"))
 
 
 def admit(shop: Shop) -> tuple[DataFrame, DataFrame]:
@@ -91,27 +121,28 @@ def admit(shop: Shop) -> tuple[DataFrame, DataFrame]:
     """
     r, lines = _static(shop)
     lines = cut_lineage(lines)
-    req = cut_lineage(r.filter(F.col("static").isNull()).select("seq", "customer_id", F.lit("U").alias("state")))
+    req = cut_lineage(lines.select("seq", "customer_id").distinct().withColumn("state", F.lit("U")))
     before = None
     while undecided := req.filter(F.col("state") == "U").count():
         if undecided == before:
             raise RuntimeError("a round of checkout admission settled no request")
         before, req = undecided, cut_lineage(_round(req, lines))
-    # Final figures: units placed before each line, for the rejection details.
-    l = preceding_sums(lines.join(req.select("seq", "state"), "seq"), "product_id", "seq",
-                       {"_placed": F.when(F.col("state") == "P", F.col("quantity"))})
-    l = l.withColumn("available", F.col("stock") - F.col("_placed")).drop("_placed")
-    short = (l.filter((F.col("state") == "R") & (F.col("quantity") > F.col("available")))
-             .groupBy("seq").agg(F.min_by(F.struct("product_id", "available", "quantity"), "product_id").alias("_s")))
-    outcome = (F.coalesce(F.col("static"),
-                          F.when(F.col("state") == "P", "placed").when(F.col("state") == "E", "empty_cart")
-                          .otherwise("insufficient_stock")))
-    out = (r.join(req.select("seq", "state"), "seq", "left").join(short, "seq", "left")
-           .select("seq", "ts", "customer_id", "shipping_address", outcome.alias("outcome"),
-                   F.col("_s.product_id").alias("product_id"), F.col("_s.available").cast("bigint").alias("available"),
-                   F.col("_s.quantity").cast("int").alias("requested")))
-    placed_lines = l.filter(F.col("state") == "P").drop("state", "available")
-    return out, placed_lines
+    first = req.select("customer_id", F.col("seq").alias("_first"), "state")
+    outcome = (F.when(F.col("static").isNotNull(), F.col("static"))
+               .when(F.col("state") == "R", "insufficient_stock")
+               .when(F.col("seq") == F.col("_first"), "placed")
+               .otherwise("empty_cart"))
+    decided = r.join(first, "customer_id", "left").select(
+        "seq", "ts", "customer_id", "shipping_address", outcome.alias("outcome"))
+    states = lines.join(req.select("seq", "state"), "seq")
+    placed = states.filter(F.col("state") == "P").drop("state")
+    sold = placed.groupBy("product_id", "seq").agg(F.sum("quantity").cast("bigint").alias("units"))
+    short = _short_lines(decided.filter(F.col("outcome") == "insufficient_stock"),
+                         states.filter(F.col("state") == "R").drop("seq", "state"), sold)
+    out = decided.join(short, "seq", "left").select(
+        *decided.columns, "product_id", F.col("available").cast("bigint").alias("available"),
+        F.col("requested").cast("int").alias("requested"))
+    return out, placed
 
 
 def checkout_admit(shop: Shop) -> DataFrame:
