@@ -280,24 +280,32 @@ def ingest_products(shop: Shop) -> tuple[DataFrame, DataFrame]:
     Outcomes depend on each request and the seller table only, so they are one
     pass; created listings are numbered densely in seq order.
     """
-    r = _listing_outcome(_listing_requests(shop), shop.shopkeepers)
-    qmap = _quantities_map(F.col("quantities"))
-    sizes = F.when(F.size(F.coalesce(F.col("sizes"), F.array())) > 0, F.array_join("sizes", ", ")).otherwise(
-        F.lit("One Size"))
-    r = r.withColumn("_qty", _listing_stock(qmap)).withColumn("_size", sizes)
+    r = checked_listings(shop, shop.shopkeepers)
     created = assign_ids(shop.products, r.filter(F.col("outcome") == "created"), "product", ["seq"], out="p_id")
     outcomes = (r.select("seq", "outcome")
                 .join(created.select("seq", "p_id", F.col("_qty").alias("quantity"), F.col("_size").alias("size")),
                       "seq", "left"))
+    return outcomes.select("seq", "outcome", "p_id", "quantity", "size"), shop.products.unionByName(listing_rows(created))
+
+
+def checked_listings(shop: Shop, sellers: DataFrame) -> DataFrame:
+    """Listing uploads with their outcome, given the ``sellers`` (``id``), and the new listing's ``_qty`` and ``_size``."""
+    sizes = F.when(F.size(F.coalesce(F.col("sizes"), F.array())) > 0, F.array_join("sizes", ", ")).otherwise(
+        F.lit("One Size"))
+    return _listing_outcome(_listing_requests(shop), sellers).withColumn(
+        "_qty", _listing_stock(_quantities_map(F.col("quantities")))).withColumn("_size", sizes)
+
+
+def listing_rows(created: DataFrame, *more: str) -> DataFrame:
+    """Rows of the product table for accepted uploads that have their ``p_id``, and the columns ``more``."""
     image = F.when(blank(F.col("file_name")), F.lit("default.jpg")).otherwise(
         F.concat(F.col("p_id"), extension(F.col("file_name"))))
-    new_rows = created.select(
+    return created.select(
         "p_id", "pname", F.coalesce(F.col("description"), F.lit("")).alias("description"), "category",
         F.col("_size").alias("size"), F.col("_qty").alias("quantity"),
         leading_decimal(F.col("price")).try_cast(S.MONEY).alias("price"),
         F.coalesce(leading_decimal(F.col("discount")), F.lit(0)).try_cast(S.PERCENT).alias("discount"),
-        image.alias("image"), "shopkeeper_id", F.col("ts").alias("created_at"))
-    return outcomes.select("seq", "outcome", "p_id", "quantity", "size"), shop.products.unionByName(new_rows)
+        image.alias("image"), "shopkeeper_id", F.col("ts").alias("created_at"), *more)
 
 
 # ---------------------------------------------------------------------------
@@ -400,12 +408,22 @@ def register_accounts(shop: Shop) -> tuple[DataFrame, DataFrame, DataFrame]:
                              out="account_id")
     ids = new_customers.select("seq", "account_id").unionByName(new_sellers.select("seq", "account_id"))
     outcomes = j.select("seq", "outcome").join(ids, "seq", "left")
-    customers = shop.customers.unionByName(new_customers.select(
-        F.col("account_id").alias("id"), "full_name", "email", "mobile", F.col("ts").alias("created_at")))
+    customers = shop.customers.unionByName(customer_rows(new_customers))
+    sellers = shop.shopkeepers.unionByName(seller_rows(new_sellers))
+    return outcomes, customers, sellers
+
+
+def customer_rows(created: DataFrame, *more: str) -> DataFrame:
+    """Rows of the customer table for accepted sign-ups that have their ``account_id``, and the columns ``more``."""
+    return created.select(F.col("account_id").alias("id"), "full_name", "email", "mobile",
+                          F.col("ts").alias("created_at"), *more)
+
+
+def seller_rows(created: DataFrame, *more: str) -> DataFrame:
+    """Rows of the seller table for accepted sign-ups that have their ``account_id``, and the columns ``more``."""
     document = F.when(blank(F.col("file_name")), F.lit(None).cast("string")).otherwise(
         F.concat(F.col("account_id"), extension(F.col("file_name"))))
-    sellers = shop.shopkeepers.unionByName(new_sellers.select(
+    return created.select(
         F.col("account_id").alias("id"), "full_name", "email", "mobile", "shop_name", "shop_address",
         "registration_no", document.alias("citizenship_image"), F.lit("pending").alias("status"),
-        F.lit(False).alias("verified"), F.col("ts").alias("created_at")))
-    return outcomes, customers, sellers
+        F.lit(False).alias("verified"), F.col("ts").alias("created_at"), *more)

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.operators import (accounts, analytics, cart, catalog, changes, checkout, dashboard, ingest, orders,
-                              quality, reports)
+                              quality, reports, request_log)
 from bazaar.operators.requests import requests_for
 from bazaar.session import scratch_folder
 from bazaar.sources import sinks, tables
@@ -409,3 +409,9 @@ def checkout_batch(spark: SparkSession, base: str, out: str | None = None) -> Da
     outcomes, _, new = checkout.checkout(_shop(spark, base))
     _saved(spark, new, out)
     return outcomes
+
+
+def request_log_apply(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    outcomes, new = request_log.apply_request_log(_shop(spark, base))
+    _saved(spark, new, out)
+    return outcomes

@@ -6,30 +6,28 @@ The change feed holds seller lines as they stood after each change, with a
 late row only wins if its seq is higher, and a repeated delivery changes
 nothing: the merge is idempotent and order-free.
 
-The stream runs as Structured Streaming with ``foreachBatch`` (about every
-30 seconds).  Each micro-batch keeps each line's highest-seq row, reads only
-the hash buckets of the current-lines state that those lines fall in,
-subtracts each replaced version's share from its seller's totals and adds the
-new one, and keeps a line count per (seller, order) so the distinct-order
-count moves only when a pair appears or disappears.  All of it is written
-under the batch's id, with a small manifest naming where each bucket's latest
-version lives, and a commit record last.
-
-Streams reject exact distinct counts and the change time is a zone-less
-timestamp, so the aggregation lives in ``foreachBatch`` rather than in a
-stateful streaming aggregate.  Spark's checkpoint makes a restart resume at
-the first uncommitted batch.
+The stream keeps its state in Spark's own keyed streaming state, in three steps:
+
+* by line: its current version.  A newer one passes on what it takes away and adds;
+* by seller and order: the number of lines.  It tells when an order comes or goes;
+* by seller: the totals, which go to the sink whenever they change.
+
+A micro-batch costs as much as its changes, and no seller's orders are held
+together.  The stored seller lines enter the stream first, as the oldest versions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from bazaar.functions.money import ratio6
 from bazaar.operators.analytics import LINE_STATUSES, seller_measures
-from bazaar.session import cut_lineage
 from bazaar.sources import schemas as S
 
 LINE_COLUMNS = S.SHOPKEEPER_ORDERS.names
@@ -111,171 +109,125 @@ def stats_from_lines(lines: DataFrame) -> DataFrame:
 
 
 STATUS_COLUMNS = [f"{st}_orders" for st in LINE_STATUSES]
-SUM_COLUMNS = ["lines_n", "total_revenue", "items_sold", *STATUS_COLUMNS]
-BASE_BATCH = -1
-
-
-def _contributions(lines: DataFrame, sign: int) -> DataFrame:
-    """Each line's additive share of its seller's totals, times ``sign``."""
-    s = F.lit(sign)
-    return lines.select(
-        "shopkeeper_id", "order_id", s.cast("bigint").alias("lines_n"),
-        (F.col("subtotal") * s).cast("decimal(38,2)").alias("total_revenue"),
-        (F.col("quantity").cast("bigint") * s).alias("items_sold"),
-        *[(F.when(F.col("status") == st, s).otherwise(F.lit(0))).cast("bigint").alias(c)
-          for st, c in zip(LINE_STATUSES, STATUS_COLUMNS)])
-
-
-class SellerStatsStream:
-    """Run the change feed through ``foreachBatch`` into a seller-stats sink, incrementally.
-
-    State lives under ``work`` on shared storage, each piece versioned by the
-    micro-batch that wrote it:
-
-    * ``lines/batch=<k>/bucket=<b>``: current line versions, hash-bucketed by id;
-    * ``pairs/batch=<k>/bucket=<b>``: line counts per (seller, order);
-    * ``manifest/batch=<k>``: for each kind and bucket, the batch holding its
-      latest version (a few rows per bucket);
-    * ``stats/batch=<k>``: running totals per seller (one row per seller);
-    * ``commits/batch=<k>``: written last, when batch ``k`` is complete.
-
-    A micro-batch reads only the buckets its changes touch, subtracts the old
-    version of each changed line and adds the new one, and writes those
-    buckets, the seller totals and the manifest under its own batch id.  It
-    builds only on the last committed batch, so a replayed batch rewrites
-    the same folders with the same rows.  ``checkpoint`` is the stream's own
-    checkpoint folder.
-    """
+#: What a line adds to its seller's totals; money is counted in cents.
+SUMS = ["lines_n", "cents", "items_sold", *STATUS_COLUMNS]
+_SUMS = ", ".join(f"{name} bigint" for name in SUMS)
+VERSION = f"change_seq bigint, shopkeeper_id string, order_id string, {_SUMS}"
+CHANGE = f"shopkeeper_id string, order_id string, {_SUMS}"
+ORDER_CHANGE = f"shopkeeper_id string, total_orders bigint, {_SUMS}"
+
+
+class _Remembers(StatefulProcessor):
+    """Keeps one row for each key."""
+
+    SCHEMA = ""
 
-    def __init__(self, spark: SparkSession, base_lines: DataFrame, work: str, checkpoint: str,
-                 buckets: int = 64):
-        self.spark = spark
-        self.base_lines = base_lines
-        self.work = work.rstrip("/")
-        self.checkpoint = checkpoint
-        self.buckets = buckets
-
-    # -- storage layout -------------------------------------------------------
-
-    def _line_bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64("id"), F.lit(self.buckets)).cast("int")
-
-    def _pair_bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64("shopkeeper_id", "order_id"), F.lit(self.buckets)).cast("int")
-
-    def _last_commit(self, before: int) -> int | None:
-        try:
-            row = self.spark.read.json(f"{self.work}/commits").filter(F.col("batch") < before) \
-                .agg(F.max("batch")).first()
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
-        return None if row is None else row[0]
-
-    def _commit(self, batch: int) -> None:
-        self.spark.createDataFrame([(True,)], "done boolean").coalesce(1).write.mode("overwrite") \
-            .json(f"{self.work}/commits/batch={batch}")
-
-    def _read(self, kind: str, manifest: DataFrame, touched: list[int], schema: str) -> DataFrame:
-        """The latest rows of ``kind`` in the touched buckets, each read from the batch the manifest names."""
-        owners = (manifest.filter((F.col("kind") == kind) & F.col("bucket").isin(touched))
-                  .groupBy("batch").agg(F.collect_list("bucket").alias("bs")).collect())
-        out = self.spark.createDataFrame([], schema)
-        for row in owners:
-            part = (self.spark.read.schema(schema).parquet(f"{self.work}/{kind}/batch={row['batch']}")
-                    .filter(F.col("bucket").isin(row["bs"])))
-            out = out.unionByName(part)
-        return out
-
-    # -- the initial state and each micro-batch ------------------------------
-
-    LINES_SCHEMA = ("id bigint, order_id string, product_id string, shopkeeper_id string, customer_id string, "
-                    "quantity int, unit_price decimal(10,2), subtotal decimal(10,2), status string, "
-                    "created_at timestamp_ntz, change_seq bigint, bucket int")
-    PAIRS_SCHEMA = "shopkeeper_id string, order_id string, n bigint, bucket int"
-
-    def initialize(self) -> None:
-        """Write the stored seller lines as the state before any change (once; a rerun rewrites the same)."""
-        if self._last_commit(1 << 62) is not None:
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("row", self.SCHEMA)
+
+    def close(self) -> None:
+        pass
+
+
+class NewestVersion(_Remembers):
+    """Of one line: the old version's share taken away and the new one's added, if a newer version came."""
+
+    SCHEMA = VERSION
+
+    def handleInputRows(self, key, rows, timer_values) -> Iterator[pd.DataFrame]:
+        new = max((batch.loc[batch["change_seq"].idxmax()] for batch in rows), key=lambda row: row["change_seq"])
+        old = self.state.get()
+        if old is not None and old[0] >= new["change_seq"]:
             return
-        lines = self.base_lines.select(*LINE_COLUMNS, F.lit(None).cast("bigint").alias("change_seq"),
-                                       self._line_bucket().alias("bucket"))
-        lines.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.work}/lines/batch={BASE_BATCH}")
-        pairs = (self.base_lines.groupBy("shopkeeper_id", "order_id").agg(F.count(F.lit(1)).alias("n"))
-                 .withColumn("bucket", self._pair_bucket()))
-        pairs.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.work}/pairs/batch={BASE_BATCH}")
-        totals = _contributions(self.base_lines, 1).groupBy("shopkeeper_id").agg(
-            *[F.sum(c).alias(c) for c in SUM_COLUMNS], F.count_distinct("order_id").alias("total_orders"))
-        totals.write.mode("overwrite").parquet(f"{self.work}/stats/batch={BASE_BATCH}")
-        manifest = self.spark.createDataFrame(
-            [(k, b, BASE_BATCH) for k in ("lines", "pairs") for b in range(self.buckets)],
-            "kind string, bucket int, batch bigint")
-        manifest.write.mode("overwrite").parquet(f"{self.work}/manifest/batch={BASE_BATCH}")
-        self._commit(BASE_BATCH)
-
-    def process(self, changes: DataFrame, batch_id: int) -> None:
-        """One micro-batch; rerunning the same ``batch_id`` rewrites the same folders with the same rows."""
-        prev = self._last_commit(batch_id)
-        manifest = self.spark.read.parquet(f"{self.work}/manifest/batch={prev}")
-        new = cut_lineage(latest_versions(changes.select(*LINE_COLUMNS, "change_seq"))
-                          .withColumn("bucket", self._line_bucket()))
-        touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]
-        old = self._read("lines", manifest, touched, self.LINES_SCHEMA)
-        merged = merge_line_changes(old, new).withColumn("bucket", self._line_bucket())
-        # Lines whose version changes: take the old version out and put the new one in.
-        o = old.select(*[F.col(c).alias(f"o_{c}") for c in old.columns])
-        j = new.join(o, new["id"] == o["o_id"], "left")
-        wins = j.filter(F.col("o_id").isNull() |
-                        (F.col("change_seq") > F.coalesce(F.col("o_change_seq"), F.lit(-1).cast("bigint"))))
-        gone = wins.filter(F.col("o_id").isNotNull()).select(*[F.col(f"o_{c}").alias(c) for c in LINE_COLUMNS])
-        deltas = _contributions(gone, -1).unionByName(_contributions(wins.select(*LINE_COLUMNS), 1))
-        deltas = cut_lineage(deltas)
-        pair_d = (deltas.groupBy("shopkeeper_id", "order_id").agg(F.sum("lines_n").alias("dn"))
-                  .filter(F.col("dn") != 0).withColumn("bucket", self._pair_bucket()))
-        touched_p = [r["bucket"] for r in pair_d.select("bucket").distinct().collect()]
-        old_pairs = self._read("pairs", manifest, touched_p, self.PAIRS_SCHEMA)
-        pj = old_pairs.join(pair_d, ["shopkeeper_id", "order_id", "bucket"], "full")
-        pj = pj.withColumn("n_new", F.coalesce(F.col("n"), F.lit(0)) + F.coalesce(F.col("dn"), F.lit(0)))
-        pairs = pj.filter(F.col("n_new") > 0).select("shopkeeper_id", "order_id", F.col("n_new").alias("n"), "bucket")
-        order_d = (pj.filter(F.col("dn").isNotNull())
-                   .groupBy("shopkeeper_id")
-                   .agg(F.sum((F.col("n_new") > 0).cast("int") - (F.coalesce(F.col("n"), F.lit(0)) > 0).cast("int"))
-                        .alias("d_orders")))
-        seller_d = (deltas.groupBy("shopkeeper_id").agg(*[F.sum(c).alias(f"d_{c}") for c in SUM_COLUMNS])
-                    .join(order_d, "shopkeeper_id", "full"))
-        totals = (self.spark.read.parquet(f"{self.work}/stats/batch={prev}").join(seller_d, "shopkeeper_id", "full")
-                  .select("shopkeeper_id",
-                          *[(F.coalesce(F.col(c), F.lit(0)) + F.coalesce(F.col(f"d_{c}"), F.lit(0))).alias(c)
-                            for c in SUM_COLUMNS],
-                          (F.coalesce(F.col("total_orders"), F.lit(0)) + F.coalesce(F.col("d_orders"), F.lit(0)))
-                          .cast("bigint").alias("total_orders")))
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.work}/lines/batch={batch_id}")
-        pairs.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.work}/pairs/batch={batch_id}")
-        totals.write.mode("overwrite").parquet(f"{self.work}/stats/batch={batch_id}")
-        moved = {("lines", b) for b in touched} | {("pairs", b) for b in touched_p}
-        rows = [(r["kind"], r["bucket"], batch_id if (r["kind"], r["bucket"]) in moved else r["batch"])
-                for r in manifest.collect()]
-        self.spark.createDataFrame(rows, "kind string, bucket int, batch bigint") \
-            .write.mode("overwrite").parquet(f"{self.work}/manifest/batch={batch_id}")
-        self._commit(batch_id)
-
-    def start(self, source: DataFrame, trigger: dict | None = None):
-        """Start the query; ``trigger`` defaults to a 30-second processing-time trigger."""
-        self.initialize()
-        trig = trigger or {"processingTime": "30 seconds"}
-        return (source.writeStream.foreachBatch(self.process)
-                .option("checkpointLocation", self.checkpoint).trigger(**trig).start())
-
-    def current_stats(self) -> DataFrame:
-        """Seller statistics as of the latest committed batch, for sellers that have lines."""
-        last = self._last_commit(1 << 62)
-        t = self.spark.read.parquet(f"{self.work}/stats/batch={last}").filter(F.col("lines_n") > 0)
-        return t.select("shopkeeper_id", F.col("total_orders").cast("bigint"),
-                        F.col("total_revenue").cast("decimal(20,2)").alias("total_revenue"),
-                        F.col("items_sold").cast("bigint"),
-                        ratio6(F.col("total_revenue"), F.col("total_orders")).alias("avg_order_value"),
-                        *[F.col(c).cast("bigint").alias(c) for c in STATUS_COLUMNS])
+        version = (int(new["change_seq"]), new["shopkeeper_id"], new["order_id"], *(int(new[name]) for name in SUMS))
+        self.state.update(version)
+        out = [version[1:]]
+        if old is not None:
+            out.append((old[1], old[2], *(-value for value in old[3:])))
+        yield pd.DataFrame(out, columns=["shopkeeper_id", "order_id", *SUMS])
+
+
+class OrderTotals(_Remembers):
+    """Of one seller and order: the sum of all changes, and whether the order came (1) or went (-1)."""
+
+    SCHEMA = "n bigint"
+
+    def handleInputRows(self, key, rows, timer_values) -> Iterator[pd.DataFrame]:
+        total, old = sum(batch[SUMS].sum() for batch in rows), self.state.get()
+        before = 0 if old is None else old[0]
+        after = before + int(total["lines_n"])
+        self.state.update((after,))
+        yield pd.DataFrame([(key[0], int(after > 0) - int(before > 0), *total)],
+                           columns=["shopkeeper_id", "total_orders", *SUMS])
+
+
+class SellerTotals(_Remembers):
+    """Of one seller: the new totals."""
+
+    SCHEMA = f"total_orders bigint, {_SUMS}"
+
+    def handleInputRows(self, key, rows, timer_values) -> Iterator[pd.DataFrame]:
+        names, old = ["total_orders", *SUMS], self.state.get()
+        total = sum(batch[names].sum() for batch in rows)
+        total = [int(value) + (0 if old is None else old[i]) for i, value in enumerate(total)]
+        self.state.update(tuple(total))
+        yield pd.DataFrame([(key[0], *total)], columns=["shopkeeper_id", *names])
+
+
+def running_totals(lines: DataFrame, changes: DataFrame) -> DataFrame:
+    """Streaming totals per seller: a row whenever they change.
+
+    ``lines`` streams the stored seller lines and ``changes`` the change feed.  They may arrive in any order, late or repeated.
+    """
+    both = lines.select(*LINE_COLUMNS, F.lit(-1).cast("bigint").alias("change_seq")).unionByName(
+        changes.select(*LINE_COLUMNS, "change_seq"))
+    shares = both.select(
+        "id", "change_seq", "shopkeeper_id", "order_id", F.lit(1).cast("bigint").alias("lines_n"),
+        (F.col("subtotal") * 100).cast("bigint").alias("cents"), F.col("quantity").cast("bigint").alias("items_sold"),
+        *[F.when(F.col("status") == status, 1).otherwise(0).cast("bigint").alias(name)
+          for status, name in zip(LINE_STATUSES, STATUS_COLUMNS)])
+    follow = lambda rows, keys, step, schema: rows.groupBy(*keys).transformWithStateInPandas(step, schema, "Append", "None")
+    moved = follow(shares, ["id"], NewestVersion(), CHANGE)
+    orders = follow(moved, ["shopkeeper_id", "order_id"], OrderTotals(), ORDER_CHANGE)
+    return follow(orders, ["shopkeeper_id"], SellerTotals(), ORDER_CHANGE)
+
+
+def start_seller_stats(lines: DataFrame, changes: DataFrame, sink: str, checkpoint: str,
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Keep the table of seller statistics under ``sink`` current, every 30 seconds unless ``trigger`` says otherwise.
+
+    Each micro-batch writes the sellers that changed to a folder of its own, so a repeated micro-batch changes nothing.  A new
+    query with the same ``checkpoint`` goes on where the last one stopped.
+    """
+    def write(totals: DataFrame, batch: int) -> None:
+        totals.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch={batch}")
+
+    conf, provider = lines.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
+    before = conf.get(provider, None)
+    # Only this store keeps state for several steps; a query takes the setting when it starts.
+    conf.set(provider, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        return (running_totals(lines, changes).writeStream.outputMode("append").foreachBatch(write)
+                .option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "30 seconds"})).start())
+    finally:
+        conf.unset(provider) if before is None else conf.set(provider, before)
+
+
+def read_seller_stats(spark: SparkSession, sink: str) -> DataFrame:
+    """Current statistics of all sellers that have lines, from the table that ``start_seller_stats`` keeps."""
+    rows = spark.read.schema(f"{ORDER_CHANGE}, batch bigint").parquet(sink)
+    latest = rows.groupBy("shopkeeper_id").agg(F.max_by(F.struct("total_orders", *SUMS), "batch").alias("v")).select(
+        "shopkeeper_id", "v.*").where("lines_n > 0")
+    revenue = (F.col("cents").cast("decimal(20,0)") / 100).cast("decimal(20,2)")
+    return latest.select("shopkeeper_id", "total_orders", revenue.alias("total_revenue"), "items_sold",
+                         ratio6(revenue, F.col("total_orders")).alias("avg_order_value"), *STATUS_COLUMNS)
+
+
+def line_stream(spark: SparkSession, path: str) -> DataFrame:
+    """The stored seller lines, one Parquet file or a folder of them, as a stream."""
+    path = path.rstrip("/")
+    # A stream takes a single file only by a pattern; this one matches nothing else.
+    return spark.readStream.schema(S.SHOPKEEPER_ORDERS.schema).parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def change_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:

@@ -3,10 +3,12 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from bazaar.sources.tables import Shop
-from bazaar.streaming.seller_stats import SellerStatsStream, change_stream, merge_line_changes, stats_from_lines
+from bazaar.sources.tables import Shop, table_path
+from bazaar.streaming.seller_stats import (change_stream, line_stream, merge_line_changes, read_seller_stats,
+                                           start_seller_stats, stats_from_lines)
 from compare import norm
 
 
@@ -14,24 +16,33 @@ def collect(df):
     return sorted(tuple(norm(x) for x in r) for r in df.collect())
 
 
-def test_stream_equals_batch_after_restart(spark):
-    shop = Shop.load(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
-    work = tempfile.mkdtemp(prefix="stream-test-", dir="/tmp")
-    feed = os.path.join(work, "feed")
-    changes = shop.line_changes
-    # Two deliveries: the lower half of change_seq first, then the rest (late rows land where they fall).
+def run_stream(spark, table, feed, work):
+    query = start_seller_stats(line_stream(spark, table), change_stream(spark, os.path.join(feed, "*"), max_files=1),
+                               os.path.join(work, "stats"), os.path.join(work, "checkpoint"), {"availableNow": True})
+    query.awaitTermination()
+    return read_seller_stats(spark, os.path.join(work, "stats"))
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_stream_equals_batch_after_restart_and_replay(spark, scale):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    shop, work = Shop.load(spark, folder), tempfile.mkdtemp(prefix="stream-test-", dir="/tmp")
+    table, feed, changes = table_path(folder, "shopkeeper_orders"), os.path.join(work, "feed"), shop.line_changes
+    # The higher half of the changes first: every row of the second delivery is late.
     cut = changes.agg(F.percentile_approx("change_seq", 0.5)).first()[0]
-    changes.filter(F.col("change_seq") <= cut).repartition(2).write.parquet(os.path.join(feed, "part1"))
-    job = SellerStatsStream(spark, shop.shopkeeper_orders, os.path.join(work, "state"), os.path.join(work, "ckpt"))
-    q = job.start(change_stream(spark, os.path.join(feed, "*"), max_files=1), trigger={"availableNow": True})
-    q.awaitTermination()
-    changes.filter(F.col("change_seq") > cut).repartition(2).write.parquet(os.path.join(feed, "part2"))
-    # A new query on the same checkpoint resumes with the new files only.
-    job2 = SellerStatsStream(spark, shop.shopkeeper_orders, os.path.join(work, "state"), os.path.join(work, "ckpt"))
-    q2 = job2.start(change_stream(spark, os.path.join(feed, "*"), max_files=1), trigger={"availableNow": True})
-    q2.awaitTermination()
-    want = stats_from_lines(merge_line_changes(shop.shopkeeper_orders, changes))
-    assert collect(job2.current_stats()) == collect(want)
+    changes.filter(F.col("change_seq") > cut).repartition(2).write.parquet(os.path.join(feed, "part1"))
+    run_stream(spark, table, feed, work)
+    # A new query goes on with the new files only; some rows come once more.
+    changes.filter((F.col("change_seq") <= cut) | (F.col("change_seq") % 3 == 0)).write.parquet(os.path.join(feed, "part2"))
+    want = collect(stats_from_lines(merge_line_changes(shop.shopkeeper_orders, changes)))
+    assert collect(run_stream(spark, table, feed, work)) == want
+    # Forget that the last micro-batch ended, as after a crash: it runs again and changes nothing.
+    commits = os.path.join(work, "checkpoint", "commits")
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        os.rename(os.path.join(commits, name), os.path.join(work, f"commit-{name}"))
+    assert collect(run_stream(spark, table, feed, work)) == want
+    assert os.path.exists(os.path.join(commits, str(last)))
 
 
 def test_merge_is_idempotent(spark):
@@ -41,23 +52,6 @@ def test_merge_is_idempotent(spark):
     assert collect(once) == collect(twice)
 
 
-def test_replayed_micro_batch_changes_nothing(spark):
-    shop = Shop.load(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
-    work = tempfile.mkdtemp(prefix="stream-replay-", dir="/tmp")
-    job = SellerStatsStream(spark, shop.shopkeeper_orders, os.path.join(work, "state"), os.path.join(work, "ckpt"),
-                            buckets=4)
-    job.initialize()
-    changes = shop.line_changes
-    cut = changes.agg(F.percentile_approx("change_seq", 0.5)).first()[0]
-    first, second = changes.filter(F.col("change_seq") <= cut), changes.filter(F.col("change_seq") > cut)
-    job.process(first, 0)
-    job.process(first, 0)  # the same micro-batch again, as after a failure before the offset was committed
-    job.process(second, 1)
-    job.process(first, 2)  # repeated and late rows delivered once more
-    want = stats_from_lines(merge_line_changes(shop.shopkeeper_orders, changes))
-    assert collect(job.current_stats()) == collect(want)
-
-
 def test_written_merge_records_the_applied_seq_and_skips_it_on_rerun(spark):
     from bazaar.streaming.seller_stats import read_merged_lines, write_merged_lines
 
