@@ -59,18 +59,30 @@ def category_sales(shop: Shop, start=None, end=None) -> DataFrame:
             .orderBy(F.desc("total_revenue"), F.asc("category")))
 
 
-def category_sales_approx(shop: Shop, start=None, end=None, rsd: float = 0.01) -> DataFrame:
-    """``category_sales`` with a HyperLogLog++ distinct-order estimate.
+def category_sketches(shop: Shop, precision: int = 14) -> DataFrame:
+    """Units, revenue and a mergeable sketch of the orders, per order day and category.
 
-    One aggregation pass with no ``(category, order_id)`` shuffle.  With
-    ``rsd=0.01`` the estimate stays well inside 5% of the exact count; a
-    category with a single order reports 1.
+    This is the table to store: one row per day and category, however many orders there are.  A sketch takes up to
+    ``2 ** precision`` bytes, and estimates are off by about ``1 / sqrt(2 ** precision)``.  Orders without a date have a NULL day.
     """
-    lines = _category_lines(shop, start, end)
-    return (lines.groupBy("category")
-            .agg(F.approx_count_distinct("order_id", rsd).cast("double").alias("orders_count_approx"),
-                 F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("items_sold"),
-                 money_sum("subtotal").alias("total_revenue"))
+    days = shop.order_headers.select("order_id", F.to_date("created_at").alias("day"))
+    products = shop.products.select(F.col("p_id").alias("product_id"), "category")
+    lines = shop.order_items.join(products, "product_id").join(days, "order_id")
+    return lines.groupBy("day", "category").agg(
+        F.hll_sketch_agg("order_id", F.lit(precision)).alias("orders"), F.sum("quantity").cast("bigint").alias("items_sold"),
+        F.sum("subtotal").cast("decimal(20,2)").alias("revenue"))
+
+
+def category_sales_approx(sketches: DataFrame, start=None, end=None) -> DataFrame:
+    """``category_sales`` with estimated order counts, from the rows of ``category_sketches`` alone.
+
+    A date range reads only the days within it.  A category with a single order reports 1.
+    """
+    within = day_range("day", start, end)
+    return ((sketches if within is None else sketches.filter(within)).groupBy("category")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("orders")).cast("double").alias("orders_count_approx"),
+                 F.coalesce(F.sum("items_sold"), F.lit(0)).cast("bigint").alias("items_sold"),
+                 money_sum("revenue").alias("total_revenue"))
             .orderBy(F.desc("total_revenue"), F.asc("category")))
 
 

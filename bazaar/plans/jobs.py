@@ -14,8 +14,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaar.operators import (accounts, analytics, cart, catalog, changes, checkout, dashboard, ingest, orders,
-                              quality, reports, request_log)
+from bazaar.operators import (accounts, analytics, cart, catalog, changes, checkout, dashboard, ingest, insights,
+                              orders, quality, reports, request_log)
 from bazaar.operators.requests import requests_for
 from bazaar.session import scratch_folder
 from bazaar.sources import sinks, tables
@@ -38,8 +38,12 @@ def category_sales(spark: SparkSession, base: str, **options) -> DataFrame:
     return analytics.category_sales(_shop(spark, base), **options)
 
 
-def category_sales_approx(spark: SparkSession, base: str, **options) -> DataFrame:
-    return analytics.category_sales_approx(_shop(spark, base), **options)
+def category_sales_approx(spark: SparkSession, base: str, sketches: str | None = None, **options) -> DataFrame:
+    """Reads the stored day sketches in the folder ``sketches``; without one, it first makes them in a new folder."""
+    if sketches is None:
+        sketches = scratch_folder(spark, "category-sketches")
+        analytics.category_sketches(_shop(spark, base)).write.parquet(sketches)
+    return analytics.category_sales_approx(spark.read.parquet(sketches), **options)
 
 
 def seller_stats(spark: SparkSession, base: str, **options) -> DataFrame:
@@ -74,6 +78,18 @@ def advanced_stats(spark: SparkSession, base: str, **options) -> DataFrame:
     return analytics.advanced_stats(_shop(spark, base), **options)
 
 
+def bought_together(spark: SparkSession, base: str) -> DataFrame:
+    return insights.bought_together(_shop(spark, base))
+
+
+def buyer_retention(spark: SparkSession, base: str) -> DataFrame:
+    return insights.buyer_retention(_shop(spark, base))
+
+
+def fulfilment_times(spark: SparkSession, base: str) -> DataFrame:
+    return insights.fulfilment_times(_shop(spark, base))
+
+
 # Catalog -----------------------------------------------------------------
 
 def product_catalog(spark: SparkSession, base: str) -> DataFrame:
@@ -110,6 +126,10 @@ def user_profiles(spark: SparkSession, base: str) -> DataFrame:
     return accounts.user_profiles(_shop(spark, base))
 
 
+def linked_accounts(spark: SparkSession, base: str) -> DataFrame:
+    return insights.linked_accounts(_shop(spark, base))
+
+
 # Carts and orders --------------------------------------------------------
 
 def cart_lines(spark: SparkSession, base: str, **options) -> DataFrame:

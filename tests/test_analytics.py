@@ -24,9 +24,12 @@ def test_matches_reference_sql(shop, duck001, name):
     assert_same(df, duck001, reference_sql(name), ordered=ORDERED.get(name, False))
 
 
-def test_approximate_category_orders_stay_within_five_percent(shop):
-    exact = {r["category"]: r for r in analytics.category_sales(shop).collect()}
-    approx = {r["category"]: r for r in analytics.category_sales_approx(shop).collect()}
+@pytest.mark.parametrize("days", [{}, {"start": "2024-02-01", "end": "2024-06-30"}])
+def test_approximate_category_orders_stay_within_five_percent(shop, tmp_path, days):
+    analytics.category_sketches(shop).write.parquet(f"{tmp_path}/sketches")
+    sketches = shop.products.sparkSession.read.parquet(f"{tmp_path}/sketches")
+    exact = {r["category"]: r for r in analytics.category_sales(shop, **days).collect()}
+    approx = {r["category"]: r for r in analytics.category_sales_approx(sketches, **days).collect()}
     assert exact.keys() == approx.keys()
     for cat, e in exact.items():
         a = approx[cat]
