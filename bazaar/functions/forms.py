@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: Larger than any quantity that a table can hold.
+BEYOND = 1 << 62
+
+
 def is_object(body: Column) -> Column:
     """True when ``body`` is one complete JSON object (not an array, scalar or cut text)."""
     return F.json_object_keys(body).isNotNull() & F.rtrim(body).endswith("}")
@@ -46,9 +50,13 @@ def as_int(col: Column) -> Column:
 
 
 def leading_int(col: Column) -> Column:
-    """Leading signed integer after optional spaces (``"12abc"`` -> 12); NULL when none."""
+    """Leading signed integer after optional spaces (``"12abc"`` -> 12); NULL when none.
+
+    A number with more digits than a bigint holds gives a very large one, or a very small one if it is negative.
+    """
     digits = F.regexp_extract(col, r"^\s*([+-]?[0-9]+)", 1)
-    return F.when(digits != "", digits.try_cast("bigint"))
+    beyond = F.when(digits.startswith("-"), F.lit(-BEYOND)).otherwise(F.lit(BEYOND))
+    return F.when(digits != "", F.coalesce(digits.try_cast("bigint"), beyond))
 
 
 def leading_decimal(col: Column) -> Column:

@@ -35,7 +35,7 @@ def seller_dashboard(shop: Shop, recent: int = 5, page_size: int = 10, page: int
                .groupBy("shopkeeper_id")
                .agg(F.array_sort(F.collect_list(F.struct("rank", "p_id", "pname", "quantity", "price")))
                     .alias("recent_products")))
-    so = orders.seller_orders(shop)
+    so = orders.seller_order_rows(shop)
     newest = [F.col("created_at").desc_nulls_last(), F.asc("order_id")]
     order_page = _page(so, newest, page, page_size,
                        ["order_id", "overall_status", "created_at", "customer_name", "total_quantity",

@@ -120,7 +120,13 @@ def _seller_order_groups(shop: Shop, seller: str | None = None, status: str | No
 
 
 def seller_orders(shop: Shop, seller: str | None = None, status: str | None = None) -> DataFrame:
-    """One row per seller and order: header, buyer contact and the seller's own quantities and total.
+    """The rows of ``seller_order_rows``, newest first."""
+    return seller_order_rows(shop, seller, status).orderBy(
+        F.col("created_at").desc_nulls_last(), F.asc("order_id"), F.asc("shopkeeper_id"))
+
+
+def seller_order_rows(shop: Shop, seller: str | None = None, status: str | None = None) -> DataFrame:
+    """One row per seller and order, unsorted: header, buyer contact and the seller's own quantities and total.
 
     The status filter tests each **line's** status before grouping.  Orders
     without a header, or whose buyer row is missing, are left out.
@@ -134,8 +140,7 @@ def seller_orders(shop: Shop, seller: str | None = None, status: str | None = No
             .select("shopkeeper_id", "order_id", "overall_status", "payment_status", "created_at", "shipping_address",
                     "customer_name", "customer_email", "customer_mobile",
                     F.col("products_count").cast("bigint"), F.col("total_quantity").cast("bigint"),
-                    F.col("shopkeeper_total").cast("decimal(20,2)"))
-            .orderBy(F.col("created_at").desc_nulls_last(), F.asc("order_id"), F.asc("shopkeeper_id")))
+                    F.col("shopkeeper_total").cast("decimal(20,2)")))
 
 
 def search_seller_orders(orders: DataFrame, term: str = "") -> DataFrame:

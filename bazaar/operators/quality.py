@@ -66,6 +66,13 @@ def check_table(df: DataFrame, t: S.Table) -> DataFrame:
     parts = [_violations(df, t.name, key, _row_checks(t))]
     keys = [(key, "duplicate_key", [F.col(key)])] + [(name, "duplicate_unique", cols) for name, cols in _unique_keys(t)]
     for name, rule, cols in keys:
+        if rule == "duplicate_key":
+            # The repeated keys are the answer; there is no need to look for their rows.
+            repeated = df.groupBy(F.col(key).cast("string").alias("row_key")).agg(F.count("*").alias("n")).where(
+                "n > 1 and row_key is not null")
+            parts.append(repeated.select(F.lit(t.name).alias("table_name"), "row_key", F.lit(name).alias("column_name"),
+                                         F.lit(rule).alias("rule")))
+            continue
         names = [f"_k{i}" for i in range(len(cols))]
         keyed = df.select(F.col(key).cast("string").alias("row_key"), *[c.alias(n) for c, n in zip(cols, names)])
         nonnull = reduce(lambda a, b: a & b, [F.col(n).isNotNull() for n in names])

@@ -153,7 +153,7 @@ def seller_orders(spark: SparkSession, base: str, **options) -> DataFrame:
 
 
 def search_seller_orders(spark: SparkSession, base: str, term: str = "mar") -> DataFrame:
-    return orders.search_seller_orders(orders.seller_orders(_shop(spark, base)), term).select(
+    return orders.search_seller_orders(orders.seller_order_rows(_shop(spark, base)), term).select(
         "shopkeeper_id", "order_id")
 
 
@@ -162,7 +162,7 @@ def seller_order_detail(spark: SparkSession, base: str) -> DataFrame:
 
 
 def seller_next_actions(spark: SparkSession, base: str) -> DataFrame:
-    return orders.seller_next_actions(orders.seller_orders(_shop(spark, base)))
+    return orders.seller_next_actions(orders.seller_order_rows(_shop(spark, base)))
 
 
 def seller_dashboard(spark: SparkSession, base: str, **options) -> DataFrame:
@@ -222,8 +222,9 @@ def check_foreign_keys(spark: SparkSession, base: str) -> DataFrame:
     return quality.check_foreign_keys(_shop(spark, base))
 
 
-def snapshot_audit(spark: SparkSession, base: str) -> DataFrame:
-    return quality.snapshot_audit(_shop(spark, base))
+def snapshot_audit(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Also writes the violations, and each table's clean and flagged rows apart, to the new folder ``out``."""
+    return quality.write_audit(_shop(spark, base), out or scratch_folder(spark, "audit"))
 
 
 def order_total_reconciliation(spark: SparkSession, base: str) -> DataFrame:
@@ -273,8 +274,13 @@ def assign_ids(spark: SparkSession, base: str) -> DataFrame:
     return ingest.assign_ids(shop.order_headers, checkouts, "order", ["seq"], out="order_id")
 
 
-def request_log_parse(spark: SparkSession, base: str) -> DataFrame:
-    return ingest.request_log_parse(_shop(spark, base))
+def request_log_parse(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Also writes the typed requests of each kind, and those with a broken body, to the new folder ``out``."""
+    shop, folder = _shop(spark, base), out or scratch_folder(spark, "requests")
+    typed, quarantine = ingest.split_requests(shop)
+    for kind, rows in {**typed, "quarantine": quarantine}.items():
+        rows.write.parquet(f"{folder}/{kind}")
+    return ingest.request_log_parse(shop)
 
 
 def validate_listings(spark: SparkSession, base: str) -> DataFrame:
@@ -403,9 +409,11 @@ def cart_requests_apply(spark: SparkSession, base: str, out: str | None = None)
     return outcomes
 
 
-def merge_line_changes(spark: SparkSession, base: str) -> DataFrame:
-    shop = _shop(spark, base)
-    return line_feed.merge_line_changes(shop.shopkeeper_orders, shop.line_changes).drop("change_seq")
+def merge_line_changes(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Merges into the lines that an earlier run left in the folder ``out``, or else into the stored ones."""
+    shop, folder = _shop(spark, base), out or scratch_folder(spark, "merged-lines")
+    line_feed.write_merged_lines(shop.shopkeeper_orders, shop.line_changes, folder)
+    return line_feed.read_merged_lines(spark, folder).drop("change_seq")
 
 
 def checkout_admit(spark: SparkSession, base: str) -> DataFrame:

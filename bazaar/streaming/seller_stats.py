@@ -59,8 +59,8 @@ def write_merged_lines(lines: DataFrame, changes: DataFrame, path: str) -> int:
     """Merge ``changes`` into the last version written under ``path`` and return the highest applied seq.
 
     ``lines`` is where the first version starts; later calls go on from what was written.  Each change is compared with
-    its own line's ``change_seq``, so late rows count and repeated ones change nothing.  Each version is a new folder,
-    and ``<path>/applied`` (one JSON row) names the latest.
+    its own line's ``change_seq``, so late rows count and repeated ones change nothing.  Each version is a new folder
+    with a row in ``<path>/applied``, written last, so a run that breaks off leaves the version before it in place.
     """
     spark = lines.sparkSession
     base = path.rstrip("/")
@@ -76,7 +76,7 @@ def write_merged_lines(lines: DataFrame, changes: DataFrame, path: str) -> int:
     folder = f"{base}/lines-{version}"
     merge_line_changes(current, changes).write.mode("overwrite").parquet(folder)
     top = spark.read.parquet(folder).agg(F.coalesce(F.max("change_seq"), F.lit(-1))).first()[0]
-    spark.createDataFrame([(top, version, folder)], APPLIED).coalesce(1).write.mode("overwrite").json(f"{base}/applied")
+    spark.createDataFrame([(top, version, folder)], APPLIED).coalesce(1).write.mode("append").json(f"{base}/applied")
     return top
 
 
@@ -90,7 +90,7 @@ def read_merged_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def _last_version(spark: SparkSession, path: str) -> Row | None:
     try:
-        return spark.read.schema(APPLIED).json(path).first()
+        return spark.read.schema(APPLIED).json(path).orderBy(F.desc("version")).first()
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
