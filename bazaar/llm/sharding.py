@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructField, StructType
 
 from bazaar.llm.tables import numbered, stored
 from bazaar.session import scratch_folder
@@ -24,8 +25,9 @@ def write_shards(docs: DataFrame, path: str, shards: int = 16, seed: int = 0) ->
     """
     docs = docs.drop("shard", "slot")
     # Only small rows are ranked.  Whole rows then find their places by two hashes of all columns; equal rows share theirs.
-    values = [value for name in docs.columns for value in (docs[name].isNull(), docs[name].cast("string"))]
-    keys = ["_key", "_key2"]
+    values = [value for column in docs.schema for value in (docs[column.name].isNull(), _as_text(column))]
+    # Longer than any other column's name, so that they are new.
+    keys = [f"{max([*docs.columns, ''], key=len)}_key{k}" for k in (1, 2)]
     keyed = docs.withColumns({key: F.xxhash64(F.lit(k), *values) for k, key in enumerate(keys)})
     rows = stored(keyed.select("doc_id", "source", F.octet_length("text").cast("long").alias("size"),
                                F.xxhash64(F.lit(seed), "doc_id").alias("draw"), *keys), "shard-rows")
@@ -49,6 +51,13 @@ def write_shards(docs: DataFrame, path: str, shards: int = 16, seed: int = 0) ->
     return docs.sparkSession.read.schema(placed.schema).parquet(path)
 
 
+def _as_text(column: StructField) -> Column:
+    """A text for each value of the column, different for different values."""
+    if isinstance(column.dataType, (ArrayType, MapType, StructType)):
+        return F.to_json(F.col(f"`{column.name}`"), {"ignoreNullFields": "false"})
+    return F.col(f"`{column.name}`").cast("string")
+
+
 def interleave(docs: DataFrame, shards: int = 16, seed: int = 0) -> DataFrame:
     """The rows of ``docs`` in shards in a new shared folder; see ``write_shards``."""
     return write_shards(docs, scratch_folder(docs.sparkSession, "shards"), shards, seed)

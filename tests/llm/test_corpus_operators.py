@@ -137,6 +137,16 @@ def test_shards_hold_whole_rows_in_slot_order(spark, tmp_path, monkeypatch):
     assert sharding.interleave(docs.limit(0)).count() == 0
 
 
+def test_shards_keep_values_that_look_alike(spark):
+    # Made-up rows that differ only in how their lists are cut, and a column named like an inner one.
+    tags = [["a, b"], ["a", "b"], [None], ["null"], [], None, ["a", None], [None, "a"], ['a", "b']]
+    rows = [(1, "text", "x", value, "k") for value in tags]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, tags array<string>, _key string")
+    found = sharding.interleave(docs, 2)
+    assert found.columns == [*docs.columns, "slot", "shard"]
+    assert sorted(repr(tuple(r)[:5]) for r in found.collect()) == sorted(map(repr, rows))
+
+
 def test_neighbours_equal_brute_force(spark):
     rng = np.random.default_rng(0)
     vectors = [rng.normal(size=4).round(1).tolist() for _ in range(60)] + [[1.0, 0.0, 0.0, 0.0]] * 30
