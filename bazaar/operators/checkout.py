@@ -111,13 +111,13 @@ def _short_lines(refused: DataFrame, lines: DataFrame, sold: DataFrame) -> DataF
         "seq", "product_id", (F.col("stock") - F.col("_sold")).alias("available"), F.col("quantity").alias("requested"))
 
 
-def admit(shop: Shop) -> tuple[DataFrame, DataFrame]:
-    """Decide every checkout request: (requests with ``outcome``, cart lines of placed requests).
+def admit(shop: Shop) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Decide every checkout request: (requests with ``outcome``, cart lines of placed requests, what was short).
 
     Outcomes: bad_request, missing_address, empty_cart, insufficient_stock,
-    placed.  For insufficient_stock, ``product_id`` is the smallest product
-    that does not fit, ``available`` its stock less earlier placed units, and
-    ``requested`` the cart quantity.
+    placed.  For each request with insufficient_stock, the last frame has the
+    smallest product that does not fit (``product_id``), ``available``, its
+    stock less earlier placed units, and ``requested``, the cart quantity.
     """
     r, lines = _static(shop)
     lines = cut_lineage(lines)
@@ -132,22 +132,21 @@ def admit(shop: Shop) -> tuple[DataFrame, DataFrame]:
                .when(F.col("state") == "R", "insufficient_stock")
                .when(F.col("seq") == F.col("_first"), "placed")
                .otherwise("empty_cart"))
-    decided = r.join(first, "customer_id", "left").select(
-        "seq", "ts", "customer_id", "shipping_address", outcome.alias("outcome"))
+    decided = cut_lineage(r.join(first, "customer_id", "left").select(
+        "seq", "ts", "customer_id", "shipping_address", outcome.alias("outcome")))
     states = lines.join(req.select("seq", "state"), "seq")
     placed = states.filter(F.col("state") == "P").drop("state")
     sold = placed.groupBy("product_id", "seq").agg(F.sum("quantity").cast("bigint").alias("units"))
     short = _short_lines(decided.filter(F.col("outcome") == "insufficient_stock"),
                          states.filter(F.col("state") == "R").drop("seq", "state"), sold)
-    out = decided.join(short, "seq", "left").select(
-        *decided.columns, "product_id", F.col("available").cast("bigint").alias("available"),
-        F.col("requested").cast("int").alias("requested"))
-    return out, placed
+    return decided, placed, short
 
 
 def checkout_admit(shop: Shop) -> DataFrame:
-    out, _ = admit(shop)
-    return out.select("seq", "outcome", "product_id", "available", "requested")
+    out, _, short = admit(shop)
+    return out.join(short, "seq", "left").select(
+        "seq", "outcome", "product_id", F.col("available").cast("bigint").alias("available"),
+        F.col("requested").cast("int").alias("requested"))
 
 
 def checkout(shop: Shop, with_tables: bool = True) -> tuple[DataFrame, DataFrame, Shop | None]:
@@ -160,11 +159,12 @@ def checkout(shop: Shop, with_tables: bool = True) -> tuple[DataFrame, DataFrame
     logged per order.  ``with_tables=False`` skips building the new snapshot
     (whose id numbering cuts lineage eagerly) when only outcomes are wanted.
     """
-    out, placed = admit(shop)
+    out, placed, _ = admit(shop)
     orders = assign_ids(shop.order_headers, out.filter(F.col("outcome") == "placed").select(
         "seq", "ts", "customer_id", "shipping_address"), "order", ["seq"], out="order_id")
     net = net_price("price", "discount")
-    priced = (placed.join(orders.select("seq", "order_id", "ts"), "seq")
+    # The outcomes and six tables read the priced lines.
+    priced = cut_lineage(placed.join(orders.select("seq", "order_id", "ts"), "seq")
               .select("seq", "ts", "order_id", "product_id", "customer_id", "shopkeeper_id", "quantity",
                       (net * F.col("quantity")).alias("_amount"),
                       cents(net).alias("unit_price"), cents(net * F.col("quantity")).alias("subtotal")))
