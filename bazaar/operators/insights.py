@@ -44,8 +44,8 @@ def bought_together(shop: Shop, chunk: int = CHUNK) -> DataFrame:
 def linked_accounts(shop: Shop) -> DataFrame:
     """Accounts that share an email or phone number, directly or through other accounts, with their group.
 
-    Emails compare without case and outer spaces, phone numbers by their last ten digits.  Accounts with the same email or number are
-    linked to the first of them only, so a number that many share makes no more links than it has accounts.
+    Emails compare without case and outer spaces, phone numbers by their last ten digits.  Accounts with the same email or
+    number are linked to the first of them only, so a number that many share makes no more links than it has accounts.
     """
     tables = (("admin", shop.admins), ("customer", shop.customers), ("shopkeeper", shop.shopkeepers))
     accounts = reduce(DataFrame.union, [table.select(F.lit(role).alias("role"), "id", "email", "mobile") for role, table in tables])
@@ -70,8 +70,8 @@ def linked_accounts(shop: Shop) -> DataFrame:
 def fulfilment_times(shop: Shop) -> DataFrame:
     """Per seller and status, how many hours after the order it was reached: median, 90th percentile and longest.
 
-    A status counts from the first event that an admin or the seller logged.  Percentiles are exact values that occur.  They come from
-    running counts over split ranges of time, so a seller with a large share of all orders is spread over many tasks.
+    A status counts from the first event that an admin or the seller logged.  Percentiles are exact values that occur.  They
+    come from running counts over split ranges of time, so a seller with a large share of all orders is spread over many tasks.
     """
     placed = shop.order_headers.select("order_id", F.col("created_at").alias("placed_at"))
     orders = shop.shopkeeper_orders.select("shopkeeper_id", "order_id").distinct().join(placed, "order_id")
