@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaar.llm.tables import stored
@@ -110,8 +110,8 @@ def hard_negatives(rows: DataFrame, is_anchor: Column, positives: int = 5, negat
     labels whose score is ``low`` to ``high`` per cent of the positive's.
 
     ``rows`` has vec_id, embedding and label.  A score is the inner product with the anchor of vectors scaled to whole
-    numbers.  Higher scores come first, ties go to the smaller id, and ``rank`` counts from 1.  Rows with a null label, id or vector, or
-    with a null or non-finite component, take no part.  Of repeated ids the smallest row counts.  Only vectors of one
+    numbers.  Higher scores come first, ties go to the smaller id, and ``rank`` counts from 1.  Rows with a null label, id or
+    vector, or with a null or non-finite component, take no part.  Of repeated ids the smallest row counts.  Only vectors of one
     length are compared.  Anchors without a positive, and positives without a negative in their window, give no rows.
     """
     vectors = stored(whole_vectors(rows, is_anchor), "vectors")
