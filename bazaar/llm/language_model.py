@@ -1,19 +1,18 @@
 """Language-model scoring with a Katz backoff model learnt from the corpus.
 
-Tokens are words with A-Z lower-cased, one start before and one end after each text.  The model knows every word and every
-pair of neighbouring words of the corpus.  A pair that occurs in the corpus has its Good-Turing discounted share of what
-follows its first word.  Any other word gets its own probability times the first word's backoff weight, which hands out
-exactly what the discounts have left over.
-
-So the log probability of a text is a sum over its words and its pairs.  Executors hold the most frequent words and pairs;
-the others are looked up by a join, in which no key has many rows.
+Tokens are words with A-Z lower-cased, one start before and one end after each text.  An n-gram that the model has seen has
+its Good-Turing discounted share of what follows its first words.  Any other word is scored with one word of context less,
+times the backoff weight of the longer context, which hands out exactly what the discounts have left over.
+
+The corpus is cut into chunks of whole texts.  Every chunk sends its distinct n-grams to hash partitions, which add up the
+counts and answer in the same order.  In the same way chunks find the sums behind the backoff weights, for those contexts
+that more than one of them has.  After that each chunk has all that its own texts need, so there is no table of the whole
+model that anything must hold, and a frequent n-gram is one row per chunk.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,65 +23,186 @@ from bazaar.llm.arrays import in_slices, starts_of, text_sizes
 from bazaar.llm.hashing import word_hashes
 from bazaar.llm.tables import stored
 
-#: Stand for the start and the end of a text.  Words and the end are negative numbers, pairs and the start are not, so that
-#: one table can hold all of them.
-START, END = np.int64(0), np.int64(-1)
-#: Added to each count, also to that of the one place for all unseen words.
+#: Stands for the end of a text.  Words have their highest bit set.
+END = np.int64(-1)
+#: Words in the longest n-grams.
+ORDER = 3
+#: Added to each count of a word, also to that of the one place for all unseen words.
 EXTRA = 0.1
 #: Counts up to here are discounted.
 RARE = 5
-#: Words with at least this share of all tokens, a million at most, are sent to all executors while learning.
-SHARE = 1e-6
-#: Most frequent words and pairs that executors hold while scoring; the others are looked up in the table.
-IN_MEMORY = 1 << 21
-#: Bytes of text to count at once.
-CHUNK = 1 << 24
-#: Of two words that follow each other.  Words have their highest bit set, so that shifting it out loses nothing.
-PAIR = "(first ^ shiftleft(second, 1)) & 9223372036854775807"
+#: Bytes of text in a chunk; a longer text is a chunk of its own.
+CHUNK = 1 << 23
+#: The lowest bits of an n-gram's key tell its length less one; STARTS marks contexts of nothing but starts.
+KIND, STARTS = np.uint64(7), 7
+#: Bytes of a key that are sent.  The partition stands for its highest bits.
+SENT = 6
+
+_CHUNKS = "chunk bigint, doc_ids array<bigint>, learnt array<boolean>, sizes array<int>, words binary, places binary"
+_ASKED = "bucket int, chunk bigint, keys binary, numbers binary"
+_ANSWERS = "bucket int, chunk bigint, sums boolean, numbers binary, totals array<bigint>"
 
 
 def tokens(text: str | None) -> np.ndarray:
     return np.append((word_hashes(text) | np.uint64(1 << 63)).view(np.int64), END)
 
 
-def _joined(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The tokens of all texts in one array, how many each text has, and the places of first tokens."""
-    parts = [tokens(text) for text in texts]
-    sizes = np.array([len(part) for part in parts])
-    return np.concatenate(parts), sizes, starts_of(sizes)
-
+def _chunks(docs: DataFrame) -> DataFrame:
+    """Texts as places in a list of the chunk's distinct words, frequent ones first."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
 
-def _before(found: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-    """The token before each one."""
-    previous = np.r_[START, found[:-1]]
-    previous[firsts] = START
-    return previous
+        chunk = TaskContext.get().partitionId() << 33
+        for batch in batches:
+            for rows in in_slices(batch, text_sizes(batch), CHUNK):
+                found = [tokens(text) for text in rows["text"].to_pylist()]
+                words, places, times = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
+                order = np.argsort(-times, kind="stable")
+                rank = np.empty(len(order), np.int32)
+                rank[order] = np.arange(len(order), dtype=np.int32)
+                yield pa.RecordBatch.from_pylist([{
+                    "chunk": chunk, "doc_ids": rows["doc_id"].to_pylist(), "learnt": rows["learnt"].to_pylist(),
+                    "sizes": [len(part) for part in found], "words": words[order].tobytes(),
+                    "places": rank[places].tobytes()}], schema=pa.schema([
+                        ("chunk", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("learnt", pa.list_(pa.bool_())),
+                        ("sizes", pa.list_(pa.int32())), ("words", pa.binary()), ("places", pa.binary())]))
+                chunk += 1
+
+    return docs.mapInArrow(pack, _CHUNKS)
+
+
+def _mixed(context: np.ndarray, word: np.ndarray, kind: int) -> np.ndarray:
+    """Keys of the n-grams of ``kind + 1`` words that end with ``word`` after ``context``."""
+    key = (context * np.uint64(0x9E3779B97F4A7C15)) ^ word
+    key = (key ^ (key >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+    key ^= key >> np.uint64(29)
+    return (key & ~KIND) | np.uint64(kind)
+
+
+class Chunk:
+    """The n-grams of a chunk's texts.
+
+    ``keys`` are the distinct ones, ascending.  For each token, ``grams[k]`` is the place there of the n-gram of ``k + 1``
+    words that ends with it, and ``contexts[k]`` that of the ``k`` words before it.
+    """
 
+    def __init__(self, row: dict, order: int):
+        self.doc_ids = row["doc_ids"]
+        sizes = np.array(row["sizes"], np.int64)
+        self.firsts = starts_of(sizes)
+        learnt = np.array(row["learnt"], bool)
+        self.learnt = np.repeat(learnt, sizes)
+        found = np.frombuffer(row["words"], np.uint64)[np.frombuffer(row["places"], np.int32)]
+        starts = _mixed(np.arange(1, order, dtype=np.uint64), np.uint64(0), STARTS)
+        grams, context = [], np.zeros(len(found), np.uint64)
+        for k in range(order):
+            grams.append(_mixed(context, found, k))
+            if k + 1 < order:
+                context = np.r_[starts[k], grams[k][:-1]]
+                context[self.firsts] = starts[k]
+        self.keys, at = np.unique(np.concatenate([*grams, starts]), return_inverse=True)
+        self.grams = at[:order * len(found)].reshape(order, -1)
+        self.contexts = [None]
+        for k in range(order - 1):
+            before = np.r_[0, self.grams[k][:-1]]
+            before[self.firsts] = at[order * len(found) + k]
+            self.contexts.append(before)
+        self.counts = np.bincount(self.grams[:, self.learnt].ravel(), minlength=len(self.keys))
+        self.counts[at[order * len(found):]] = learnt.sum()
+
+    def backoff_sums(self, times: np.ndarray, plain: np.ndarray, discount: np.ndarray) -> np.ndarray:
+        """Of each n-gram as a context, summed over the words that follow it here: their discounted counts, and their
+        probabilities with one word of context less.
+
+        ``times`` are the counts of ``keys`` in the corpus and ``plain`` the probabilities of the tokens by themselves.  A
+        word that follows n times adds an n-th of its probability each time.
+        """
+        sums = np.zeros((2, len(self.keys)))
+        shorter = plain[self.learnt]
+        for k in range(1, len(self.grams)):
+            context, n = self.contexts[k][self.learnt], times[self.grams[k][self.learnt]]
+            kept = discount[k][np.minimum(n, RARE + 1)]
+            sums[0] += np.bincount(context, kept, len(self.keys))
+            sums[1] += np.bincount(context, shorter / n, len(self.keys))
+            shorter = kept * n / times[context]
+        return sums
+
+    def probabilities(self, times: np.ndarray, plain: np.ndarray, discount: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        """Of every token, after the words before it: from single words up to the longest n-grams."""
+        result, scale = plain, 1.0
+        for k in range(1, len(self.grams)):
+            context, n = self.contexts[k], times[self.grams[k]]
+            follows = times[context]
+            with np.errstate(divide="ignore", invalid="ignore"):
+                taken = sums[0][context] / follows
+                # The sums leave out the scale of the shorter context, which is the same for all that follows.
+                covered = sums[1][context] * scale
+                # A context after which nothing is left over gives half an occurrence to all others.
+                scale = np.where(taken > 1 - 1e-9, (follows - 0.5) / follows, 1.0)
+                seen = scale * discount[k][np.minimum(n, RARE + 1)] * n / follows
+                unseen = result * (1 - taken * scale) / np.maximum(1 - covered, 1e-300)
+            result = np.where(follows == 0, result, np.where(n > 0, seen, unseen))
+        return result
+
+
+def _ask(chunk: int, keys: np.ndarray, numbers: np.ndarray, bits: int) -> pa.Table:
+    """One row for each hash partition with its part of the ascending ``keys`` and of their ``numbers``."""
+    edges = np.searchsorted(keys >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
+    sent = np.ascontiguousarray(keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :SENT])
+    used = np.flatnonzero(np.diff(edges))
+    parts = [slice(edges[b], edges[b + 1]) for b in used]
+    return pa.table([pa.array(used, pa.int32()), pa.array([chunk] * len(used), pa.int64()),
+                     pa.array([sent[part].tobytes() for part in parts], pa.binary()),
+                     pa.array([numbers[part].tobytes() for part in parts], pa.binary())],
+                    names=["bucket", "chunk", "keys", "numbers"])
+
+
+def _asked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """The distinct keys of a hash partition, the place of each one that was sent, and where each chunk's part ends."""
+    parts = [np.frombuffer(x, np.uint8).reshape(-1, SENT) for x in rows["keys"].to_pylist()]
+    keys = np.zeros((sum(map(len, parts)), 8), np.uint8)
+    keys[:, :SENT] = np.concatenate(parts)
+    return *np.unique(keys.view("<u8").ravel(), return_inverse=True), np.cumsum([len(part) for part in parts])[:-1]
+
+
+def _answer(rows: pa.Table, numbers: np.ndarray, ends: list[int], sums: bool, totals: list | None = None) -> pa.Table:
+    n = len(rows)
+    return pa.table([rows["bucket"], rows["chunk"], pa.array([sums] * n),
+                     pa.array([part.tobytes() for part in np.split(numbers, ends)], pa.binary()),
+                     pa.array([totals] + [None] * (n - 1), pa.list_(pa.int64()))],
+                    names=["bucket", "chunk", "sums", "numbers", "totals"])
+
+
+def _count(rows: pa.Table) -> pa.Table:
+    """Answer with twice the count of each n-gram, plus one if several chunks have it.
+
+    The first row also has totals: of all words, then of each length of n-grams how many occur once, twice and so on.
+    """
+    keys, at, ends = _asked(rows)
+    counts = np.bincount(at, np.concatenate([np.frombuffer(x, np.int64) for x in rows["numbers"].to_pylist()]))
+    counts = counts.astype(np.int64)
+    kind = (keys & KIND).astype(np.int64)
+    totals = np.bincount((RARE + 3) * kind + np.minimum(counts, RARE + 2), minlength=8 * (RARE + 3))
+    return _answer(rows, (2 * counts + (np.bincount(at) > 1))[at], ends, False, [int(counts[kind == 0].sum()), *totals.tolist()])
 
-def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """The same as PAIR."""
-    return (first ^ (second << 1)) & np.int64((1 << 63) - 1)
 
+def _add(rows: pa.Table) -> pa.Table:
+    """Answer with both sums of each context."""
+    _, at, ends = _asked(rows)
+    numbers = np.concatenate([np.frombuffer(x).reshape(-1, 2) for x in rows["numbers"].to_pylist()])
+    return _answer(rows, np.stack([np.bincount(at, part) for part in numbers.T], 1)[at], ends, True)
 
-def _pair_counts(docs: DataFrame) -> DataFrame:
-    """How often each token ``second`` follows each token ``first`` in all texts."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in in_slices(batch, text_sizes(batch), CHUNK):
-                found, _, firsts = _joined(rows["text"].to_pylist())
-                previous = _before(found, firsts)
-                _, at, times = np.unique(pair_keys(previous, found), return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(previous[at]), pa.array(found[at]), pa.array(times)], names=["first", "second", "n"])
 
-    return docs.select("text").mapInArrow(count, "first bigint, second bigint, n bigint").groupBy("first", "second").agg(
-        F.sum("n").alias("n"))
+def _answers(rows: pa.Table, sums: bool, dtype: type) -> np.ndarray:
+    """What all hash partitions have answered to a chunk, in the order of its keys."""
+    found = sorted((row["bucket"], row["numbers"]) for row in rows.to_pylist() if row["sums"] == sums)
+    return np.frombuffer(b"".join(numbers for _, numbers in found), dtype)
 
 
 def discounts(counts_of_counts: dict[int, int]) -> np.ndarray:
-    """Katz's discount of each count from 0 to RARE, then 1; from how many pairs occur once, twice and so on.
+    """Katz's discount of each count from 0 to RARE, then 1; from how many n-grams occur once, twice and so on.
 
-    Where a small corpus gives no usable Good-Turing estimate, half an occurrence is taken off each pair instead.
+    Where a small corpus gives no usable Good-Turing estimate, half an occurrence is taken off each n-gram instead.
     """
     n = np.array([counts_of_counts.get(r, 0) for r in range(RARE + 2)], float)
     r = np.arange(1, RARE + 1)
@@ -94,156 +214,70 @@ def discounts(counts_of_counts: dict[int, int]) -> np.ndarray:
     return np.concatenate([[1.0], np.where(usable, discount, 1 - 0.5 / r), [1.0]])
 
 
-def _counts_of_counts(counts: DataFrame) -> dict[int, int]:
-    """How many keys occur once, twice and so on; counts above 64 are rounded down to a power of two."""
-    level = F.when(F.col("n") <= 64, F.col("n")).otherwise(F.pow(F.lit(2), F.length(F.bin("n")) - 1).cast("long"))
-    return {row["level"]: row["keys"] for row in
-            counts.groupBy(level.alias("level")).agg(F.count("*").alias("keys")).collect()}
-
+def score_texts(docs: DataFrame, learnt: Column, order: int = ORDER) -> DataFrame:
+    """Per row ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
-@dataclass(frozen=True)
-class Model:
-    """What each word and pair adds to the log10 probability of a text.
+    The model learns from the rows for which ``learnt`` is true, and knows n-grams of up to ``order`` words, seven at most.
+    ``n_known`` counts the tokens that it has seen, ``train_tokens`` all that it has learnt from.  Both scores are log10
+    probabilities of the whole text: of its words one by one, and by the Katz model.
 
-    ``single`` is for the words one by one, ``katz`` for the Katz model, where a word also brings the backoff weight for what
-    follows it.  Every executor has the most frequent ones; ``others`` is the table of all others.
+    A null text counts as empty, and so has only its end.  Repeated rows and rows without a doc_id are scored and learnt from
+    one by one.  If there is nothing to learn from, all words are equally unlikely.
     """
+    chunks = stored(_chunks(docs.select("doc_id", "text", F.coalesce(learnt, F.lit(False)).alias("learnt"))), "chunks",
+                    compression="zstd")
+    # About half as many n-grams in a partition as in a chunk.
+    bits = max(chunks.count() * 2 - 1, 1).bit_length()
 
-    others: DataFrame | None
-    total: int
-    distinct: int
-    keys: np.ndarray  # ascending
-    single: np.ndarray
-    katz: np.ndarray
-
-    def places(self, keys: np.ndarray) -> np.ndarray:
-        """Where each key is in memory, -1 for others."""
-        if not len(self.keys):
-            return np.full(len(keys), -1)
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[at] == keys, at, -1)
-
-    def parts(self, found: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The start, words and pairs of all texts, the place of each in memory, and the number of its text."""
-        text = np.zeros(len(found), np.int64)
-        text[firsts[1:]] = 1
-        text = np.cumsum(text)
-        keys = np.r_[np.full(len(firsts), START), found, pair_keys(_before(found, firsts), found)]
-        return keys, self.places(keys), np.r_[np.arange(len(firsts)), text, text]
-
-    def score(self, found: np.ndarray, firsts: np.ndarray = np.zeros(1, int)) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Of each text: known words, and log10 of the plain and the Katz probability, as far as in memory."""
-        keys, places, text = self.parts(found, firsts)
-        held = places >= 0
-        keys, places, text = keys[held], places[held], text[held]
-        known = np.bincount(text[keys < 0], minlength=len(firsts))
-        return known, *(np.bincount(text, values[places], len(firsts)).astype(float) for values in (self.single, self.katz))
-
-
-def log_probability(count, total: int, distinct: int):
-    """log10 of a word's own probability."""
-    return np.log10((count + EXTRA) / (total + EXTRA * (distinct + 1)))
-
-
-def _looked_up(rows: DataFrame, column: str, words: DataFrame, often: float) -> DataFrame:
-    """Add to ``rows`` what ``words`` has about the word in ``column``.
-
-    Words that occur at least ``often`` times are sent to all executors, so that no task gets all rows of one of them.
-    """
-    words = words.withColumnRenamed("key", column)
-    frequent = F.broadcast(words.where(F.col("times") >= often).drop("times"))
-    rare = words.where(F.col("times") < often).drop("times")
-    others = rows.join(F.broadcast(frequent.select(column)), column, "left_anti")
-    return rows.join(frequent, column).unionByName(others.join(rare, column))
-
-
-def learn(docs: DataFrame, share: float = SHARE, in_memory: int = IN_MEMORY) -> Model:
-    """Learn from all texts of ``docs``; a null text counts as empty, and an empty table gives a model without words.
-
-    ``share`` says which words are sent to all executors while learning, and ``in_memory`` how many words and pairs they hold
-    while scoring.  Neither changes a score.
-    """
-    seen = stored(_pair_counts(docs), "pair-counts")
-    # Every token is the second of one pair.
-    words = stored(seen.groupBy(F.col("second").alias("key")).agg(F.sum("n").alias("times")), "word-counts")
-    total, distinct = words.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
-    often = share * total
-    words = words.withColumn("log_word", F.log10((F.col("times") + EXTRA) / (total + EXTRA * (distinct + 1))))
-    pairs = stored(_looked_up(seen, "second", words, often).select(
-        "first", F.expr(PAIR).alias("key"), "n", "log_word"), "pairs")
-
-    types = _counts_of_counts(seen)
-    discount = F.array(*(F.lit(float(d)) for d in discounts(types)))
-    discounted = F.col("n") * F.element_at(discount, F.least("n", F.lit(RARE + 1)).cast("int") + 1)
-    taken = F.col("taken") / F.col("follows")
-    # A word after which nothing is left over gives half an occurrence to all others.
-    scale = F.when(taken > 1 - 1e-9, (F.col("follows") - 0.5) / F.col("follows")).otherwise(1.0)
-    firsts = pairs.groupBy(F.col("first").alias("key")).agg(
-        F.sum("n").alias("follows"), F.sum(discounted).alias("taken"), F.sum(F.pow(F.lit(10.0), "log_word")).alias("covered")
-    ).withColumn("log_backoff", F.log10((1 - taken * scale) / F.greatest(1 - F.col("covered"), F.lit(1e-300))))
-    # The start is no word of its own, and nothing follows the end.
-    words = stored(words.join(firsts, "key", "full").select(
-        "key", F.coalesce("times", "follows").alias("times"), F.coalesce("log_word", F.lit(0.0)).alias("log_word"),
-        F.coalesce("log_backoff", F.lit(0.0)).alias("log_backoff"),
-        # What turns a pair's discounted count into how much likelier it is than by backing off to the second word.
-        (F.log10(scale / F.col("follows")) - F.col("log_backoff")).alias("log_first")), "words")
-
-    gains = _looked_up(pairs, "first", words.select("key", "times", "log_first"), often).select(
-        "key", "n", F.lit(0.0).alias("single"), (F.log10(discounted) + F.col("log_first") - F.col("log_word")).alias("katz"))
-    values = gains.unionByName(words.select(
-        "key", F.col("times").alias("n"), F.col("log_word").alias("single"),
-        (F.col("log_word") + F.col("log_backoff")).alias("katz")))
-    types = Counter(types) + Counter(_counts_of_counts(words.withColumnRenamed("times", "n")))
-    levels = sorted(types, reverse=True)
-    fits = [n for n, held in zip(levels, np.cumsum([types[n] for n in levels])) if held <= in_memory]
-    least = min(fits, default=1 << 62)
-    held = values.where(F.col("n") >= least).select("key", "single", "katz").toArrow()
-    order = np.argsort(held["key"].to_numpy())
-    return Model(values.where(F.col("n") < least).drop("n"), total, distinct,
-                 *(held[name].to_numpy()[order] for name in held.column_names))
-
-
-def score_texts(docs: DataFrame, model: Model) -> DataFrame:
-    """Per document ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
-
-    ``n_known`` counts the tokens that the model has seen.  Both scores are log10 probabilities of the whole text: of its
-    words one by one, and by the Katz model.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(replace(model, others=None))
-    keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("doc_key"))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in in_slices(batch, text_sizes(batch), CHUNK):
-                found, sizes, firsts = _joined(rows["text"].to_pylist())
-                yield pa.RecordBatch.from_arrays(
-                    [rows["doc_id"], rows["doc_key"], *map(pa.array, (sizes, *shared.value.score(found, firsts)))],
-                    names=["doc_id", "doc_key", "n_tokens", "known", "base", "katz"])
-
-    def not_held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in in_slices(batch, text_sizes(batch), CHUNK):
-                found, _, firsts = _joined(rows["text"].to_pylist())
-                keys, places, text = shared.value.parts(found, firsts)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(rows["doc_key"].to_numpy()[text[places < 0]]), pa.array(keys[places < 0])],
-                    names=["doc_key", "key"])
-
-    scored = keyed.mapInArrow(score, "doc_id bigint, doc_key bigint, n_tokens bigint, known bigint, base double, katz double")
-    asked = keyed.select("doc_key", "text").mapInArrow(not_held, "doc_key bigint, key bigint")
-    word = F.col("key") < 0
-    unseen = F.when(word, float(log_probability(0, model.total, model.distinct))).otherwise(0.0)
-    rest = asked.join(model.others, "key", "left").groupBy("doc_key").agg(
-        F.count_if(word & F.col("single").isNotNull()).alias("seen"), F.sum(F.coalesce("single", unseen)).alias("single"),
-        F.sum(F.coalesce("katz", unseen)).alias("gain"))
-    # Equal rows share a key; each has its share of the sums.
-    copies = keyed.groupBy("doc_key").agg(F.count("*").alias("copies"))
-    rest = rest.join(copies, "doc_key").select(
-        "doc_key", F.expr("seen div copies").alias("seen"), (F.col("single") / F.col("copies")).alias("single"),
-        (F.col("gain") / F.col("copies")).alias("gain"))
-    return scored.join(rest, "doc_key", "left").na.fill(0, ["seen", "single", "gain"]).select(
-        "doc_id", "n_tokens", (F.col("known") + F.col("seen")).alias("n_known"),
-        (F.col("base") + F.col("single")).alias("base_score"), (F.col("katz") + F.col("gain")).alias("score"))
+            for i in range(len(batch)):
+                row = batch.slice(i, 1).to_pylist()[0]
+                chunk = Chunk(row, order)
+                yield from _ask(row["chunk"], chunk.keys, chunk.counts, bits).to_batches()
+
+    counts = stored(chunks.mapInArrow(count, _ASKED).groupBy("bucket").applyInArrow(_count, _ANSWERS), "counts",
+                    compression="zstd")
+    totals = counts.where("totals is not null").select(F.posexplode("totals").alias("place", "n"))
+    totals = {row["place"]: row["n"] for row in totals.groupBy("place").agg(F.sum("n").alias("n")).collect()}
+    total = totals.get(0, 0)
+    types = [[totals.get(1 + (RARE + 3) * k + r, 0) for r in range(RARE + 3)] for k in range(order)]
+    distinct = sum(types[0][1:])
+    discount = [discounts(dict(enumerate(n))) for n in types]
+
+    def prepared(rows: pa.Table, answers: pa.Table) -> tuple:
+        chunk = Chunk(rows.to_pylist()[0], order)
+        answer = _answers(answers, False, np.int64)
+        times = answer >> 1
+        plain = (times[chunk.grams[0]] + EXTRA) / (total + EXTRA * (distinct + 1))
+        sums = chunk.backoff_sums(times, plain, discount)
+        # Only contexts of the corpus that other chunks have as well need an answer.
+        asked = np.zeros(len(times), bool)
+        for context in chunk.contexts[1:]:
+            asked[context] = True
+        return chunk, times, plain, sums, np.flatnonzero(asked & (answer & 1 == 1) & (times > 0))
+
+    def ask_sums(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        chunk, _, _, sums, asked = prepared(rows, answers)
+        return _ask(rows["chunk"][0].as_py(), chunk.keys[asked], np.ascontiguousarray(sums[:, asked].T), bits)
+
+    def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        chunk, times, plain, sums, asked = prepared(rows, answers)
+        sums[:, asked] = _answers(answers, True, float).reshape(-1, 2).T
+        katz = chunk.probabilities(times, plain, discount, sums)
+        known = (times[chunk.grams[0]] > 0).astype(np.int64)
+        add = lambda values: pa.array(np.add.reduceat(values, chunk.firsts))
+        return pa.table([pa.array(chunk.doc_ids, pa.int64()), add(np.ones(len(known), np.int64)), add(known),
+                         pa.array([total] * len(chunk.firsts), pa.int64()), add(np.log10(plain)), add(np.log10(katz))],
+                        names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    def with_answers(answers: DataFrame):
+        return chunks.groupBy("chunk").cogroup(answers.drop("totals").groupBy("chunk"))
+
+    sums = stored(with_answers(counts).applyInArrow(ask_sums, _ASKED).groupBy("bucket").applyInArrow(_add, _ANSWERS), "sums",
+                  compression="zstd")
+    return with_answers(counts.unionAll(sums)).applyInArrow(
+        score, "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
 
 
 def held_out(doc_id: Column, folds: int = 10) -> Column:
@@ -254,7 +288,5 @@ def held_out(doc_id: Column, folds: int = 10) -> Column:
 def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Score all documents with a model of those that are not held out."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    model = learn(docs.where(~held_out(F.col("doc_id"))))
-    return score_texts(docs, model).withColumns(
-        {"held_out": held_out(F.col("doc_id")), "train_tokens": F.lit(model.total).cast("long")}).select(
+    return score_texts(docs, ~held_out(F.col("doc_id"))).withColumn("held_out", held_out(F.col("doc_id"))).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

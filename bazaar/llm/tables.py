@@ -11,10 +11,13 @@ from bazaar.session import scratch_folder
 ROW_BITS = 33
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new shared folder and read it back: cuts the lineage and survives lost executors."""
+def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
+    """Write ``df`` to a new shared folder and read it back: cuts the lineage and survives lost executors.
+
+    ``options`` are those of Spark's Parquet writer.
+    """
     path = scratch_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -1,11 +1,15 @@
 """Chat formatting, BPE, token files and language model against direct computations on small rows."""
 
 import hashlib
+import math
 import os
+import random
 import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from bazaar.llm import bpe, chat, language_model, token_files
 
@@ -85,52 +89,86 @@ def test_conversations_read_back(spark):
     assert merged.formatted == "<turn>user<text>a<part>a<part>b</turn>"
 
 
-def test_language_model_is_a_distribution(spark):
-    texts = ["a b a c", "a b b", "c a b", None, "a a a b d e f", "b"] * 3
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
-    model = language_model.learn(docs)
-    words = sorted({w for text in texts for w in language_model.tokens(text).tolist()})
-    unseen = language_model.log_probability(0, model.total, model.distinct)
-
-    def backoff(word):
-        """What a word brings for the next one."""
-        place = model.places(np.array([word]))[0]
-        return model.katz[place] - model.single[place] if place >= 0 else 0
-
-    def score(found):
-        return model.score(found)[2] - backoff(found[-1])
-
-    for context in ("a", "b", "a b", "never seen"):
-        before = language_model.tokens(context)[:-1]
-        chance = sum(10 ** (score(np.append(before, w)) - score(before)) for w in words)
-        assert chance + 10 ** (backoff(before[-1]) + unseen) == pytest.approx(1)
-    rows = language_model.score_texts(docs, model).collect()
-    assert len(rows) == len(texts) and all(r.n_known == r.n_tokens and r.score < 0 for r in rows)
-    assert language_model.score_texts(docs, language_model.learn(docs.limit(0))).count() == len(texts)
-
-
-def test_pairs_and_words_outside_memory_count_alike(spark):
-    texts = ["a b a c", "a b b", "c a b", None, "", "a a a b d e f", "b", "a b a c"] * 3
-    docs = spark.createDataFrame([(i // 2, text) for i, text in enumerate(texts)], "doc_id bigint, text string")
-    docs = docs.unionAll(docs.limit(3))
-    new = docs.unionAll(spark.createDataFrame([(99, "b c unseen a f f")], docs.schema))
-
-    def scores(**limits):
-        rows = language_model.score_texts(new, language_model.learn(docs, **limits)).collect()
-        return sorted((r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 9), round(r.score, 9)) for r in rows)
-
-    assert scores() == scores(in_memory=3) == scores(in_memory=0)
-    few, all_held = scores(share=0.1, in_memory=0), scores(share=0.1)
-    assert few == all_held and [r[:4] for r in few] == [r[:4] for r in scores()]
-    assert few == scores()
+class PlainKatz:
+    """The same model with dictionaries, from its definition."""
+
+    def __init__(self, texts, order):
+        self.order, self.counts = order, [Counter() for _ in range(order)]
+        for text in texts:
+            found = self.padded(text)
+            for i in range(order - 1, len(found)):
+                for k in range(order):
+                    self.counts[k][found[i - k:i + 1]] += 1
+        self.follows = [defaultdict(Counter) for _ in range(order)]
+        for k in range(order):
+            for gram, n in self.counts[k].items():
+                self.follows[k][gram[:-1]][gram[-1]] = n
+        self.discount = [language_model.discounts(Counter(counts.values())) for counts in self.counts]
+        self.words = [gram[0] for gram in self.counts[0]]
+
+    def padded(self, text):
+        return ("<s>",) * (self.order - 1) + tuple((text or "").split()) + ("</s>",)
+
+    def kept(self, k, n):
+        return n * self.discount[k][min(n, language_model.RARE + 1)]
+
+    def chance(self, word, context):
+        k = len(context)
+        if k == 0:
+            total = self.counts[0].total()
+            return (self.counts[0][word,] + 0.1) / (total + 0.1 * (len(self.words) + 1))
+        after, shorter = self.follows[k].get(context), context[1:]
+        if not after:
+            return self.chance(word, shorter)
+        total, kept = after.total(), sum(self.kept(k, n) for n in after.values())
+        scale = (total - 0.5) / total if kept > total * (1 - 1e-9) else 1
+        if word in after:
+            return scale * self.kept(k, after[word]) / total
+        left = 1 - sum(self.chance(w, shorter) for w in after)
+        return self.chance(word, shorter) * (1 - scale * kept / total) / left
+
+    def score(self, text):
+        found, before = self.padded(text), self.order - 1
+        return sum(math.log10(self.chance(found[i], found[i - before:i])) for i in range(before, len(found)))
+
+
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_language_model_equals_plain_katz(spark, order):
+    # Made-up texts of a few words, so that all counts and contexts occur; some rows are repeated or lack an id.
+    rng = random.Random(order)
+    texts = [" ".join(rng.choices("abcdefgh", [30, 9, 5, 3, 2, 1, 1, 1], k=rng.randint(0, 30))) for _ in range(90)]
+    texts += [None, "", "a b a c", "a b a c"]
+    new = ["b c unseen a f f", "unseen", None, "h g f e d c b a", "a b a c"]
+    rows = [(None if i % 7 == 0 else i // 2, text, True) for i, text in enumerate(texts)] + [
+        (1000 + i, text, None if i % 2 else False) for i, text in enumerate(new)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, known boolean").repartition(5)
+    plain = PlainKatz(texts, order)
+    for context in [("a",), ("a", "b"), ("b", "a", "c"), ("<s>",) * 3, ("h", "h", "h")]:
+        context = context[-(order - 1):] if order > 1 else ()
+        chance = sum(plain.chance(word, context) for word in [*plain.words, "unseen"])
+        assert chance == pytest.approx(1)
+    found = language_model.score_texts(docs, F.col("known"), order).collect()
+    assert all(row.train_tokens == plain.counts[0].total() for row in found)
+    known = lambda text: sum((word,) in plain.counts[0] for word in plain.padded(text)[order - 1:])
+    rank = lambda rows: sorted(rows, key=lambda row: (row[0] is None, row[0] or 0, row[1], row[2], row[3]))
+    expected = rank((i, len((text or "").split()) + 1, known(text), plain.score(text)) for i, text, _ in rows)
+    got = rank((row.doc_id, row.n_tokens, row.n_known, row.score) for row in found)
+    assert [row[:3] for row in got] == [row[:3] for row in expected]
+    assert [row[3] for row in got] == pytest.approx([row[3] for row in expected], abs=1e-7)
+
+
+def test_language_model_without_texts(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id bigint, text string")
+    rows = language_model.score_texts(docs, F.lit(False)).collect()
+    assert [(r.n_known, r.train_tokens) for r in rows] == [(0, 0)] * 2
+    assert all(r.score == r.base_score for r in rows)
+    assert language_model.score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
 def test_rare_words_form_pairs(spark):
     # Made-up texts: in over a million words, "rare pair" stands twice, less than a millionth of them for either word.
     texts = ["common " * 1_100_000 + "other", "rare pair", "rare pair"]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
-    new = spark.createDataFrame([(0, "other rare pair"), (1, "other pair rare")], docs.schema)
-    for in_memory in (0, 1 << 21):
-        rows = language_model.score_texts(new, language_model.learn(docs.repartition(2), in_memory=in_memory)).collect()
-        score = {r.doc_id: r.score for r in rows}
-        assert score[0] > score[1] + 5
+    rows = [(i + 2, text, True) for i, text in enumerate(texts)] + [(0, "other rare pair", False), (1, "other pair rare", False)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, known boolean").repartition(2)
+    score = {r.doc_id: r.score for r in language_model.score_texts(docs, F.col("known")).collect()}
+    assert score[0] > score[1] + 5
