@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,8 +40,8 @@ KIND, STARTS = np.uint64(7), 7
 SENT = 6
 
 _CHUNKS = "chunk bigint, doc_ids array<bigint>, learnt array<boolean>, sizes array<int>, words binary, places binary"
-_ASKED = "bucket int, chunk bigint, keys binary, numbers binary"
-_ANSWERS = "bucket int, chunk bigint, sums boolean, numbers binary, totals array<bigint>"
+_ASKED = "bucket int, chunk bigint, keys binary, numbers array<binary>"
+_ANSWERS = "bucket int, chunk bigint, numbers array<binary>, totals array<bigint>"
 
 
 def tokens(text: str | None) -> np.ndarray:
@@ -63,7 +64,7 @@ def _chunks(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pylist([{
                     "chunk": chunk, "doc_ids": rows["doc_id"].to_pylist(), "learnt": rows["learnt"].to_pylist(),
                     "sizes": [len(part) for part in found], "words": words[order].tobytes(),
-                    "places": rank[places].tobytes()}], schema=pa.schema([
+                    "places": packed(rank[places])}], schema=pa.schema([
                         ("chunk", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("learnt", pa.list_(pa.bool_())),
                         ("sizes", pa.list_(pa.int32())), ("words", pa.binary()), ("places", pa.binary())]))
                 chunk += 1
@@ -79,11 +80,27 @@ def _mixed(context: np.ndarray, word: np.ndarray, kind: int) -> np.ndarray:
     return (key & ~KIND) | np.uint64(kind)
 
 
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number the distinct values from 0 on: a place where each one stands, and the number at every place."""
+    bits = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + bits > 64:
+        _, places, numbers = np.unique(values, return_index=True, return_inverse=True)
+        return places, numbers
+    # Sorting value and place in one integer is several times faster.
+    ordered = np.sort(values << np.uint64(bits) | np.arange(len(values), dtype=np.uint64))
+    places = (ordered & np.uint64((1 << bits) - 1)).astype(np.int64)
+    ordered >>= np.uint64(bits)
+    new = np.r_[True, ordered[1:] != ordered[:-1]][:len(values)]
+    numbers = np.empty(len(values), np.int64)
+    numbers[places] = np.cumsum(new) - 1
+    return places[new], numbers
+
+
 class Chunk:
     """The n-grams of a chunk's texts.
 
-    ``keys`` are the distinct ones, ascending.  For each token, ``grams[k]`` is the place there of the n-gram of ``k + 1``
-    words that ends with it, and ``contexts[k]`` that of the ``k`` words before it.
+    ``keys`` has each distinct one.  For each token, ``grams[k]`` is the place there of the n-gram of ``k + 1`` words that
+    ends with it, and ``contexts[k]`` that of the ``k`` words before it.
     """
 
     def __init__(self, row: dict, order: int):
@@ -92,23 +109,21 @@ class Chunk:
         self.firsts = starts_of(sizes)
         learnt = np.array(row["learnt"], bool)
         self.learnt = np.repeat(learnt, sizes)
-        found = np.frombuffer(row["words"], np.uint64)[np.frombuffer(row["places"], np.int32)]
-        starts = _mixed(np.arange(1, order, dtype=np.uint64), np.uint64(0), STARTS)
-        grams, context = [], np.zeros(len(found), np.uint64)
-        for k in range(order):
-            grams.append(_mixed(context, found, k))
-            if k + 1 < order:
-                context = np.r_[starts[k], grams[k][:-1]]
-                context[self.firsts] = starts[k]
-        self.keys, at = np.unique(np.concatenate([*grams, starts]), return_inverse=True)
-        self.grams = at[:order * len(found)].reshape(order, -1)
-        self.contexts = [None]
-        for k in range(order - 1):
-            before = np.r_[0, self.grams[k][:-1]]
-            before[self.firsts] = at[order * len(found) + k]
-            self.contexts.append(before)
-        self.counts = np.bincount(self.grams[:, self.learnt].ravel(), minlength=len(self.keys))
-        self.counts[at[order * len(found):]] = learnt.sum()
+        words, found = np.frombuffer(row["words"], np.uint64), unpacked(row["places"], np.int32).astype(np.int64)
+        # Contexts of nothing but starts come first, then words, pairs and so on.
+        starts = _mixed(np.arange(order, dtype=np.uint64), np.uint64(0), STARTS)
+        keys, self.grams, self.contexts = [starts, _mixed(np.uint64(0), words, 0)], [found + order], [None]
+        for k in range(1, order):
+            context = np.r_[0, self.grams[-1][:-1]]
+            context[self.firsts] = k
+            known = np.concatenate(keys)
+            places, numbers = _numbered(context.astype(np.uint64) * np.uint64(len(words)) + found.astype(np.uint64))
+            keys.append(_mixed(known[context[places]], words[found[places]], k))
+            self.contexts.append(context)
+            self.grams.append(numbers + len(known))
+        self.keys = np.concatenate(keys)
+        self.counts = sum(np.bincount(gram[self.learnt], minlength=len(self.keys)) for gram in self.grams)
+        self.counts[:order] = learnt.sum()
 
     def backoff_sums(self, times: np.ndarray, plain: np.ndarray, discount: np.ndarray) -> np.ndarray:
         """Of each n-gram as a context, summed over the words that follow it here: their discounted counts, and their
@@ -145,32 +160,55 @@ class Chunk:
         return result
 
 
-def _ask(chunk: int, keys: np.ndarray, numbers: np.ndarray, bits: int) -> pa.Table:
-    """One row for each hash partition with its part of the ascending ``keys`` and of their ``numbers``."""
-    edges = np.searchsorted(keys >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
-    sent = np.ascontiguousarray(keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :SENT])
+def packed(numbers: np.ndarray) -> bytes:
+    """Compressed, with bytes of the same significance together, since most numbers are small."""
+    planes = np.ascontiguousarray(numbers.view(np.uint8).reshape(len(numbers), -1).T)
+    return zstandard.compress(planes.tobytes(), 1)
+
+
+def unpacked(data: bytes, dtype: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(dtype).itemsize, -1).T).view(dtype).ravel()
+
+
+def _dealt(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash partition of each key, and the places of the keys in order of it."""
+    bucket = (keys >> np.uint64(64 - bits)).astype(np.uint16)
+    return bucket, np.argsort(bucket, kind="stable")
+
+
+def _ask(chunk: int, keys: np.ndarray, numbers: list[np.ndarray], bits: int) -> pa.Table:
+    """One row for each hash partition with its part of the keys and of their numbers."""
+    bucket, order = _dealt(keys, bits)
+    edges = np.r_[0, np.cumsum(np.bincount(bucket, minlength=1 << bits))]
+    sent = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[order, :SENT]
+    numbers = [part[order] for part in numbers]
     used = np.flatnonzero(np.diff(edges))
     parts = [slice(edges[b], edges[b + 1]) for b in used]
     return pa.table([pa.array(used, pa.int32()), pa.array([chunk] * len(used), pa.int64()),
                      pa.array([sent[part].tobytes() for part in parts], pa.binary()),
-                     pa.array([numbers[part].tobytes() for part in parts], pa.binary())],
+                     pa.array([[packed(x[part]) for x in numbers] for part in parts], pa.list_(pa.binary()))],
                     names=["bucket", "chunk", "keys", "numbers"])
 
 
-def _asked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, list[int]]:
-    """The distinct keys of a hash partition, the place of each one that was sent, and where each chunk's part ends."""
+def _asked(rows: pa.Table, dtype: type) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The distinct keys of a hash partition, the place of each one that was sent, where each chunk's part ends, and the
+    numbers added up by key."""
     parts = [np.frombuffer(x, np.uint8).reshape(-1, SENT) for x in rows["keys"].to_pylist()]
     keys = np.zeros((sum(map(len, parts)), 8), np.uint8)
     keys[:, :SENT] = np.concatenate(parts)
-    return *np.unique(keys.view("<u8").ravel(), return_inverse=True), np.cumsum([len(part) for part in parts])[:-1]
+    keys, at = np.unique(keys.view("<u8").ravel(), return_inverse=True)
+    sent = zip(*rows["numbers"].to_pylist())
+    sums = [np.bincount(at, np.concatenate([unpacked(x, dtype) for x in column])).astype(dtype) for column in sent]
+    return keys, at, np.cumsum([len(part) for part in parts])[:-1], sums
 
 
-def _answer(rows: pa.Table, numbers: np.ndarray, ends: list[int], sums: bool, totals: list | None = None) -> pa.Table:
-    n = len(rows)
-    return pa.table([rows["bucket"], rows["chunk"], pa.array([sums] * n),
-                     pa.array([part.tobytes() for part in np.split(numbers, ends)], pa.binary()),
-                     pa.array([totals] + [None] * (n - 1), pa.list_(pa.int64()))],
-                    names=["bucket", "chunk", "sums", "numbers", "totals"])
+def _answer(rows: pa.Table, numbers: list[np.ndarray], ends: np.ndarray, totals: list | None = None) -> pa.Table:
+    parts = zip(*(np.split(column, ends) for column in numbers))
+    return pa.table([rows["bucket"], rows["chunk"],
+                     pa.array([[packed(x) for x in part] for part in parts], pa.list_(pa.binary())),
+                     pa.array([totals] + [None] * (len(rows) - 1), pa.list_(pa.int64()))],
+                    names=["bucket", "chunk", "numbers", "totals"])
 
 
 def _count(rows: pa.Table) -> pa.Table:
@@ -178,25 +216,27 @@ def _count(rows: pa.Table) -> pa.Table:
 
     The first row also has totals: of all words, then of each length of n-grams how many occur once, twice and so on.
     """
-    keys, at, ends = _asked(rows)
-    counts = np.bincount(at, np.concatenate([np.frombuffer(x, np.int64) for x in rows["numbers"].to_pylist()]))
-    counts = counts.astype(np.int64)
+    keys, at, ends, (counts,) = _asked(rows, np.int64)
     kind = (keys & KIND).astype(np.int64)
     totals = np.bincount((RARE + 3) * kind + np.minimum(counts, RARE + 2), minlength=8 * (RARE + 3))
-    return _answer(rows, (2 * counts + (np.bincount(at) > 1))[at], ends, False, [int(counts[kind == 0].sum()), *totals.tolist()])
+    return _answer(rows, [(2 * counts + (np.bincount(at) > 1))[at]], ends,
+                   [int(counts[kind == 0].sum()), *totals.tolist()])
 
 
 def _add(rows: pa.Table) -> pa.Table:
     """Answer with both sums of each context."""
-    _, at, ends = _asked(rows)
-    numbers = np.concatenate([np.frombuffer(x).reshape(-1, 2) for x in rows["numbers"].to_pylist()])
-    return _answer(rows, np.stack([np.bincount(at, part) for part in numbers.T], 1)[at], ends, True)
+    _, at, ends, sums = _asked(rows, np.float64)
+    return _answer(rows, [column[at] for column in sums], ends)
 
 
-def _answers(rows: pa.Table, sums: bool, dtype: type) -> np.ndarray:
-    """What all hash partitions have answered to a chunk, in the order of its keys."""
-    found = sorted((row["bucket"], row["numbers"]) for row in rows.to_pylist() if row["sums"] == sums)
-    return np.frombuffer(b"".join(numbers for _, numbers in found), dtype)
+def _answers(rows: pa.Table, keys: np.ndarray, bits: int, columns: int, dtype: type) -> np.ndarray:
+    """What all hash partitions have answered about a chunk's ``keys``: by column, in the order of the keys."""
+    found = sorted((row["bucket"], row["numbers"]) for row in rows.to_pylist() if len(row["numbers"]) == columns)
+    result = np.zeros((columns, len(keys)), dtype)
+    if found:
+        parts = zip(*(numbers for _, numbers in found))
+        result[:, _dealt(keys, bits)[1]] = [np.concatenate([unpacked(x, dtype) for x in part]) for part in parts]
+    return result
 
 
 def discounts(counts_of_counts: dict[int, int]) -> np.ndarray:
@@ -225,19 +265,19 @@ def score_texts(docs: DataFrame, learnt: Column, order: int = ORDER) -> DataFram
     one by one.  If there is nothing to learn from, all words are equally unlikely.
     """
     chunks = stored(_chunks(docs.select("doc_id", "text", F.coalesce(learnt, F.lit(False)).alias("learnt"))), "chunks",
-                    compression="zstd")
+                    free_shuffles=True)
     # About half as many n-grams in a partition as in a chunk.
-    bits = max(chunks.count() * 2 - 1, 1).bit_length()
+    bits = min(max(chunks.count() * 2 - 1, 1).bit_length(), 16)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
                 row = batch.slice(i, 1).to_pylist()[0]
                 chunk = Chunk(row, order)
-                yield from _ask(row["chunk"], chunk.keys, chunk.counts, bits).to_batches()
+                yield from _ask(row["chunk"], chunk.keys, [chunk.counts], bits).to_batches()
 
     counts = stored(chunks.mapInArrow(count, _ASKED).groupBy("bucket").applyInArrow(_count, _ANSWERS), "counts",
-                    compression="zstd")
+                    free_shuffles=True)
     totals = counts.where("totals is not null").select(F.posexplode("totals").alias("place", "n"))
     totals = {row["place"]: row["n"] for row in totals.groupBy("place").agg(F.sum("n").alias("n")).collect()}
     total = totals.get(0, 0)
@@ -247,7 +287,7 @@ def score_texts(docs: DataFrame, learnt: Column, order: int = ORDER) -> DataFram
 
     def prepared(rows: pa.Table, answers: pa.Table) -> tuple:
         chunk = Chunk(rows.to_pylist()[0], order)
-        answer = _answers(answers, False, np.int64)
+        answer = _answers(answers, chunk.keys, bits, 1, np.int64)[0]
         times = answer >> 1
         plain = (times[chunk.grams[0]] + EXTRA) / (total + EXTRA * (distinct + 1))
         sums = chunk.backoff_sums(times, plain, discount)
@@ -259,11 +299,11 @@ def score_texts(docs: DataFrame, learnt: Column, order: int = ORDER) -> DataFram
 
     def ask_sums(rows: pa.Table, answers: pa.Table) -> pa.Table:
         chunk, _, _, sums, asked = prepared(rows, answers)
-        return _ask(rows["chunk"][0].as_py(), chunk.keys[asked], np.ascontiguousarray(sums[:, asked].T), bits)
+        return _ask(rows["chunk"][0].as_py(), chunk.keys[asked], list(sums[:, asked]), bits)
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
         chunk, times, plain, sums, asked = prepared(rows, answers)
-        sums[:, asked] = _answers(answers, True, float).reshape(-1, 2).T
+        sums[:, asked] = _answers(answers, chunk.keys[asked], bits, 2, np.float64)
         katz = chunk.probabilities(times, plain, discount, sums)
         known = (times[chunk.grams[0]] > 0).astype(np.int64)
         add = lambda values: pa.array(np.add.reduceat(values, chunk.firsts))
@@ -275,7 +315,7 @@ def score_texts(docs: DataFrame, learnt: Column, order: int = ORDER) -> DataFram
         return chunks.groupBy("chunk").cogroup(answers.drop("totals").groupBy("chunk"))
 
     sums = stored(with_answers(counts).applyInArrow(ask_sums, _ASKED).groupBy("bucket").applyInArrow(_add, _ANSWERS), "sums",
-                  compression="zstd")
+                  free_shuffles=True)
     return with_answers(counts.unionAll(sums)).applyInArrow(
         score, "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
 

@@ -9,16 +9,23 @@ from bazaar.session import scratch_folder
 
 #: monotonically_increasing_id() has the partition above this many bits and the row's place in it below.
 ROW_BITS = 33
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
+def stored(df: DataFrame, name: str, free_shuffles: bool = False) -> DataFrame:
     """Write ``df`` to a new shared folder and read it back: cuts the lineage and survives lost executors.
 
-    ``options`` are those of Spark's Parquet writer.
+    With ``free_shuffles``, Spark deletes the shuffle files of ``df`` as soon as it is written, not when the driver next
+    collects garbage.
     """
-    path = scratch_folder(df.sparkSession, name)
-    df.write.options(**options).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, scratch_folder(df.sparkSession, name)
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, str(free_shuffles or before == "true").lower())
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def numbered(df: DataFrame, *order: str) -> DataFrame:
