@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,8 @@ CHUNK = 1 << 23
 KIND, STARTS = np.uint64(7), 7
 #: Bytes of a key that are sent.  The partition stands for its highest bits.
 SENT = 6
+#: Sums of probabilities are rounded to so many parts, which take half the space.
+PRECISION = 2.0 ** 40
 
 _CHUNKS = "chunk bigint, doc_ids array<bigint>, learnt array<boolean>, sizes array<int>, words binary, places binary"
 _ASKED = "bucket int, chunk bigint, keys binary, numbers array<binary>"
@@ -101,6 +104,7 @@ class Chunk:
 
     ``keys`` has each distinct one.  For each token, ``grams[k]`` is the place there of the n-gram of ``k + 1`` words that
     ends with it, and ``contexts[k]`` that of the ``k`` words before it.
+    ``counts`` are those in texts to learn from; ``asked`` is 1 for n-grams in other texts, which alone need backoff weights.
     """
 
     def __init__(self, row: dict, order: int):
@@ -124,42 +128,52 @@ class Chunk:
         self.keys = np.concatenate(keys)
         self.counts = sum(np.bincount(gram[self.learnt], minlength=len(self.keys)) for gram in self.grams)
         self.counts[:order] = learnt.sum()
+        self.asked = np.zeros(len(self.keys), np.int64)
+        self.asked[:order] = not learnt.all()
+        for gram in self.grams:
+            self.asked[gram[~self.learnt]] = 1
 
-    def backoff_sums(self, times: np.ndarray, plain: np.ndarray, discount: np.ndarray) -> np.ndarray:
-        """Of each n-gram as a context, summed over the words that follow it here: their discounted counts, and their
-        probabilities with one word of context less.
+    def backoff_parts(self, times: np.ndarray, plain: np.ndarray, discount: np.ndarray) -> np.ndarray:
+        """Of each n-gram as a context, summed over the words that follow it here: their probabilities, and those with one
+        word of context less.
 
         ``times`` are the counts of ``keys`` in the corpus and ``plain`` the probabilities of the tokens by themselves.  A
         word that follows n times adds an n-th of its probability each time.
         """
-        sums = np.zeros((2, len(self.keys)))
+        parts = np.zeros((2, len(self.keys)))
         shorter = plain[self.learnt]
         for k in range(1, len(self.grams)):
             context, n = self.contexts[k][self.learnt], times[self.grams[k][self.learnt]]
-            kept = discount[k][np.minimum(n, RARE + 1)]
-            sums[0] += np.bincount(context, kept, len(self.keys))
-            sums[1] += np.bincount(context, shorter / n, len(self.keys))
-            shorter = kept * n / times[context]
-        return sums
+            seen = seen_share(n, times[context], discount[k])
+            parts[0] += np.bincount(context, seen / n, len(self.keys))
+            parts[1] += np.bincount(context, shorter / n, len(self.keys))
+            shorter = seen
+        return np.round(parts * PRECISION) / PRECISION
 
-    def probabilities(self, times: np.ndarray, plain: np.ndarray, discount: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    def probabilities(self, times: np.ndarray, plain: np.ndarray, discount: np.ndarray, backoff: np.ndarray) -> np.ndarray:
         """Of every token, after the words before it: from single words up to the longest n-grams."""
-        result, scale = plain, 1.0
+        result = plain
         for k in range(1, len(self.grams)):
             context, n = self.contexts[k], times[self.grams[k]]
             follows = times[context]
-            with np.errstate(divide="ignore", invalid="ignore"):
-                taken = sums[0][context] / follows
-                # The sums leave out the scale of the shorter context, which is the same for all that follows.
-                covered = sums[1][context] * scale
-                # A context after which nothing is left over gives half an occurrence to all others.
-                scale = np.where(taken > 1 - 1e-9, (follows - 0.5) / follows, 1.0)
-                seen = scale * discount[k][np.minimum(n, RARE + 1)] * n / follows
-                unseen = result * (1 - taken * scale) / np.maximum(1 - covered, 1e-300)
-            result = np.where(follows == 0, result, np.where(n > 0, seen, unseen))
+            result = np.where(follows == 0, result, np.where(
+                n > 0, seen_share(n, follows, discount[k]), result * backoff[context]))
         return result
 
 
+def seen_share(n: np.ndarray, follows: np.ndarray, discount: np.ndarray) -> np.ndarray:
+    """The probability of words that have followed their context ``n`` of ``follows`` times.
+
+    As with single words, there is room for an unseen one after every context, also where no count is discounted.
+    """
+    return discount[np.minimum(n, RARE + 1)] * n / (follows + EXTRA)
+
+
+def backoff_weight(parts: np.ndarray) -> np.ndarray:
+    """What is left over after a context, by what its followers leave over with one word of context less."""
+    return (1 - parts[0]) / np.maximum(1 - parts[1], 1 / PRECISION)
+
+
 def packed(numbers: np.ndarray) -> bytes:
     """Compressed, with bytes of the same significance together, since most numbers are small."""
     planes = np.ascontiguousarray(numbers.view(np.uint8).reshape(len(numbers), -1).T)
@@ -212,30 +226,28 @@ def _answer(rows: pa.Table, numbers: list[np.ndarray], ends: np.ndarray, totals:
 
 
 def _count(rows: pa.Table) -> pa.Table:
-    """Answer with twice the count of each n-gram, plus one if several chunks have it.
+    """Answer with twice the count of each n-gram, plus one if several chunks have it and one of them asks for its weight.
 
     The first row also has totals: of all words, then of each length of n-grams how many occur once, twice and so on.
     """
-    keys, at, ends, (counts,) = _asked(rows, np.int64)
+    keys, at, ends, (counts, asked) = _asked(rows, np.int64)
     kind = (keys & KIND).astype(np.int64)
     totals = np.bincount((RARE + 3) * kind + np.minimum(counts, RARE + 2), minlength=8 * (RARE + 3))
-    return _answer(rows, [(2 * counts + (np.bincount(at) > 1))[at]], ends,
+    return _answer(rows, [(2 * counts + ((np.bincount(at) > 1) & (asked > 0)))[at]], ends,
                    [int(counts[kind == 0].sum()), *totals.tolist()])
 
 
-def _add(rows: pa.Table) -> pa.Table:
-    """Answer with both sums of each context."""
-    _, at, ends, sums = _asked(rows, np.float64)
-    return _answer(rows, [column[at] for column in sums], ends)
+def _weigh(rows: pa.Table) -> pa.Table:
+    """Answer with the backoff weight of each context."""
+    _, at, ends, parts = _asked(rows, np.float64)
+    return _answer(rows, [backoff_weight(np.array(parts))[at]], ends)
 
 
-def _answers(rows: pa.Table, keys: np.ndarray, bits: int, columns: int, dtype: type) -> np.ndarray:
-    """What all hash partitions have answered about a chunk's ``keys``: by column, in the order of the keys."""
-    found = sorted((row["bucket"], row["numbers"]) for row in rows.to_pylist() if len(row["numbers"]) == columns)
-    result = np.zeros((columns, len(keys)), dtype)
-    if found:
-        parts = zip(*(numbers for _, numbers in found))
-        result[:, _dealt(keys, bits)[1]] = [np.concatenate([unpacked(x, dtype) for x in part]) for part in parts]
+def _answers(rows: pa.Table, keys: np.ndarray, bits: int, dtype: type) -> np.ndarray:
+    """What all hash partitions have answered about a chunk's ``keys``, in the order of the keys."""
+    found = sorted((row["bucket"], row["numbers"][0]) for row in rows.to_pylist())
+    result = np.zeros(len(keys), dtype)
+    result[_dealt(keys, bits)[1]] = np.concatenate([np.zeros(0, dtype), *(unpacked(x, dtype) for _, x in found)])
     return result
 
 
@@ -274,7 +286,7 @@ def score_texts(docs: DataFrame, learnt: Column, order: int = ORDER) -> DataFram
             for i in range(len(batch)):
                 row = batch.slice(i, 1).to_pylist()[0]
                 chunk = Chunk(row, order)
-                yield from _ask(row["chunk"], chunk.keys, [chunk.counts], bits).to_batches()
+                yield from _ask(row["chunk"], chunk.keys, [chunk.counts, chunk.asked], bits).to_batches()
 
     counts = stored(chunks.mapInArrow(count, _ASKED).groupBy("bucket").applyInArrow(_count, _ANSWERS), "counts",
                     free_shuffles=True)
@@ -287,24 +299,25 @@ def score_texts(docs: DataFrame, learnt: Column, order: int = ORDER) -> DataFram
 
     def prepared(rows: pa.Table, answers: pa.Table) -> tuple:
         chunk = Chunk(rows.to_pylist()[0], order)
-        answer = _answers(answers, chunk.keys, bits, 1, np.int64)[0]
+        answer = _answers(answers, chunk.keys, bits, np.int64)
         times = answer >> 1
         plain = (times[chunk.grams[0]] + EXTRA) / (total + EXTRA * (distinct + 1))
-        sums = chunk.backoff_sums(times, plain, discount)
-        # Only contexts of the corpus that other chunks have as well need an answer.
-        asked = np.zeros(len(times), bool)
+        is_context = np.zeros(len(times), bool)
         for context in chunk.contexts[1:]:
-            asked[context] = True
-        return chunk, times, plain, sums, np.flatnonzero(asked & (answer & 1 == 1) & (times > 0))
+            is_context[context] = True
+        shared = np.flatnonzero(is_context & (answer & 1 == 1) & (times > 0))
+        return chunk, times, plain, chunk.backoff_parts(times, plain, discount), shared
 
-    def ask_sums(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        chunk, _, _, sums, asked = prepared(rows, answers)
-        return _ask(rows["chunk"][0].as_py(), chunk.keys[asked], list(sums[:, asked]), bits)
+    def ask_weights(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        chunk, _, _, parts, shared = prepared(rows, answers)
+        return _ask(rows["chunk"][0].as_py(), chunk.keys[shared], list(parts[:, shared]), bits)
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        chunk, times, plain, sums, asked = prepared(rows, answers)
-        sums[:, asked] = _answers(answers, chunk.keys[asked], bits, 2, np.float64)
-        katz = chunk.probabilities(times, plain, discount, sums)
+        weighed = answers["weights"]
+        chunk, times, plain, parts, shared = prepared(rows, answers.filter(pc.invert(weighed)))
+        backoff = backoff_weight(parts)
+        backoff[shared] = _answers(answers.filter(weighed), chunk.keys[shared], bits, np.float64)
+        katz = chunk.probabilities(times, plain, discount, backoff)
         known = (times[chunk.grams[0]] > 0).astype(np.int64)
         add = lambda values: pa.array(np.add.reduceat(values, chunk.firsts))
         return pa.table([pa.array(chunk.doc_ids, pa.int64()), add(np.ones(len(known), np.int64)), add(known),
@@ -314,9 +327,10 @@ def score_texts(docs: DataFrame, learnt: Column, order: int = ORDER) -> DataFram
     def with_answers(answers: DataFrame):
         return chunks.groupBy("chunk").cogroup(answers.drop("totals").groupBy("chunk"))
 
-    sums = stored(with_answers(counts).applyInArrow(ask_sums, _ASKED).groupBy("bucket").applyInArrow(_add, _ANSWERS), "sums",
-                  free_shuffles=True)
-    return with_answers(counts.unionAll(sums)).applyInArrow(
+    weights = stored(with_answers(counts).applyInArrow(ask_weights, _ASKED).groupBy("bucket").applyInArrow(_weigh, _ANSWERS),
+                     "backoff-weights", free_shuffles=True)
+    answers = counts.withColumn("weights", F.lit(False)).unionAll(weights.withColumn("weights", F.lit(True)))
+    return with_answers(answers).applyInArrow(
         score, "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
 
 

@@ -120,12 +120,11 @@ class PlainKatz:
         after, shorter = self.follows[k].get(context), context[1:]
         if not after:
             return self.chance(word, shorter)
-        total, kept = after.total(), sum(self.kept(k, n) for n in after.values())
-        scale = (total - 0.5) / total if kept > total * (1 - 1e-9) else 1
+        share = lambda n: self.kept(k, n) / (after.total() + 0.1)
         if word in after:
-            return scale * self.kept(k, after[word]) / total
+            return share(after[word])
         left = 1 - sum(self.chance(w, shorter) for w in after)
-        return self.chance(word, shorter) * (1 - scale * kept / total) / left
+        return self.chance(word, shorter) * (1 - sum(map(share, after.values()))) / left
 
     def score(self, text):
         found, before = self.padded(text), self.order - 1
