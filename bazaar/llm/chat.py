@@ -62,13 +62,17 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
 
 def read_turns(formatted: Column) -> Column:
     """The turns in a formatted text, as an array of (role, text), unescaped."""
-    def turns_of(message: Column) -> Column:
+    def parts_of(message: Column) -> Column:
         role = F.substring_index(F.substring(message, len(TURN) + 1, 2**31 - 1), TEXT, 1)
         texts = F.split(F.substring(message, F.length(role) + len(TURN + TEXT) + 1, F.lit(2**31 - 1)), PART)
-        return F.transform(texts, lambda text: F.struct(unescape(role).alias("role"), unescape(text).alias("text")))
+        return F.struct(unescape(role).alias("role"), texts.alias("texts"))
+
+    def turns_of(message: Column) -> Column:
+        return F.transform(message["texts"], lambda text: F.struct(message["role"].alias("role"), unescape(text).alias("text")))
 
+    # The role is taken once from each message, not again for each of its texts.
     messages = F.split(formatted, END)
-    return F.flatten(F.transform(F.slice(messages, 1, F.size(messages) - 1), turns_of))
+    return F.flatten(F.transform(F.transform(F.slice(messages, 1, F.size(messages) - 1), parts_of), turns_of))
 
 
 def trained_text(segments: Column) -> Column:

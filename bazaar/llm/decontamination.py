@@ -121,8 +121,8 @@ def contaminated_words(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without any window of a benchmark item, with all their columns."""
-    hit = contaminated_words(docs, benchmark).select(F.col("doc_key").alias("_hit"))
-    return docs.join(hit, doc_key() == F.col("_hit"), "left_anti")
+    rows = docs.select(doc_key().alias("doc_key"), F.struct("*").alias("document"))
+    return rows.join(contaminated_words(docs, benchmark), "doc_key", "left_anti").select("document.*")
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:

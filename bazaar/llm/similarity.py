@@ -308,10 +308,17 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
-    """One document of each group of similar ones, that with the smallest doc_id, with all its columns."""
-    found = similar_documents(docs)
-    dropped = found.where(F.col("component_id") != F.col("doc_id")).select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    """One row of each group of similar documents, that with the smallest doc_id, with all its columns.
+
+    Repeated rows, rows that share a doc_id and rows without one are compared like any others; a row without a doc_id stays
+    only if its group has no other.  Null and blank texts are similar to nothing, so all of them stay.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "documents")
+    found = similar_documents(rows.select(F.col("row").alias("doc_id"), "document.text"))
+    ids = rows.select("row", F.col("document.doc_id").alias("id"))
+    first = F.min(F.struct(F.isnull("id").alias("without"), "id", "row"))["row"]
+    kept = found.join(ids, F.col("doc_id") == F.col("row")).groupBy("component_id").agg(first.alias("row"))
+    return rows.join(kept, "row", "left_semi").select("document.*")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
