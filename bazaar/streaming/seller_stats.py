@@ -6,25 +6,25 @@ The change feed holds seller lines as they stood after each change, with a
 late row only wins if its seq is higher, and a repeated delivery changes
 nothing: the merge is idempotent and order-free.
 
-The stream keeps its state in Spark's own keyed streaming state, in three steps:
+The stream keeps its state in two tables of Parquet folders, one for each micro-batch:
 
-* by line: its current version.  A newer one passes on what it takes away and adds;
-* by seller and order: the number of lines.  It tells when an order comes or goes;
-* by seller: the totals, which go to the sink whenever they change.
+* the line versions that came, and the negated ones that they replaced, so that sums over all rows are those of the
+  current lines;
+* the totals of the sellers that changed, which is also the sink.
 
-A micro-batch costs as much as its changes, and no seller's orders are held
-together.  The stored seller lines enter the stream first, as the oldest versions.
+A micro-batch joins its lines with what earlier ones wrote and adds its differences, all with Spark's own expressions.  It
+writes only its changes, and now and then the whole state, so that later ones need not read further back.  The
+stored seller lines enter the stream first, as the oldest versions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import reduce
 
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from bazaar.functions.money import ratio6
 from bazaar.operators.analytics import LINE_STATUSES, seller_measures
@@ -112,110 +112,107 @@ STATUS_COLUMNS = [f"{st}_orders" for st in LINE_STATUSES]
 #: What a line adds to its seller's totals; money is counted in cents.
 SUMS = ["lines_n", "cents", "items_sold", *STATUS_COLUMNS]
 _SUMS = ", ".join(f"{name} bigint" for name in SUMS)
-VERSION = f"change_seq bigint, shopkeeper_id string, order_id string, {_SUMS}"
-CHANGE = f"shopkeeper_id string, order_id string, {_SUMS}"
-ORDER_CHANGE = f"shopkeeper_id string, total_orders bigint, {_SUMS}"
+VERSION = ["change_seq", "shopkeeper_id", "order_id", *SUMS]
+VERSIONS = f"id bigint, change_seq bigint, shopkeeper_id string, order_id string, {_SUMS}"
+TOTALS = f"shopkeeper_id string, total_orders bigint, {_SUMS}"
+#: Every so many micro-batches write the whole state and not only what changed.
+FULL_EVERY = 50
 
 
-class _Remembers(StatefulProcessor):
-    """Keeps one row for each key."""
-
-    SCHEMA = ""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("row", self.SCHEMA)
-
-    def close(self) -> None:
-        pass
-
-
-class NewestVersion(_Remembers):
-    """Of one line: the old version's share taken away and the new one's added, if a newer version came."""
-
-    SCHEMA = VERSION
-
-    def handleInputRows(self, key, rows, timer_values) -> Iterator[pd.DataFrame]:
-        new = max((batch.loc[batch["change_seq"].idxmax()] for batch in rows), key=lambda row: row["change_seq"])
-        old = self.state.get()
-        if old is not None and old[0] >= new["change_seq"]:
-            return
-        version = (int(new["change_seq"]), new["shopkeeper_id"], new["order_id"], *(int(new[name]) for name in SUMS))
-        self.state.update(version)
-        out = [version[1:]]
-        if old is not None:
-            out.append((old[1], old[2], *(-value for value in old[3:])))
-        yield pd.DataFrame(out, columns=["shopkeeper_id", "order_id", *SUMS])
+def line_versions(lines: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every row of both, stored lines as the oldest versions, with what it adds to its seller's totals."""
+    both = lines.select(*LINE_COLUMNS, F.lit(-1).cast("bigint").alias("change_seq")).unionByName(
+        changes.select(*LINE_COLUMNS, "change_seq"))
+    return both.select(
+        "id", "change_seq", "shopkeeper_id", "order_id", F.lit(1).cast("bigint").alias("lines_n"),
+        (F.col("subtotal") * 100).cast("bigint").alias("cents"), F.col("quantity").cast("bigint").alias("items_sold"),
+        *[F.when(F.col("status") == status, 1).otherwise(0).cast("bigint").alias(name)
+          for status, name in zip(LINE_STATUSES, STATUS_COLUMNS)])
 
 
-class OrderTotals(_Remembers):
-    """Of one seller and order: the sum of all changes, and whether the order came (1) or went (-1)."""
+def _earlier(spark: SparkSession, folder: str, batch: int, schema: str) -> DataFrame:
+    """What the micro-batches before ``batch`` wrote, from the last whole state on."""
+    schema = f"{schema}, batch bigint"
+    if batch == 0:
+        return spark.createDataFrame([], schema).where("false")
+    first = (batch - 1) // FULL_EVERY * FULL_EVERY
+    return spark.read.schema(schema).option("basePath", folder).parquet(
+        *[f"{folder}/batch={n}" for n in range(first, batch)])
 
-    SCHEMA = "n bigint"
 
-    def handleInputRows(self, key, rows, timer_values) -> Iterator[pd.DataFrame]:
-        total, old = sum(batch[SUMS].sum() for batch in rows), self.state.get()
-        before = 0 if old is None else old[0]
-        after = before + int(total["lines_n"])
-        self.state.update((after,))
-        yield pd.DataFrame([(key[0], int(after > 0) - int(before > 0), *total)],
-                           columns=["shopkeeper_id", "total_orders", *SUMS])
+def _touched(rows: DataFrame, by: DataFrame, *keys: str) -> DataFrame:
+    """The ``rows`` whose ``keys`` are also in ``by``; nulls are equal."""
+    others = by.select(*[F.col(key).alias(f"_{key}") for key in keys])
+    return rows.join(others, reduce(lambda a, b: a & b, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]), "left_semi")
 
 
-class SellerTotals(_Remembers):
-    """Of one seller: the new totals."""
+def _moves(rows: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Of each line with a newer version in ``rows``: that version, and the one it replaces with negated sums."""
+    version = F.struct(*VERSION)
+    both = rows.select("id", version.alias("new")).unionByName(
+        _touched(earlier.where("lines_n > 0"), rows, "id").select("id", version.alias("old")), allowMissingColumns=True)
+    newest = both.groupBy("id").agg(F.max("new").alias("new"), F.max("old").alias("old")).where(
+        "old is null or new.change_seq > old.change_seq")
+    gone = F.struct(*[(-F.col(f"old.{name}") if name in SUMS else F.col(f"old.{name}")).alias(name) for name in VERSION])
+    return newest.select("id", F.inline(F.array_compact(F.array("new", F.when(F.col("old").isNotNull(), gone)))))
 
-    SCHEMA = f"total_orders bigint, {_SUMS}"
 
-    def handleInputRows(self, key, rows, timer_values) -> Iterator[pd.DataFrame]:
-        names, old = ["total_orders", *SUMS], self.state.get()
-        total = sum(batch[names].sum() for batch in rows)
-        total = [int(value) + (0 if old is None else old[i]) for i, value in enumerate(total)]
-        self.state.update(tuple(total))
-        yield pd.DataFrame([(key[0], *total)], columns=["shopkeeper_id", *names])
+def _differences(moves: DataFrame, earlier: DataFrame) -> DataFrame:
+    """What ``moves`` add to each seller's totals; an order counts while it has lines."""
+    pair = ["shopkeeper_id", "order_id"]
+    both = moves.select(*pair, *SUMS).unionByName(
+        _touched(earlier, moves, *pair).select(*pair, F.col("lines_n").alias("before")), allowMissingColumns=True)
+    orders = both.groupBy(*pair).agg(F.coalesce(F.sum("before"), F.lit(0)).alias("before"), *[
+        F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in SUMS])
+    came = (F.col("before") + F.col("lines_n") > 0).cast("bigint") - (F.col("before") > 0).cast("bigint")
+    return orders.groupBy("shopkeeper_id").agg(F.sum(came).alias("total_orders"), *[F.sum(name).alias(name) for name in SUMS])
 
 
-def running_totals(lines: DataFrame, changes: DataFrame) -> DataFrame:
-    """Streaming totals per seller: a row whenever they change.
+def apply_versions(rows: DataFrame, batch: int, versions: str, sink: str) -> None:
+    """Bring the state in the folders ``versions`` and ``sink`` from micro-batch ``batch - 1`` to ``batch``.
 
-    ``lines`` streams the stored seller lines and ``changes`` the change feed.  They may arrive in any order, late or repeated.
+    It reads only what earlier micro-batches wrote, so that a repeated one writes the same again.
     """
-    both = lines.select(*LINE_COLUMNS, F.lit(-1).cast("bigint").alias("change_seq")).unionByName(
-        changes.select(*LINE_COLUMNS, "change_seq"))
-    shares = both.select(
-        "id", "change_seq", "shopkeeper_id", "order_id", F.lit(1).cast("bigint").alias("lines_n"),
-        (F.col("subtotal") * 100).cast("bigint").alias("cents"), F.col("quantity").cast("bigint").alias("items_sold"),
-        *[F.when(F.col("status") == status, 1).otherwise(0).cast("bigint").alias(name)
-          for status, name in zip(LINE_STATUSES, STATUS_COLUMNS)])
-    follow = lambda rows, keys, step, schema: rows.groupBy(*keys).transformWithStateInPandas(step, schema, "Append", "None")
-    moved = follow(shares, ["id"], NewestVersion(), CHANGE)
-    orders = follow(moved, ["shopkeeper_id", "order_id"], OrderTotals(), ORDER_CHANGE)
-    return follow(orders, ["shopkeeper_id"], SellerTotals(), ORDER_CHANGE)
+    spark, whole = rows.sparkSession, batch > 0 and batch % FULL_EVERY == 0
+    names = ["total_orders", *SUMS]
+    earlier = _earlier(spark, versions, batch, VERSIONS).drop("batch")
+    totals = _earlier(spark, sink, batch, TOTALS).groupBy("shopkeeper_id").agg(
+        F.max_by(F.struct(*names), "batch").alias("v")).select("shopkeeper_id", "v.*")
+    rows = rows.persist()
+    # Once they are counted, their size is known, and joins with few rows leave the state where it is.
+    rows.count()
+    moves = _moves(rows, earlier).persist()
+    moves.count()
+    current = moves
+    if whole:
+        current = earlier.unionByName(moves).where("lines_n > 0").groupBy("id").agg(
+            F.max(F.struct(*VERSION)).alias("v")).select("id", "v.*")
+    current.write.mode("overwrite").parquet(f"{versions}/batch={batch}")
+    changed = _differences(moves, earlier).withColumn("changed", F.lit(True))
+    new = changed.unionByName(totals, allowMissingColumns=True).groupBy("shopkeeper_id").agg(
+        *[F.sum(name).alias(name) for name in names], F.max("changed").alias("changed"))
+    (new if whole else new.where("changed")).drop("changed").write.mode("overwrite").parquet(f"{sink}/batch={batch}")
+    moves.unpersist()
+    rows.unpersist()
 
 
 def start_seller_stats(lines: DataFrame, changes: DataFrame, sink: str, checkpoint: str,
                        trigger: dict | None = None) -> StreamingQuery:
     """Keep the table of seller statistics under ``sink`` current, every 30 seconds unless ``trigger`` says otherwise.
 
+    ``lines`` streams the stored seller lines and ``changes`` the change feed.  They may arrive in any order, late or repeated.
     Each micro-batch writes the sellers that changed to a folder of its own, so a repeated micro-batch changes nothing.  A new
-    query with the same ``checkpoint`` goes on where the last one stopped.
+    query with the same ``checkpoint``, which also holds the line versions, goes on where the last one stopped.
     """
-    def write(totals: DataFrame, batch: int) -> None:
-        totals.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch={batch}")
-
-    conf, provider = lines.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
-    before = conf.get(provider, None)
-    # Only this store keeps state for several steps; a query takes the setting when it starts.
-    conf.set(provider, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    try:
-        return (running_totals(lines, changes).writeStream.outputMode("append").foreachBatch(write)
-                .option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "30 seconds"})).start())
-    finally:
-        conf.unset(provider) if before is None else conf.set(provider, before)
+    versions, table = f"{checkpoint.rstrip('/')}/line-versions", sink.rstrip("/")
+    return (line_versions(lines, changes).writeStream.outputMode("append")
+            .foreachBatch(lambda rows, batch: apply_versions(rows, batch, versions, table))
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "30 seconds"})).start())
 
 
 def read_seller_stats(spark: SparkSession, sink: str) -> DataFrame:
     """Current statistics of all sellers that have lines, from the table that ``start_seller_stats`` keeps."""
-    rows = spark.read.schema(f"{ORDER_CHANGE}, batch bigint").parquet(sink)
+    rows = spark.read.schema(f"{TOTALS}, batch bigint").parquet(sink)
     latest = rows.groupBy("shopkeeper_id").agg(F.max_by(F.struct("total_orders", *SUMS), "batch").alias("v")).select(
         "shopkeeper_id", "v.*").where("lines_n > 0")
     revenue = (F.col("cents").cast("decimal(20,0)") / 100).cast("decimal(20,2)")

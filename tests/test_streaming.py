@@ -45,6 +45,24 @@ def test_stream_equals_batch_after_restart_and_replay(spark, scale):
     assert os.path.exists(os.path.join(commits, str(last)))
 
 
+def test_state_is_read_from_the_last_whole_one_on(spark, monkeypatch):
+    from bazaar.streaming import seller_stats
+
+    monkeypatch.setattr(seller_stats, "FULL_EVERY", 2)
+    shop = Shop.load(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
+    work = tempfile.mkdtemp(prefix="stream-test-", dir="/tmp")
+    rows = seller_stats.line_versions(shop.shopkeeper_orders, shop.line_changes)
+    for batch in range(5):
+        part = rows.where(F.when(F.col("change_seq") < 0, 0).otherwise(F.xxhash64("change_seq") % 5 + 5) % 5 == batch)
+        seller_stats.apply_versions(part, batch, f"{work}/versions", f"{work}/stats")
+    want = collect(stats_from_lines(merge_line_changes(shop.shopkeeper_orders, shop.line_changes)))
+    assert collect(read_seller_stats(spark, f"{work}/stats")) == want
+    # The fifth micro-batch wrote everything: one version of each line, and every seller.
+    lines = spark.read.parquet(f"{work}/versions/batch=4")
+    assert lines.count() == rows.select("id").distinct().count()
+    assert spark.read.parquet(f"{work}/stats/batch=4").where("lines_n > 0").count() == len(want)
+
+
 def test_merge_is_idempotent(spark):
     shop = Shop.load(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
     once = merge_line_changes(shop.shopkeeper_orders, shop.line_changes)
