@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.llm.hashing import word_hashes
@@ -62,53 +62,97 @@ class Preferences:
         return 1 / (1 + np.exp(np.clip(self.cut - self.strength(rows), -500, 500)) * (1 - GOOD) / GOOD)
 
 
-def fit(rows: np.ndarray, good: np.ndarray, pairs: int = 50_000, steps: int = 25, penalty: float = 1e-4,
-        seed: int = 0) -> Preferences:
-    """Learn from pairs of a good and a bad row, by logistic loss on the difference of their features.
-
-    The cut is the quantile of the strengths at the share of bad rows.  Without rows of both kinds nothing is preferred,
-    and every text gets the score GOOD.
-    """
-    width = rows.shape[1] if rows.ndim == 2 and len(rows) else len(features(""))
-    better, worse = np.flatnonzero(good), np.flatnonzero(~good)
-    if not len(better) or not len(worse):
-        return Preferences(np.zeros(width), np.zeros(width), 0.0)
-    rng = np.random.default_rng(seed)
-    center, scale = rows.mean(0), rows.std(0) + 1e-6
-    scaled = (rows - center) / scale
-    difference = scaled[rng.choice(better, pairs)] - scaled[rng.choice(worse, pairs)]
-    # Newton's method; the loss is convex.
-    weights = np.zeros(width)
-    for _ in range(steps):
-        lost = 1 / (1 + np.exp(np.clip(difference @ weights, -500, 500)))
-        slope = difference.T @ lost / pairs - penalty * weights
-        curve = (difference * (lost * (1 - lost))[:, None]).T @ difference / pairs + penalty * np.eye(width)
-        step = np.linalg.solve(curve, slope)
-        weights += step
-        if np.abs(step).max() < 1e-6:
-            break
-    weights /= scale
-    strengths = (rows - center) @ weights
-    return Preferences(weights, center, float(np.quantile(strengths, len(worse) / len(rows))))
-
-
-def learn(docs: DataFrame, labels: DataFrame, most: int = 20_000) -> Preferences:
-    """Fit the model on labelled documents: ``labels`` has doc_id and quality (1 good, 0 bad; others are ignored).
-
-    At most ``most`` labelled rows are used, chosen by a hash of doc_id; their features, some 160 bytes a row, are all
-    that reaches the driver.
+#: Texts of nearly equal strength share a bin, so that all pairs of texts are weighed as pairs of bins.
+BINS, BIN_WIDTH = 129, 0.5
+
+
+def _moments(rows: np.ndarray, good: np.ndarray, strengths: np.ndarray) -> np.ndarray:
+    """For each bin of strengths, first of bad and then of good rows: their number, and the sums and products of features."""
+    bins = np.clip(np.rint(strengths / BIN_WIDTH) + BINS // 2, 0, BINS - 1).astype(int) + BINS * good
+    order = np.argsort(bins, kind="stable")
+    rows = np.column_stack([np.ones(len(rows)), rows])[order]
+    sums = np.zeros((2 * BINS, rows.shape[1], rows.shape[1]))
+    used, starts = np.unique(bins[order], return_index=True)
+    for found, part in zip(used, np.split(rows, starts[1:])):
+        sums[found] = part.T @ part
+    return sums
+
+
+def _newton_step(moments: np.ndarray, weights: np.ndarray, penalty: float) -> np.ndarray:
+    """The change of weights by the logistic loss of all pairs of a good and a bad row; the loss is convex."""
+    (bad_n, bad_sum, bad_square), (good_n, good_sum, good_square) = (
+        (part[:, 0, 0], part[:, 0, 1:], part[:, 1:, 1:]) for part in (
+            half[half[:, 0, 0] > 0] for half in (moments[:BINS], moments[BINS:])))
+    good_at, bad_at = good_sum @ weights / good_n, bad_sum @ weights / bad_n
+    ahead = good_at[:, None] - bad_at[None, :]
+    lost = 1 / (1 + np.exp(np.clip(ahead, -500, 500)))
+    bend, pairs = lost * (1 - lost), good_n.sum() * bad_n.sum()
+    slope = good_sum.T @ (lost @ bad_n) - bad_sum.T @ (lost.T @ good_n)
+    # How far rows lie from the mean strength of their bin counts as well, to first order.
+    slope -= (good_square @ weights - good_at[:, None] * good_sum).T @ (bend @ bad_n)
+    slope -= (bad_square @ weights - bad_at[:, None] * bad_sum).T @ (bend.T @ good_n)
+    mixed = good_sum.T @ bend @ bad_sum
+    curve = np.tensordot(bend @ bad_n, good_square, 1) + np.tensordot(bend.T @ good_n, bad_square, 1) - mixed - mixed.T
+    return np.linalg.solve(curve / pairs + penalty * np.eye(len(weights)), slope / pairs - penalty * weights)
+
+
+def _packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        if len(batch):
+            yield pd.DataFrame({"good": [(batch["quality"].to_numpy() == 1).tobytes()],
+                                "features": [np.array(batch["features"].tolist()).tobytes()]})
+
+
+def learn(docs: DataFrame, labels: DataFrame, steps: int = 25, penalty: float = 1e-4) -> Preferences:
+    """Fit the model on all labelled documents: ``labels`` has doc_id and quality (1 good, 0 bad; others are ignored).
+
+    Every pair of a good and a bad document counts.  Each step sums up the documents where they are, and only these sums,
+    whose size is fixed, reach the driver.  The cut is the quantile of the strengths at the share of bad documents.  Without
+    documents of both kinds nothing is preferred, and every text gets the score GOOD.
     """
-    chosen = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality").orderBy(
-        F.xxhash64("doc_id"), "doc_id").limit(most)
-
     @F.pandas_udf("array<double>")
     def measured(texts: pd.Series) -> pd.Series:
         return texts.map(features)
 
-    # Bounded by ``most`` rows of two numbers.
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
-        "quality", measured("text").alias("features")).toPandas()
-    return fit(np.array(rows["features"].tolist()), rows["quality"].to_numpy() == 1)
+    width = len(features(""))
+    # Measured before the join, so that no text is shuffled.
+    rows = docs.select("doc_id", measured("text").alias("features")).join(
+        labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality"), "doc_id").select("quality", "features")
+    blocks = rows.mapInPandas(_packed, "good binary, features binary").persist()
+
+    def summed(center: np.ndarray, scale: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        def add(sums: np.ndarray, block: Row) -> np.ndarray:
+            scaled = (np.frombuffer(block.features).reshape(-1, width) - center) / scale
+            return sums + _moments(scaled, np.frombuffer(block.good, bool), scaled @ weights)
+
+        return blocks.rdd.treeAggregate(np.zeros((2 * BINS, width + 1, width + 1)), add, np.add)
+
+    weights = np.zeros(width)
+    moments = summed(weights, np.ones(width), weights)
+    bad, count = moments[:BINS, 0, 0].sum(), moments[:, 0, 0].sum()
+    if bad in (0, count):
+        blocks.unpersist()
+        return Preferences(weights, np.zeros(width), 0.0)
+    total = moments.sum(0)
+    center = total[0, 1:] / count
+    scale = np.sqrt(np.maximum(np.diag(total)[1:] / count - center ** 2, 0)) + 1e-6
+    for _ in range(steps):
+        step = _newton_step(summed(center, scale, weights), weights, penalty)
+        weights = weights + step
+        if np.abs(step).max() < 1e-3:
+            break
+    model = Preferences(weights / scale, center, 0.0)
+
+    def strengths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for block in batch["features"]:
+                yield pd.DataFrame({"strength": model.strength(np.frombuffer(block).reshape(-1, width))})
+
+    # The two strengths around the quantile; their ranks are exact up to a million documents, then to a millionth.
+    around = blocks.mapInPandas(strengths, "strength double").agg(F.percentile_approx(
+        "strength", [float((bad - 0.5) / count), float((bad + 0.5) / count)], 1_000_000)).first()[0]
+    blocks.unpersist()
+    return Preferences(model.weights, center, float(np.interp(1 - bad / count, [0, 1], around)))
 
 
 def quality_score(text: Column, model: Preferences) -> Column:

@@ -159,3 +159,18 @@ def test_neighbours_equal_brute_force(spark):
         order = [i for i in np.lexsort((np.arange(90), -scores)) if i != query][:5]
         assert found[found.query_id == query].sort_values("rank").vec_id.tolist() == order
     assert set(found.query_id) == set(range(0, 90, 10))
+
+
+def test_quality_weighs_all_pairs_of_labelled_documents(spark):
+    """Made-up texts whose labels overlap: at the learnt weights, the loss over all pairs is least."""
+    rng = np.random.default_rng(3)
+    rows = [(i, " ".join(rng.choice(["one", "Two", "3", "|", "four!"], int(rng.integers(5, 40)))), int(rng.random() < 0.4))
+            for i in range(300)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality.learn(frame.select("doc_id", "text"), frame.select("doc_id", "quality"), penalty=0.01)
+    x = np.array([quality.features(text) for _, text, _ in rows])
+    scale, good = x.std(0) + 1e-6, np.array([label for *_, label in rows]) == 1
+    ahead = ((x[good][:, None] - x[~good][None]) / scale).reshape(-1, x.shape[1])
+    slope = ahead.T @ (1 / (1 + np.exp(ahead @ (model.weights * scale)))) / len(ahead) - 0.01 * model.weights * scale
+    assert np.abs(slope).max() < 1e-3
+    assert model.cut == pytest.approx(np.quantile(model.strength(x), (~good).mean()))
