@@ -67,9 +67,11 @@ def check_table(df: DataFrame, t: S.Table) -> DataFrame:
     keys = [(key, "duplicate_key", [F.col(key)])] + [(name, "duplicate_unique", cols) for name, cols in _unique_keys(t)]
     for name, rule, cols in keys:
         if rule == "duplicate_key":
-            # The repeated keys are the answer; there is no need to look for their rows.
-            repeated = df.groupBy(F.col(key).cast("string").alias("row_key")).agg(F.count("*").alias("n")).where(
-                "n > 1 and row_key is not null")
+            # The repeated keys are the answer; there is no need to look for their rows.  Keys compress so well that adaptive
+            # execution would count very many in one task; a stated number of partitions is kept.
+            found = df.select(F.col(key).cast("string").alias("row_key")).where("row_key is not null")
+            repeated = found.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "row_key").groupBy(
+                "row_key").agg(F.count("*").alias("n")).where("n > 1")
             parts.append(repeated.select(F.lit(t.name).alias("table_name"), "row_key", F.lit(name).alias("column_name"),
                                          F.lit(rule).alias("rule")))
             continue
