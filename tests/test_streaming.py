@@ -2,10 +2,13 @@
 
 import os
 import tempfile
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
+from bazaar.sources import schemas as S
 from bazaar.sources.tables import Shop, table_path
 from bazaar.streaming.seller_stats import (change_stream, line_stream, merge_line_changes, read_seller_stats,
                                            start_seller_stats, stats_from_lines)
@@ -49,13 +52,19 @@ def test_state_is_read_from_the_last_whole_one_on(spark, monkeypatch):
     from bazaar.streaming import seller_stats
 
     monkeypatch.setattr(seller_stats, "FULL_EVERY", 2)
-    shop = Shop.load(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
     work = tempfile.mkdtemp(prefix="stream-test-", dir="/tmp")
-    rows = seller_stats.line_versions(shop.shopkeeper_orders, shop.line_changes)
+    # Made-up lines that change seller, order and status; later micro-batches bring older changes too.
+    line = lambda seq, i: (i, f"ORD{(i + seq) % 7}", "P1", f"S{(i * seq) % 4}", "C1", i % 5 + 1, Decimal(2), Decimal(2 * (i % 5 + 1)),
+                           ("pending", "shipped", None)[seq % 3], None)
+    schema = S.SHOPKEEPER_ORDERS.schema
+    stored = spark.createDataFrame([line(0, i) for i in range(20)], schema)
+    changes = spark.createDataFrame([(*line(seq, seq * 5 % 23), seq) for seq in range(1, 60)],
+                                    StructType([*schema.fields, StructField("change_seq", LongType())]))
+    rows = seller_stats.line_versions(stored, changes)
     for batch in range(5):
-        part = rows.where(F.when(F.col("change_seq") < 0, 0).otherwise(F.xxhash64("change_seq") % 5 + 5) % 5 == batch)
+        part = rows.where(F.when(F.col("change_seq") < 0, 0).otherwise(F.col("change_seq") * 2 % 5) == batch)
         seller_stats.apply_versions(part, batch, f"{work}/versions", f"{work}/stats")
-    want = collect(stats_from_lines(merge_line_changes(shop.shopkeeper_orders, shop.line_changes)))
+    want = collect(stats_from_lines(merge_line_changes(stored, changes)))
     assert collect(read_seller_stats(spark, f"{work}/stats")) == want
     # The fifth micro-batch wrote everything: one version of each line, and every seller.
     lines = spark.read.parquet(f"{work}/versions/batch=4")
