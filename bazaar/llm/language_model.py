@@ -12,7 +12,8 @@ model that anything must hold, and a frequent n-gram is one row per chunk.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,8 @@ CHUNK = 1 << 23
 KIND, STARTS = np.uint64(7), 7
 #: Bytes of a key that are sent.  The partition stands for its highest bits.
 SENT = 6
+#: Hash partitions are asked in so many turns, so that only a part of all keys is on disk at a time.
+TURNS = 2
 #: Sums of probabilities are rounded to so many parts, which take half the space.
 PRECISION = 2.0 ** 40
 
@@ -176,7 +179,7 @@ def backoff_weight(parts: np.ndarray) -> np.ndarray:
 
 def packed(numbers: np.ndarray) -> bytes:
     """Compressed, with bytes of the same significance together, since most numbers are small."""
-    planes = np.ascontiguousarray(numbers.view(np.uint8).reshape(len(numbers), -1).T)
+    planes = np.ascontiguousarray(numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T)
     return zstandard.compress(planes.tobytes(), 1)
 
 
@@ -191,13 +194,14 @@ def _dealt(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     return bucket, np.argsort(bucket, kind="stable")
 
 
-def _ask(chunk: int, keys: np.ndarray, numbers: list[np.ndarray], bits: int) -> pa.Table:
-    """One row for each hash partition with its part of the keys and of their numbers."""
+def _ask(chunk: int, keys: np.ndarray, numbers: list[np.ndarray], bits: int, turn: int) -> pa.Table:
+    """One row for each hash partition of this turn, with its part of the keys and of their numbers."""
     bucket, order = _dealt(keys, bits)
     edges = np.r_[0, np.cumsum(np.bincount(bucket, minlength=1 << bits))]
     sent = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[order, :SENT]
     numbers = [part[order] for part in numbers]
     used = np.flatnonzero(np.diff(edges))
+    used = used[used % TURNS == turn]
     parts = [slice(edges[b], edges[b + 1]) for b in used]
     return pa.table([pa.array(used, pa.int32()), pa.array([chunk] * len(used), pa.int64()),
                      pa.array([sent[part].tobytes() for part in parts], pa.binary()),
@@ -238,9 +242,10 @@ def _count(rows: pa.Table) -> pa.Table:
 
 
 def _weigh(rows: pa.Table) -> pa.Table:
-    """Answer with the backoff weight of each context."""
+    """Answer with the backoff weights of those contexts for which a chunk needs them: its last number is then 1."""
     _, at, ends, parts = _asked(rows, np.float64)
-    return _answer(rows, [backoff_weight(np.array(parts))[at]], ends)
+    needed = np.concatenate([unpacked(x[-1], np.float64) for x in rows["numbers"].to_pylist()]) > 0
+    return _answer(rows, [backoff_weight(np.array(parts[:2]))[at[needed]]], np.r_[0, np.cumsum(needed)][ends])
 
 
 def _answers(rows: pa.Table, keys: np.ndarray, bits: int, dtype: type) -> np.ndarray:
@@ -281,15 +286,22 @@ def score_texts(docs: DataFrame, learnt: Column, order: int = ORDER) -> DataFram
     # About half as many n-grams in a partition as in a chunk.
     bits = min(max(chunks.count() * 2 - 1, 1).bit_length(), 16)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(len(batch)):
-                row = batch.slice(i, 1).to_pylist()[0]
-                chunk = Chunk(row, order)
-                yield from _ask(row["chunk"], chunk.keys, [chunk.counts, chunk.asked], bits).to_batches()
+    def answered(ask: Callable[[int], DataFrame], answer: Callable[[pa.Table], pa.Table], name: str) -> DataFrame:
+        return reduce(DataFrame.unionAll, [
+            stored(ask(turn).groupBy("bucket").applyInArrow(answer, _ANSWERS), name, free_shuffles=True)
+            for turn in range(TURNS)])
 
-    counts = stored(chunks.mapInArrow(count, _ASKED).groupBy("bucket").applyInArrow(_count, _ANSWERS), "counts",
-                    free_shuffles=True)
+    def ask_counts(turn: int) -> DataFrame:
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for i in range(len(batch)):
+                    row = batch.slice(i, 1).to_pylist()[0]
+                    chunk = Chunk(row, order)
+                    yield from _ask(row["chunk"], chunk.keys, [chunk.counts, chunk.asked], bits, turn).to_batches()
+
+        return chunks.mapInArrow(ask, _ASKED)
+
+    counts = answered(ask_counts, _count, "counts")
     totals = counts.where("totals is not null").select(F.posexplode("totals").alias("place", "n"))
     totals = {row["place"]: row["n"] for row in totals.groupBy("place").agg(F.sum("n").alias("n")).collect()}
     total = totals.get(0, 0)
@@ -308,15 +320,20 @@ def score_texts(docs: DataFrame, learnt: Column, order: int = ORDER) -> DataFram
         shared = np.flatnonzero(is_context & (answer & 1 == 1) & (times > 0))
         return chunk, times, plain, chunk.backoff_parts(times, plain, discount), shared
 
-    def ask_weights(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        chunk, _, _, parts, shared = prepared(rows, answers)
-        return _ask(rows["chunk"][0].as_py(), chunk.keys[shared], list(parts[:, shared]), bits)
+    def ask_weights(turn: int) -> DataFrame:
+        def ask(rows: pa.Table, answers: pa.Table) -> pa.Table:
+            chunk, _, _, parts, shared = prepared(rows, answers)
+            numbers = [*parts[:, shared], chunk.asked[shared].astype(float)]
+            return _ask(rows["chunk"][0].as_py(), chunk.keys[shared], numbers, bits, turn)
+
+        return with_answers(counts).applyInArrow(ask, _ASKED)
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
         weighed = answers["weights"]
         chunk, times, plain, parts, shared = prepared(rows, answers.filter(pc.invert(weighed)))
         backoff = backoff_weight(parts)
-        backoff[shared] = _answers(answers.filter(weighed), chunk.keys[shared], bits, np.float64)
+        needed = shared[chunk.asked[shared] > 0]
+        backoff[needed] = _answers(answers.filter(weighed), chunk.keys[needed], bits, np.float64)
         katz = chunk.probabilities(times, plain, discount, backoff)
         known = (times[chunk.grams[0]] > 0).astype(np.int64)
         add = lambda values: pa.array(np.add.reduceat(values, chunk.firsts))
@@ -327,8 +344,7 @@ def score_texts(docs: DataFrame, learnt: Column, order: int = ORDER) -> DataFram
     def with_answers(answers: DataFrame):
         return chunks.groupBy("chunk").cogroup(answers.drop("totals").groupBy("chunk"))
 
-    weights = stored(with_answers(counts).applyInArrow(ask_weights, _ASKED).groupBy("bucket").applyInArrow(_weigh, _ANSWERS),
-                     "backoff-weights", free_shuffles=True)
+    weights = answered(ask_weights, _weigh, "backoff-weights")
     answers = counts.withColumn("weights", F.lit(False)).unionAll(weights.withColumn("weights", F.lit(True)))
     return with_answers(answers).applyInArrow(
         score, "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")

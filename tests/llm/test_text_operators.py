@@ -8,6 +8,8 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -171,3 +173,19 @@ def test_rare_words_form_pairs(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, known boolean").repartition(2)
     score = {r.doc_id: r.score for r in language_model.score_texts(docs, F.col("known")).collect()}
     assert score[0] > score[1] + 5
+
+
+def test_weights_are_sent_only_where_needed():
+    # Two chunks share made-up contexts; only the first one needs weights, and only some.
+    rng = np.random.default_rng(1)
+    keys, needed = rng.integers(1 << 16, 1 << 63, 200, np.uint64) << np.uint64(1), rng.random(200) < 0.1
+    parts, bits = rng.random((2, 200)) / 4, 3
+    asked = [language_model._ask(chunk, keys, [*parts, flags.astype(float)], bits, turn)
+             for turn in range(language_model.TURNS) for chunk, flags in ((0, needed), (1, needed & False))]
+    turns = [set(table["bucket"].to_pylist()) for table in asked[::2]]
+    assert all(turns) and sum(map(len, turns)) == len(set().union(*turns)) == 1 << bits
+    rows = pa.concat_tables(asked)
+    answers = pa.concat_tables([language_model._weigh(rows.filter(pc.equal(rows["bucket"], b))) for b in range(1 << bits)])
+    found = [language_model._answers(answers.filter(pc.equal(answers["chunk"], chunk)), wanted, bits, np.float64)
+             for chunk, wanted in ((0, keys[needed]), (1, keys[:0]))]
+    assert found[0] == pytest.approx(language_model.backoff_weight(2 * parts)[needed]) and not len(found[1])
