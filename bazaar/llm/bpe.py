@@ -137,6 +137,10 @@ class ByteBpe:
                 del self._known[stretch]
         return ids
 
+    def forget(self) -> None:
+        """Free what was kept of encoded texts."""
+        self._known = {}
+
     def decode(self, ids: np.ndarray, counts: np.ndarray) -> list[str]:
         """The texts of consecutive runs of ids; bytes that are no valid UTF-8 become the replacement character."""
         lengths = self.lengths[ids]
@@ -156,6 +160,18 @@ def read_vocabulary(path: str | None = None) -> str:
         return file.read()
 
 
+def _encoded(bpe: ByteBpe, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    try:
+        for batch in batches:
+            for rows in in_slices(batch, text_sizes(batch), CHUNK):
+                ids = bpe.encode([text or "" for text in rows["text"].to_pylist()])
+                lists = list_column(np.frombuffer(b"".join(ids), np.int32), np.array([len(x) // 4 for x in ids]))
+                yield pa.RecordBatch.from_arrays([rows["doc_id"], lists], names=["doc_id", "ids"])
+    finally:
+        # The Python worker lives on after its task, and later steps need the memory.
+        bpe.forget()
+
+
 def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     """``doc_id`` and ``ids`` (array of int) of every whole text; a null text counts as empty and has no ids.
 
@@ -165,12 +181,7 @@ def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = _vocabulary(shared.value)
-        for batch in batches:
-            for rows in in_slices(batch, text_sizes(batch), CHUNK):
-                ids = bpe.encode([text or "" for text in rows["text"].to_pylist()])
-                lists = list_column(np.frombuffer(b"".join(ids), np.int32), np.array([len(x) // 4 for x in ids]))
-                yield pa.RecordBatch.from_arrays([rows["doc_id"], lists], names=["doc_id", "ids"])
+        return _encoded(_vocabulary(shared.value), batches)
 
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id bigint, ids array<int>")
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.llm.hashing import word_hashes
+from bazaar.llm.tables import stored
 
 #: Scores from here on mean a good text.
 GOOD = 0.3
@@ -118,7 +119,8 @@ def learn(docs: DataFrame, labels: DataFrame, steps: int = 25, penalty: float =
     # Measured before the join, so that no text is shuffled.
     rows = docs.select("doc_id", measured("text").alias("features")).join(
         labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality"), "doc_id").select("quality", "features")
-    blocks = rows.mapInPandas(_packed, "good binary, features binary").persist()
+    # Written before it is summed up: in one stage, every task would hold a Python worker for each of the two steps.
+    blocks = stored(rows.mapInPandas(_packed, "good binary, features binary"), "quality-features")
 
     def summed(center: np.ndarray, scale: np.ndarray, weights: np.ndarray) -> np.ndarray:
         def add(sums: np.ndarray, block: Row) -> np.ndarray:
@@ -131,7 +133,6 @@ def learn(docs: DataFrame, labels: DataFrame, steps: int = 25, penalty: float =
     moments = summed(weights, np.ones(width), weights)
     bad, count = moments[:BINS, 0, 0].sum(), moments[:, 0, 0].sum()
     if bad in (0, count):
-        blocks.unpersist()
         return Preferences(weights, np.zeros(width), 0.0)
     total = moments.sum(0)
     center = total[0, 1:] / count
@@ -151,7 +152,6 @@ def learn(docs: DataFrame, labels: DataFrame, steps: int = 25, penalty: float =
     # The two strengths around the quantile; their ranks are exact up to a million documents, then to a millionth.
     around = blocks.mapInPandas(strengths, "strength double").agg(F.percentile_approx(
         "strength", [float((bad - 0.5) / count), float((bad + 0.5) / count)], 1_000_000)).first()[0]
-    blocks.unpersist()
     return Preferences(model.weights, center, float(np.interp(1 - bad / count, [0, 1], around)))
 
 

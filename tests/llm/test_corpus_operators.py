@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from bazaar.llm import decontamination, nearest, quality, sharding, similarity, url_filter
+from bazaar.llm.tables import stored
 
 
 def texts(count, seed=0):
@@ -174,3 +175,14 @@ def test_quality_weighs_all_pairs_of_labelled_documents(spark):
     slope = ahead.T @ (1 / (1 + np.exp(ahead @ (model.weights * scale)))) / len(ahead) - 0.01 * model.weights * scale
     assert np.abs(slope).max() < 1e-3
     assert model.cut == pytest.approx(np.quantile(model.strength(x), (~good).mean()))
+
+
+def test_quality_features_are_written_before_they_are_summed(spark, monkeypatch):
+    # Otherwise each task of the first sum holds two Python workers.
+    written = []
+    monkeypatch.setattr(quality, "stored", lambda df, name: written.append(stored(df, name)) or written[-1])
+    frame = spark.createDataFrame([(i, "made up " * i + "!" * (i % 2), i % 2) for i in range(20)],
+                                  "doc_id long, text string, quality int")
+    quality.learn(frame.select("doc_id", "text"), frame.select("doc_id", "quality"))
+    plan = written[0]._jdf.queryExecution().executedPlan().toString()
+    assert len(written) == 1 and "Scan parquet" in plan and "Python" not in plan and "MapInPandas" not in plan

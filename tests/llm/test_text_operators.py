@@ -189,3 +189,10 @@ def test_weights_are_sent_only_where_needed():
     found = [language_model._answers(answers.filter(pc.equal(answers["chunk"], chunk)), wanted, bits, np.float64)
              for chunk, wanted in ((0, keys[needed]), (1, keys[:0]))]
     assert found[0] == pytest.approx(language_model.backoff_weight(2 * parts)[needed]) and not len(found[1])
+
+
+def test_encoded_texts_are_not_kept_after_a_task():
+    vocabulary = bpe.ByteBpe(bpe.read_vocabulary())
+    batch = pa.record_batch([pa.array([1, 2]), pa.array(["made up words", None])], names=["doc_id", "text"])
+    found = [row for part in bpe._encoded(vocabulary, iter([batch])) for row in part.to_pylist()]
+    assert found[0]["ids"] and found[1]["ids"] == [] and not vocabulary._known
