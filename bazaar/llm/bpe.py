@@ -34,7 +34,7 @@ REMEMBERED, SHORT = 400_000, 60
 CHUNK = 1 << 22
 
 
-def _byte_symbols() -> dict[str, int]:
+def byte_symbols() -> dict[str, int]:
     """The vocabulary file's printable stand-in for each byte: itself if printable, else the next code from 256 on."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
@@ -46,7 +46,7 @@ class ByteBpe:
 
     def __init__(self, source: str):
         data = json.loads(source)
-        symbols = _byte_symbols()
+        symbols = byte_symbols()
         model = data["model"]
         ids = {bytes(symbols[c] for c in token): i for token, i in model["vocab"].items()}
         self.special = {t["content"]: t["id"] for t in data["added_tokens"]}

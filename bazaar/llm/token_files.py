@@ -16,7 +16,10 @@ Grammar rules never span two documents, so any document can be decoded from its
 
 from __future__ import annotations
 
+import json
 import os
+import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -25,13 +28,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bazaar.llm.arrays import gather, in_slices, list_column, starts_of, text_sizes
+from bazaar.llm.arrays import gather, in_slices, starts_of, text_sizes
+from bazaar.llm.bpe import byte_symbols
 from bazaar.session import scratch_folder
 
 #: Text bytes of a block, and how often a pair must occur in a block to become a rule.
 BLOCK, FREQUENT = 1 << 22, 48
 ROUNDS = 6
-#: Encoded words that a task keeps, some 200 bytes each; when full, it starts over.
+#: Encoded words and runs that a task keeps, some 200 bytes each; when full, it starts over.
 REMEMBERED, SHORT = 1_000_000, 60
 
 SCHEMA = ("shard int, block int, doc_ids array<bigint>, counts array<int>, ends array<int>, left array<int>, "
@@ -113,8 +117,35 @@ def expand(symbols: np.ndarray, base: int, left: np.ndarray, right: np.ndarray,
     return gather(table.astype("<u4"), starts[symbols], sizes[symbols])
 
 
+#: How a lower-cased text falls into runs that are encoded one by one, in the form of a tokenizers file.
+CLIP_RUNS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: Characters beyond ASCII that no step before that changes, save for their case, and whose kind no Unicode version changed:
+#: Latin, Cyrillic, punctuation and Chinese.
+_LATER = "\u00a1-\u012f\u0131-\u017f\u0400-\u045f\u2010-\u2027\u2030-\u205e\u4e00-\u9fa5"
+_UNUSUAL = re.compile(f"[^\\x00-\\x7f{_LATER}]")
+_LETTERS = "a-z\u00aa\u00b5\u00ba\u00df-\u00f6\u00f8-\u012f\u0131-\u017f\u0430-\u045f\u4e00-\u9fa5"
+_NUMBERS = "0-9\u00b2\u00b3\u00b9\u00bc-\u00be"
+#: CLIP_RUNS for texts of such characters only.
+_RUNS = re.compile(f"[{_LETTERS}]+|[{_NUMBERS}]|'(?:[stmd]|re|ve|ll)|[^{_LETTERS}{_NUMBERS} \\t-\\r]+")
+
+
+def _has_clip_runs(source: str) -> bool:
+    """Whether a tokenizers file lower-cases texts, cuts them into CLIP_RUNS and encodes the bytes of each."""
+    data = json.loads(source)
+    normal, cut = ((data[part] or {}).get(steps, []) for part, steps in (
+        ("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers")))
+    space = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+    return normal == [{"type": "NFC"}, space, {"type": "Lowercase"}] and len(cut) == 2 and (
+        cut[0] == {"type": "Split", "pattern": {"Regex": CLIP_RUNS}, "behavior": "Removed", "invert": True}) and (
+        cut[1]["type"] == "ByteLevel" and not cut[1]["add_prefix_space"] and not cut[1]["use_regex"])
+
+
 class WordIds:
-    """Ids of whole texts by a tokenizers file that drops white space, so that every word can be encoded by itself."""
+    """Ids of whole texts by a tokenizers file that drops white space, so that every word can be encoded by itself.
+
+    Where the file cuts words into CLIP_RUNS, most texts are cut here.  Runs repeat more often than words with their capitals
+    and punctuation do, and the vocabulary's merges are all that a new run still needs.
+    """
 
     def __init__(self, source: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -123,23 +154,40 @@ class WordIds:
         self._tokenizer = Tokenizer.from_str(source)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
+        self._cuts = _has_clip_runs(source)
+        self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._symbols = {byte: symbol for symbol, byte in byte_symbols().items()}
         self._known: dict[str, bytes] = {}
 
+    def _has_plain_runs(self, text: str) -> bool:
+        return self._cuts and (text.isascii() or not _UNUSUAL.search(text)) and not any(
+            token in text for token in self._special)
+
+    def _learn(self, runs: set[str], words: set[str]) -> None:
+        for run in runs:
+            symbols = run if run.isalpha() and run.isascii() else run.encode().decode("latin-1").translate(self._symbols)
+            self._known[run] = array("I", [token.id for token in self._model.tokenize(symbols)]).tobytes()
+        words = list(words)
+        for start in range(0, len(words), 4096):
+            part = words[start:start + 4096]
+            found = self._tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            self._known.update((word, array("I", e.ids).tobytes()) for word, e in zip(part, found))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as 32-bit integers."""
-        words = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list(set().union(*words).difference(self._known))
+        plain = [self._has_plain_runs(text) for text in texts]
+        parts = [_RUNS.findall(text.lower()) if cut else text.replace("\n", " ").split(" ") for text, cut in zip(texts, plain)]
+        runs, words = (set().union(*(p for p, cut in zip(parts, plain) if cut == kind)) for kind in (True, False))
+        new = (runs | words).difference(self._known)
         if new and len(self._known) + len(new) > REMEMBERED:
             self._known = {}
-            new = list(set().union(*words))
-        for start in range(0, len(new), 4096):
-            part = new[start:start + 4096]
-            found = self._tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self._known.update((word, np.array(e.ids, np.uint32).tobytes()) for word, e in zip(part, found))
-        ids = [b"".join(map(self._known.__getitem__, parts)) for parts in words]
-        for word in new:
-            if len(word) > SHORT:
-                del self._known[word]
+            new = runs | words
+        self._learn(new & runs, new - runs)
+        ids = [b"".join(map(self._known.__getitem__, part)) for part in parts]
+        for part in new:
+            if len(part) > SHORT:
+                del self._known[part]
         return ids
 
 

@@ -47,6 +47,26 @@ def test_bpe_of_empty_table(docs):
     assert bpe.encode_texts(docs.limit(0), bpe.read_vocabulary()).collect() == []
 
 
+def test_word_ids_equal_library():
+    """Every character that is cut apart without the library, and made-up mixtures with others, special tokens included."""
+    library = reference("word_bpe_49k.json")
+    words = token_files.WordIds(library.to_str())
+    known = [chr(c) for c in range(0xd800) if words._has_plain_runs(chr(c))]
+    assert len(known) > 20_000
+    texts = [f"a{c}B {c}{c}'S 1{c} .'{c}t" for c in known]
+    pick = random.Random(3)
+    texts += ["".join(pick.choices("abEs'tTdRevl 'm\n\t.,1²½éÉß’Яж中\u0301İΣς\xa0\x85\x1c😀", k=12)) for _ in range(5000)]
+    texts += ["x<|endoftext|>Y <|ENDOFTEXT|>"]
+    found = [np.frombuffer(ids, np.uint32).tolist() for ids in words.encode(texts)]
+    assert found == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_words_are_encoded_once_whatever_their_case_and_punctuation():
+    words = token_files.WordIds(reference("word_bpe_49k.json").to_str())
+    words.encode(["Word word, WORD (word)"])
+    assert set(words._known) == {"word", ",", "(", ")"}
+
+
 def test_token_files_round_trip(spark, docs, tmp_path):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         encoder = token_files.text_encoder(spark, file.read(), 2)
