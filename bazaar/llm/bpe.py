@@ -30,8 +30,8 @@ ASCII_WORDS = re.compile(
 STRETCHES = re.compile(r"\s*\S+|\s+")
 #: Encoded stretches that a task keeps, and the length up to which it keeps them; when full, it starts over.
 REMEMBERED, SHORT = 400_000, 60
-#: Bytes of text to work on at once.
-CHUNK = 1 << 22
+#: Bytes of text to work on at once, and new stretches to encode at once, about a kilobyte of memory each.
+CHUNK, LEARNT = 1 << 21, 1 << 15
 
 
 def byte_symbols() -> dict[str, int]:
@@ -129,8 +129,8 @@ class ByteBpe:
         if new and len(self._known) + len(new) > REMEMBERED:
             self._known = {}
             new = list(set().union(*stretches))
-        if new:
-            self._learn(new)
+        for start in range(0, len(new), LEARNT):
+            self._learn(new[start:start + LEARNT])
         ids = [b"".join(map(self._known.__getitem__, parts)) for parts in stretches]
         for stretch in new:
             if len(stretch) > SHORT:

@@ -3,10 +3,12 @@
 import os
 import time
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from bazaar.llm import chat, decontamination, similarity
+from bazaar.llm.tables import stored
 
 SCHEMA = "doc_id bigint, text string, row string, _hit string, doc_key string"
 
@@ -50,3 +52,14 @@ def test_many_turns_of_one_role_are_read_in_linear_time(spark):
     started = time.monotonic()
     row = chat.conversation_digests(turns).first()
     assert row.n_turns == 60_000 and time.monotonic() - started < 60
+
+
+def test_workers_get_long_texts_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"bytes": [batch.nbytes]})
+
+    docs = spark.range(0, 40, 1, 1).select(F.repeat(F.lit("x"), 1 << 20).alias("text"))
+    found = [row.bytes for row in stored(docs.mapInArrow(sizes, "bytes long"), "sizes").collect()]
+    assert sum(found) > 40 << 20
+    assert max(found) < 10 << 20
