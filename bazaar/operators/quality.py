@@ -4,7 +4,7 @@ Constraint checks read the declared rules from ``bazaar.sources.schemas`` and
 test every row of a table in one pass: each violated rule becomes an element of
 an array that is exploded, so a table is scanned once however many rules it
 has.  Key checks count keys with a hash aggregate and semi-join the repeated
-ones back, and foreign keys are anti-joins against the distinct parent keys.
+ones back, and foreign keys are anti-joins against the parent keys.
 
 Consistency checks compare related tables: stored order totals against their
 lines, carts against stock, seller lines against headers, the status log
@@ -54,6 +54,15 @@ def _unique_keys(t: S.Table) -> list[tuple[str, list[Column]]]:
     return keys
 
 
+def _spread(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` partitioned by ``keys`` into as many parts as the session sets for shuffles.
+
+    Keys compress so well that adaptive execution would put very many into one task; a stated number of partitions is kept,
+    also for what is joined by these keys.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def check_table(df: DataFrame, t: S.Table) -> DataFrame:
     """Violations of one table: NOT NULL, length, enum, duplicate primary key and duplicate unique key.
 
@@ -67,11 +76,9 @@ def check_table(df: DataFrame, t: S.Table) -> DataFrame:
     keys = [(key, "duplicate_key", [F.col(key)])] + [(name, "duplicate_unique", cols) for name, cols in _unique_keys(t)]
     for name, rule, cols in keys:
         if rule == "duplicate_key":
-            # The repeated keys are the answer; there is no need to look for their rows.  Keys compress so well that adaptive
-            # execution would count very many in one task; a stated number of partitions is kept.
+            # The repeated keys are the answer; there is no need to look for their rows.
             found = df.select(F.col(key).cast("string").alias("row_key")).where("row_key is not null")
-            repeated = found.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "row_key").groupBy(
-                "row_key").agg(F.count("*").alias("n")).where("n > 1")
+            repeated = _spread(found, "row_key").groupBy("row_key").agg(F.count("*").alias("n")).where("n > 1")
             parts.append(repeated.select(F.lit(t.name).alias("table_name"), "row_key", F.lit(name).alias("column_name"),
                                          F.lit(rule).alias("rule")))
             continue
@@ -79,7 +86,8 @@ def check_table(df: DataFrame, t: S.Table) -> DataFrame:
         keyed = df.select(F.col(key).cast("string").alias("row_key"), *[c.alias(n) for c, n in zip(cols, names)])
         nonnull = reduce(lambda a, b: a & b, [F.col(n).isNotNull() for n in names])
         keyed = keyed.filter(nonnull)
-        repeated = keyed.groupBy(*names).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).drop("_n")
+        repeated = _spread(keyed.select(*names), *names).groupBy(*names).agg(F.count(F.lit(1)).alias("_n")).filter(
+            F.col("_n") > 1).drop("_n")
         rows = keyed.join(repeated, names, "left_semi")
         parts.append(rows.select(F.lit(t.name).alias("table_name"), "row_key", F.lit(name).alias("column_name"),
                                  F.lit(rule).alias("rule")))
@@ -97,7 +105,7 @@ def check_foreign_keys(shop: Shop) -> DataFrame:
     parts = []
     for child, col, parent, pkey in S.FOREIGN_KEYS:
         key = S.TABLES[child].key
-        parents = shop.table(parent).select(F.col(pkey).alias("_k")).distinct()
+        parents = _spread(shop.table(parent).select(F.col(pkey).alias("_k")), "_k")
         rows = (shop.table(child).select(F.col(key).cast("string").alias("row_key"), F.col(col).alias("_v"))
                 .filter(F.col("_v").isNotNull())
                 .join(parents, F.col("_v") == F.col("_k"), "left_anti"))
