@@ -22,6 +22,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,17 @@ SCHEMA = ("shard int, block int, doc_ids array<bigint>, counts array<int>, ends
           "right array<int>, lengths array<int>, base int, width int, symbols binary")
 
 
+def _sorted_places(keys: np.ndarray, places: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys at ``places``, which have up to ``bits`` bits, in ascending order, and the place of each."""
+    keys, shift = keys[places], len(keys).bit_length()
+    if bits + shift > 64:
+        order = np.argsort(keys)
+        return keys[order], places[order]
+    # Sorting key and place in one integer is several times faster.
+    ordered = np.sort(keys << np.uint64(shift) | places.astype(np.uint64))
+    return ordered >> np.uint64(shift), (ordered & np.uint64((1 << shift) - 1)).astype(np.int64)
+
+
 def compress(ids: np.ndarray, counts: np.ndarray) -> dict:
     """Re-Pair: replace frequent pairs by nonterminals, round after round, until no pair is frequent.
 
@@ -58,9 +70,8 @@ def compress(ids: np.ndarray, counts: np.ndarray) -> dict:
     room = (1 << 16) - base if base < 60_000 else 1 << 20
     for _ in range(ROUNDS):
         bits = int(made - 1).bit_length()
-        kind = np.uint32 if 2 * bits <= 32 else np.uint64
-        keys = (symbols[:-1].astype(kind) << kind(bits)) | symbols[1:]
-        ordered = np.sort(keys[~last[:-1]])
+        keys = (symbols[:-1].astype(np.uint64) << np.uint64(bits)) | symbols[1:]
+        ordered, places = _sorted_places(keys, np.flatnonzero(~last[:-1]), 2 * bits)
         if not len(ordered):
             break
         edges = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1], True])
@@ -72,14 +83,13 @@ def compress(ids: np.ndarray, counts: np.ndarray) -> dict:
         if not len(frequent):
             break
         rules = ordered[edges[frequent]]
-        a, b = (rules >> kind(bits)).astype(np.int64), (rules & kind((1 << bits) - 1)).astype(np.int64)
-        # Most places have no rule for their left or right symbol: look up only the others.
-        starts, follows = np.zeros(made, bool), np.zeros(made, bool)
-        starts[a], follows[b] = True, True
-        maybe = np.flatnonzero(starts[symbols[:-1]] & follows[symbols[1:]] & ~last[:-1])
-        rule = np.minimum(np.searchsorted(rules, keys[maybe]), len(rules) - 1)
-        hit = rules[rule] == keys[maybe]
-        at, rule = maybe[hit], rule[hit]
+        a, b = (rules >> np.uint64(bits)).astype(np.int64), (rules & np.uint64((1 << bits) - 1)).astype(np.int64)
+        # The sorted order tells where each rule's pairs stand, so that none has to be looked up.
+        number, rule_at = np.full(len(times), -1, np.int32), np.full(len(symbols), -1, np.int32)
+        number[frequent] = np.arange(len(frequent))
+        rule_at[places] = np.repeat(number, times)
+        at = np.flatnonzero(rule_at >= 0)
+        rule = rule_at[at]
         # In a run of overlapping pairs take every other one, from the left.
         begins = np.r_[True, np.diff(at) != 1]
         run_start = np.maximum.accumulate(np.where(begins, np.arange(len(at)), 0))
@@ -126,7 +136,9 @@ _UNUSUAL = re.compile(f"[^\\x00-\\x7f{_LATER}]")
 _LETTERS = "a-z\u00aa\u00b5\u00ba\u00df-\u00f6\u00f8-\u012f\u0131-\u017f\u0430-\u045f\u4e00-\u9fa5"
 _NUMBERS = "0-9\u00b2\u00b3\u00b9\u00bc-\u00be"
 #: CLIP_RUNS for texts of such characters only.
-_RUNS = re.compile(f"[{_LETTERS}]+|[{_NUMBERS}]|'(?:[stmd]|re|ve|ll)|[^{_LETTERS}{_NUMBERS} \\t-\\r]+")
+_RUNS, _ASCII_RUNS = (
+    re.compile(f"[{letters}]+|[{numbers}]|'(?:[stmd]|re|ve|ll)|[^{letters}{numbers} \\t-\\r]+")
+    for letters, numbers in ((_LETTERS, _NUMBERS), ("a-z", "0-9")))
 
 
 def _has_clip_runs(source: str) -> bool:
@@ -140,6 +152,26 @@ def _has_clip_runs(source: str) -> bool:
         cut[1]["type"] == "ByteLevel" and not cut[1]["add_prefix_space"] and not cut[1]["use_regex"])
 
 
+class _Runs(dict):
+    """The ids of runs, as 32-bit integers; a run that is not there yet is encoded when it is looked up."""
+
+    def __init__(self, model: Any, symbols: dict[int, str]):
+        super().__init__()
+        self._model, self._symbols, self._long = model, symbols, []
+
+    def __missing__(self, run: str) -> bytes:
+        symbols = run if run.isalpha() and run.isascii() else run.encode().decode("latin-1").translate(self._symbols)
+        ids = self[run] = array("I", [token.id for token in self._model.tokenize(symbols)]).tobytes()
+        if len(run) > SHORT:
+            self._long.append(run)
+        return ids
+
+    def forget_long(self) -> None:
+        for run in self._long:
+            self.pop(run, None)
+        self._long.clear()
+
+
 class WordIds:
     """Ids of whole texts by a tokenizers file that drops white space, so that every word can be encoded by itself.
 
@@ -154,40 +186,42 @@ class WordIds:
         self._tokenizer = Tokenizer.from_str(source)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._model = self._tokenizer.model
         self._cuts = _has_clip_runs(source)
         self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._symbols = {byte: symbol for symbol, byte in byte_symbols().items()}
-        self._known: dict[str, bytes] = {}
+        self._words: dict[str, bytes] = {}
+        self._known = _Runs(self._tokenizer.model, {byte: symbol for symbol, byte in byte_symbols().items()})
 
     def _has_plain_runs(self, text: str) -> bool:
         return self._cuts and (text.isascii() or not _UNUSUAL.search(text)) and not any(
             token in text for token in self._special)
 
-    def _learn(self, runs: set[str], words: set[str]) -> None:
-        for run in runs:
-            symbols = run if run.isalpha() and run.isascii() else run.encode().decode("latin-1").translate(self._symbols)
-            self._known[run] = array("I", [token.id for token in self._model.tokenize(symbols)]).tobytes()
-        words = list(words)
-        for start in range(0, len(words), 4096):
-            part = words[start:start + 4096]
+    def _encoded_words(self, text: str) -> bytes:
+        words = text.replace("\n", " ").split(" ")
+        known = self._words
+        new = list(set(words).difference(known))
+        for start in range(0, len(new), 4096):
+            part = new[start:start + 4096]
             found = self._tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self._known.update((word, array("I", e.ids).tobytes()) for word, e in zip(part, found))
+            known.update((word, array("I", e.ids).tobytes()) for word, e in zip(part, found))
+        ids = b"".join(map(known.__getitem__, words))
+        for word in new:
+            if len(word) > SHORT:
+                del known[word]
+        return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as 32-bit integers."""
-        plain = [self._has_plain_runs(text) for text in texts]
-        parts = [_RUNS.findall(text.lower()) if cut else text.replace("\n", " ").split(" ") for text, cut in zip(texts, plain)]
-        runs, words = (set().union(*(p for p, cut in zip(parts, plain) if cut == kind)) for kind in (True, False))
-        new = (runs | words).difference(self._known)
-        if new and len(self._known) + len(new) > REMEMBERED:
-            self._known = {}
-            new = runs | words
-        self._learn(new & runs, new - runs)
-        ids = [b"".join(map(self._known.__getitem__, part)) for part in parts]
-        for part in new:
-            if len(part) > SHORT:
-                del self._known[part]
+        ids = []
+        for text in texts:
+            if self._has_plain_runs(text):
+                runs = (_ASCII_RUNS if text.isascii() else _RUNS).findall(text.lower())
+                ids.append(b"".join(map(self._known.__getitem__, runs)))
+            else:
+                ids.append(self._encoded_words(text))
+            if len(self._known) + len(self._words) > REMEMBERED:
+                self._known.clear()
+                self._words.clear()
+        self._known.forget_long()
         return ids
 
 

@@ -216,3 +216,14 @@ def test_encoded_texts_are_not_kept_after_a_task():
     batch = pa.record_batch([pa.array([1, 2]), pa.array(["made up words", None])], names=["doc_id", "text"])
     found = [row for part in bpe._encoded(vocabulary, iter([batch])) for row in part.to_pylist()]
     assert found[0]["ids"] and found[1]["ids"] == [] and not vocabulary._known
+
+
+def test_frequent_pairs_are_not_looked_up_again(monkeypatch):
+    monkeypatch.setattr(np, "searchsorted", lambda *args: pytest.fail("pairs were looked up one by one"))
+    ids = np.array([1, 2, 3, 3, 3, 9] * 100 + [70_000, 1, 2], np.uint32)
+    counts = np.array([600, 0, 3])
+    packed = token_files.compress(ids, counts)
+    symbols = np.frombuffer(packed["symbols"], f"<u{packed['width']}")
+    assert len(symbols) < len(ids) / 4
+    found = token_files.expand(symbols, *(packed[k] for k in ("base", "left", "right", "lengths")))
+    assert found.tolist() == ids.tolist()
