@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.llm.hashing import word_hashes
@@ -65,6 +65,8 @@ class Preferences:
 
 #: Texts of nearly equal strength share a bin, so that all pairs of texts are weighed as pairs of bins.
 BINS, BIN_WIDTH = 129, 0.5
+#: Tasks that add up the sums of all others, about a megabyte each, before they reach the driver.
+SUMMING = 4
 
 
 def _moments(rows: np.ndarray, good: np.ndarray, strengths: np.ndarray) -> np.ndarray:
@@ -104,6 +106,15 @@ def _packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                 "features": [np.array(batch["features"].tolist()).tobytes()]})
 
 
+def _added(parts: Iterator[np.ndarray]) -> Iterator[pd.DataFrame]:
+    """One row with the sum of equally large arrays, none if there are none."""
+    total = None
+    for part in parts:
+        total = part.copy() if total is None else np.add(total, part, out=total)
+    if total is not None:
+        yield pd.DataFrame({"sums": [total.tobytes()]})
+
+
 def learn(docs: DataFrame, labels: DataFrame, steps: int = 25, penalty: float = 1e-4) -> Preferences:
     """Fit the model on all labelled documents: ``labels`` has doc_id and quality (1 good, 0 bad; others are ignored).
 
@@ -122,12 +133,24 @@ def learn(docs: DataFrame, labels: DataFrame, steps: int = 25, penalty: float =
     # Written before it is summed up: in one stage, every task would hold a Python worker for each of the two steps.
     blocks = stored(rows.mapInPandas(_packed, "good binary, features binary"), "quality-features")
 
+    shape = (2 * BINS, width + 1, width + 1)
+
     def summed(center: np.ndarray, scale: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        def add(sums: np.ndarray, block: Row) -> np.ndarray:
-            scaled = (np.frombuffer(block.features).reshape(-1, width) - center) / scale
-            return sums + _moments(scaled, np.frombuffer(block.good, bool), scaled @ weights)
+        def moments(batches: Iterator[pd.DataFrame]) -> Iterator[np.ndarray]:
+            for batch in batches:
+                for good, found in zip(batch["good"], batch["features"]):
+                    scaled = (np.frombuffer(found).reshape(-1, width) - center) / scale
+                    yield _moments(scaled, np.frombuffer(good, bool), scaled @ weights)
+
+        def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            yield from _added(moments(batches))
+
+        def add_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            yield from _added(np.frombuffer(sums) for batch in batches for sums in batch["sums"])
 
-        return blocks.rdd.treeAggregate(np.zeros((2 * BINS, width + 1, width + 1)), add, np.add)
+        # Data frames all the way: Spark would start other Python workers for an RDD, and keep both kinds for a while.
+        parts = blocks.mapInPandas(add, "sums binary").repartition(SUMMING).mapInPandas(add_sums, "sums binary").collect()
+        return sum((np.frombuffer(part["sums"]) for part in parts), np.zeros(np.prod(shape))).reshape(shape)
 
     weights = np.zeros(width)
     moments = summed(weights, np.ones(width), weights)

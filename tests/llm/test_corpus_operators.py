@@ -186,3 +186,13 @@ def test_quality_features_are_written_before_they_are_summed(spark, monkeypatch)
     quality.learn(frame.select("doc_id", "text"), frame.select("doc_id", "quality"))
     plan = written[0]._jdf.queryExecution().executedPlan().toString()
     assert len(written) == 1 and "Scan parquet" in plan and "Python" not in plan and "MapInPandas" not in plan
+
+
+def test_quality_is_learnt_with_data_frames_alone(spark, monkeypatch):
+    """An RDD would leave executors with idle Python workers of a second kind."""
+    frame = spark.createDataFrame([(i, "Plain words. " * 9 if i % 2 else "<<a|b>> " * 9, i % 2) for i in range(12)],
+                                  "doc_id long, text string, quality int")
+    monkeypatch.setattr(type(frame), "rdd", property(lambda self: pytest.fail("an RDD was used")))
+    model = quality.learn(frame.select("doc_id", "text"), frame.select("doc_id", "quality"))
+    good, bad = model.score(np.array([quality.features(text) for text in ("Plain words. " * 9, "<<a|b>> " * 9)]))
+    assert bad < quality.GOOD <= good
