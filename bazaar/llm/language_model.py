@@ -13,7 +13,7 @@ model that anything must hold, and a frequent n-gram is one row per chunk.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +54,16 @@ def tokens(text: str | None) -> np.ndarray:
     return np.append((word_hashes(text) | np.uint64(1 << 63)).view(np.int64), END)
 
 
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in ascending order, and the number of the value at each place."""
+    order = np.argsort(values)
+    ordered = values[order]
+    new = np.r_[True, ordered[1:] != ordered[:-1]][:len(values)]
+    numbers = np.empty(len(values), np.int64)
+    numbers[order] = np.cumsum(new) - 1
+    return ordered[new], numbers
+
+
 def _chunks(docs: DataFrame) -> DataFrame:
     """Texts as places in a list of the chunk's distinct words, frequent ones first."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,8 +73,8 @@ def _chunks(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for rows in in_slices(batch, text_sizes(batch), CHUNK):
                 found = [tokens(text) for text in rows["text"].to_pylist()]
-                words, places, times = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
-                order = np.argsort(-times, kind="stable")
+                words, places = _distinct(np.concatenate(found))
+                order = np.argsort(-np.bincount(places), kind="stable")
                 rank = np.empty(len(order), np.int32)
                 rank[order] = np.arange(len(order), dtype=np.int32)
                 yield pa.RecordBatch.from_pylist([{
@@ -129,13 +139,18 @@ class Chunk:
             self.contexts.append(context)
             self.grams.append(numbers + len(known))
         self.keys = np.concatenate(keys)
-        self.counts = sum(np.bincount(gram[self.learnt], minlength=len(self.keys)) for gram in self.grams)
-        self.counts[:order] = learnt.sum()
+        self.texts_learnt = int(learnt.sum())
         self.asked = np.zeros(len(self.keys), np.int64)
         self.asked[:order] = not learnt.all()
         for gram in self.grams:
             self.asked[gram[~self.learnt]] = 1
 
+    @cached_property
+    def counts(self) -> np.ndarray:
+        counts = np.bincount(np.concatenate([gram[self.learnt] for gram in self.grams]), minlength=len(self.keys))
+        counts[:len(self.grams)] = self.texts_learnt
+        return counts
+
     def backoff_parts(self, times: np.ndarray, plain: np.ndarray, discount: np.ndarray) -> np.ndarray:
         """Of each n-gram as a context, summed over the words that follow it here: their probabilities, and those with one
         word of context less.
@@ -196,12 +211,13 @@ def _dealt(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _ask(chunk: int, keys: np.ndarray, numbers: list[np.ndarray], bits: int, turn: int) -> pa.Table:
     """One row for each hash partition of this turn, with its part of the keys and of their numbers."""
-    bucket, order = _dealt(keys, bits)
-    edges = np.r_[0, np.cumsum(np.bincount(bucket, minlength=1 << bits))]
-    sent = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[order, :SENT]
+    mine = np.flatnonzero((keys >> np.uint64(64 - bits)).astype(np.uint16) % TURNS == turn)
+    bucket, order = _dealt(keys[mine], bits)
+    edges, order = np.r_[0, np.cumsum(np.bincount(bucket, minlength=1 << bits))], mine[order]
+    # Two bytes at a time are copied faster than single ones.
+    sent = keys[order].astype("<u8").view(np.uint16).reshape(-1, 4)[:, :SENT // 2]
     numbers = [part[order] for part in numbers]
     used = np.flatnonzero(np.diff(edges))
-    used = used[used % TURNS == turn]
     parts = [slice(edges[b], edges[b + 1]) for b in used]
     return pa.table([pa.array(used, pa.int32()), pa.array([chunk] * len(used), pa.int64()),
                      pa.array([sent[part].tobytes() for part in parts], pa.binary()),
@@ -215,7 +231,7 @@ def _asked(rows: pa.Table, dtype: type) -> tuple[np.ndarray, np.ndarray, np.ndar
     parts = [np.frombuffer(x, np.uint8).reshape(-1, SENT) for x in rows["keys"].to_pylist()]
     keys = np.zeros((sum(map(len, parts)), 8), np.uint8)
     keys[:, :SENT] = np.concatenate(parts)
-    keys, at = np.unique(keys.view("<u8").ravel(), return_inverse=True)
+    keys, at = _distinct(keys.view("<u8").ravel())
     sent = zip(*rows["numbers"].to_pylist())
     sums = [np.bincount(at, np.concatenate([unpacked(x, dtype) for x in column])).astype(dtype) for column in sent]
     return keys, at, np.cumsum([len(part) for part in parts])[:-1], sums

@@ -218,6 +218,20 @@ def test_encoded_texts_are_not_kept_after_a_task():
     assert found[0]["ids"] and found[1]["ids"] == [] and not vocabulary._known
 
 
+def test_language_model_sorts_only_the_keys_of_a_turn(monkeypatch):
+    keys = np.random.default_rng(3).integers(0, 1 << 63, 4000).astype(np.uint64) * np.uint64(2)
+    dealt, sizes = language_model._dealt, []
+    monkeypatch.setattr(language_model, "_dealt", lambda part, bits: sizes.append(len(part)) or dealt(part, bits))
+    rows = [language_model._ask(7, keys, [np.arange(len(keys))], 4, turn) for turn in range(language_model.TURNS)]
+    assert sum(sizes) == len(keys)
+    buckets = [row for part in rows for row in part.to_pylist()]
+    assert sorted(row["bucket"] for row in buckets) == list(range(16))
+    for row in buckets:
+        places = language_model.unpacked(row["numbers"][0], np.int64)
+        assert set(keys[places] >> np.uint64(60)) == {row["bucket"]}
+        assert row["keys"] == b"".join(int(key).to_bytes(8, "little")[:language_model.SENT] for key in keys[places])
+
+
 def test_frequent_pairs_are_not_looked_up_again(monkeypatch):
     monkeypatch.setattr(np, "searchsorted", lambda *args: pytest.fail("pairs were looked up one by one"))
     ids = np.array([1, 2, 3, 3, 3, 9] * 100 + [70_000, 1, 2], np.uint32)
